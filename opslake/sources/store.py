@@ -1,0 +1,95 @@
+"""The serving store: versioned Parquet tables with a commit log.
+
+A table lives in a folder::
+
+    <path>/data/version=N/part-*.parquet    one complete version per commit
+    <path>/_commits/version=N/part-*.json   the commit record of version N
+
+A version's data is written first and its commit record second, so readers
+(who read the highest committed version) never see a half-written table, and
+a folder being read is never overwritten. The commit record lists every batch
+id applied so far, which makes retrying a batch after a failure a no-op. Both
+parts are written by Spark jobs, so the folder can be on any shared file
+system the cluster uses.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "batch_id string, batches array<string>, rows bigint, committed_at timestamp"
+
+
+class VersionedTable:
+    """A current-state table stored as immutable, committed versions."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (self.spark.read.schema(COMMIT_SCHEMA + ", version int")
+                    .json(f"{self.path}/_commits"))
+        except AnalysisException:
+            return None
+
+    def head(self) -> tuple[int, list[str]]:
+        """The latest committed version number (0 when none) and the batch ids applied."""
+        commits = self._commits()
+        if commits is None:
+            return 0, []
+        last = commits.orderBy(F.col("version").desc()).select("version", "batches").head(1)
+        if not last:
+            return 0, []
+        return int(last[0]["version"]), list(last[0]["batches"] or [])
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: latest committed); None before the first commit."""
+        v = self.head()[0] if version is None else version
+        if v == 0:
+            return None
+        return self.spark.read.parquet(f"{self.path}/data/version={v}")
+
+    def commit(self, df: DataFrame, batch_id: str) -> int:
+        """Write ``df`` as the next version and commit it, unless ``batch_id`` was applied.
+
+        Returns the version that holds the batch.
+        """
+        version, batches = self.head()
+        if batch_id in batches:
+            return version
+        nxt = version + 1
+        while True:
+            # A version folder left by a commit that never finished is skipped,
+            # not overwritten: readers only follow committed versions.
+            try:
+                df.write.mode("errorifexists").parquet(f"{self.path}/data/version={nxt}")
+                break
+            except AnalysisException:
+                nxt += 1
+        rows = self.spark.read.parquet(f"{self.path}/data/version={nxt}").count()
+        record = self.spark.createDataFrame(
+            [(batch_id, [*batches, batch_id], rows)], "batch_id string, batches array<string>, rows bigint"
+        ).withColumn("committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/version={nxt}")
+        return nxt
+
+
+def write_table(df: DataFrame, path: str, batch_id: str) -> int:
+    """Replace a table in the serving store with ``df`` as a new committed version."""
+    return VersionedTable(df.sparkSession, path).commit(df, batch_id)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version of a table in the serving store."""
+    return VersionedTable(spark, path).read()
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_size: int = 1000, mode: str = "append") -> None:
+    """Bulk-load rows into a relational serving database through Spark's JDBC writer."""
+    (df.write.format("jdbc").option("url", url).option("dbtable", table)
+     .option("batchsize", str(batch_size)).options(**(properties or {})).mode(mode).save())
