@@ -120,3 +120,52 @@ def users_excessive_roles(user_roles: DataFrame, max_roles: int = 5) -> DataFram
     return (user_roles.groupBy("user_id", "user_name", "full_name", "business_unit")
             .agg(F.count(F.lit(1)).alias("role_count"))
             .where(F.col("role_count") > max_roles))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the views return.
+LOADED_USER_ROLES_SQL = """
+SELECT user_id, role_id,
+       arg_max_null(user_name, ord) AS user_name, arg_max_null(user_upn, ord) AS user_upn,
+       arg_max_null(full_name, ord) AS full_name, CAST(NULL AS VARCHAR) AS role_name,
+       arg_max_null(business_unit, ord) AS business_unit, arg_max_null(assigned_on, ord) AS assigned_on
+FROM (SELECT lower(systemuserid) AS user_id, lower(roleid) AS role_id, domainname AS user_name,
+             lower(domainname) AS user_upn, fullname AS full_name,
+             businessunit_label AS business_unit, assignedon AS assigned_on,
+             (coalesce(epoch_us(assignedon), -9223372036854775807), systemuserroleid) AS ord
+      FROM crm_user_roles WHERE systemuserid IS NOT NULL AND roleid IS NOT NULL)
+GROUP BY user_id, role_id
+"""
+
+LOADED_ROLES_SQL = """
+SELECT lower(roleid) AS role_id, name AS role_name, businessunit_label AS business_unit,
+       false AS is_inherited, createdon AS created_on
+FROM crm_roles WHERE roleid IS NOT NULL AND name IS NOT NULL
+"""
+
+ROLE_USER_COUNTS_SQL = f"""
+WITH roles AS ({LOADED_ROLES_SQL}), links AS ({LOADED_USER_ROLES_SQL})
+SELECT r.role_name, r.business_unit, count(DISTINCT l.user_id) AS user_count, r.is_inherited
+FROM roles r LEFT JOIN links l ON l.role_id = r.role_id
+GROUP BY r.role_name, r.business_unit, r.is_inherited
+"""
+
+ORPHAN_ROLES_SQL = f"""
+WITH roles AS ({LOADED_ROLES_SQL}), links AS ({LOADED_USER_ROLES_SQL})
+SELECT role_id, role_name, business_unit, created_on FROM roles r
+WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.role_id = r.role_id)
+"""
+
+USERS_EXCESSIVE_ROLES_SQL = f"""
+WITH links AS ({LOADED_USER_ROLES_SQL})
+SELECT user_id, user_name, full_name, business_unit, count(*) AS role_count
+FROM links GROUP BY user_id, user_name, full_name, business_unit HAVING count(*) > 5
+"""
+
+LOAD_CRM_USER_ROLES_SQL = LOADED_USER_ROLES_SQL
+
+GOVERNANCE_KPIS_SQL = f"""
+WITH links AS ({LOADED_USER_ROLES_SQL})
+SELECT (SELECT count(*) FROM ({ORPHAN_ROLES_SQL})) AS orphan_roles,
+       (SELECT count(*) FROM (SELECT user_id FROM links GROUP BY user_id HAVING count(*) > 5))
+         AS users_excessive_roles
+"""

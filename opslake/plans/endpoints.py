@@ -57,3 +57,18 @@ def check_endpoint_gap(computers: DataFrame, devices: DataFrame, as_of: dt.datet
                  "Outdated signatures"))
     return joined.select("computer_name", "os", "enabled", gap.alias("gap"),
                          "latest_bases").where(F.col("gap").isNotNull())
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the view returns.
+ENDPOINT_OVERVIEW_SQL = """
+SELECT group_name, protection_status, count(*) AS device_count,
+       CAST(sum(threats_detected) AS BIGINT) AS total_threats,
+       CAST(sum(vulnerabilities_count) AS BIGINT) AS total_vulnerabilities,
+       count(*) FILTER (WHERE real_time_protection IS NOT TRUE) AS rt_protection_off,
+       count(*) FILTER (WHERE last_scan < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 7 DAY)
+         AS not_scanned_7d,
+       count(*) FILTER (WHERE av_bases_date < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 3 DAY)
+         AS outdated_bases
+FROM endpoint_devices WHERE is_managed
+GROUP BY group_name, protection_status
+"""

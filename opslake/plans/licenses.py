@@ -159,3 +159,54 @@ def license_by_department(licenses: DataFrame, skus: DataFrame) -> DataFrame:
     return (rows.select("sku_id", "department", "user_id").join(names, "sku_id", "inner")
             .groupBy("department", F.col("_name").alias("friendly_name"))
             .agg(F.countDistinct("user_id").alias("user_count")))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the loads and views return.
+LOAD_LICENSE_SKUS_SQL = """
+SELECT skuid AS sku_id, skupartnumber AS sku_part_number, skupartnumber AS friendly_name,
+       capabilitystatus AS capability_status, consumedunits AS consumed_units,
+       coalesce(prepaidunits.enabled, 0) AS enabled_units,
+       coalesce(prepaidunits.suspended, 0) AS suspended_units,
+       coalesce(prepaidunits.warning, 0) AS warning_units,
+       coalesce(prepaidunits.enabled, 0) - consumedunits AS available_units,
+       CAST(CASE WHEN coalesce(prepaidunits.enabled, 0) <= 0 THEN 0
+                 ELSE ((20000 * CAST(consumedunits AS BIGINT) + prepaidunits.enabled)
+                       // (2 * prepaidunits.enabled)) / 100.0 END AS DECIMAL(9, 2)) AS utilization_pct,
+       serviceplans AS service_plans
+FROM cloud_skus
+"""
+
+LOAD_USER_LICENSES_SQL = """
+WITH exploded AS (
+  SELECT id, unnest(assignedlicenses) AS l, generate_subscripts(assignedlicenses, 1) AS pos
+  FROM cloud_users),
+good AS (
+  SELECT id, l.skuid AS skuid, arg_min(l.disabledplans, pos) AS disabled_plans
+  FROM exploded WHERE l.skuid IS NOT NULL AND trim(l.skuid) <> '' GROUP BY id, l.skuid),
+rows AS (SELECT u.*, g.skuid AS lic_sku, g.disabled_plans
+         FROM cloud_users u LEFT JOIN good g ON g.id = u.id)
+SELECT r.id AS user_id, r.lic_sku AS sku_id, r.userprincipalname AS upn,
+       lower(r.userprincipalname) AS email, r.displayname AS display_name, r.department,
+       r.jobtitle AS job_title, coalesce(r.accountenabled, true) AS account_enabled,
+       CASE WHEN r.lic_sku IS NULL THEN 'No License' ELSE coalesce(s.skupartnumber, r.lic_sku) END
+         AS friendly_name,
+       TRY_CAST(r.createddatetime AS TIMESTAMPTZ) AS created_datetime, r.disabled_plans
+FROM rows r LEFT JOIN cloud_skus s ON s.skuid = r.lic_sku
+"""
+
+LICENSE_SUMMARY_SQL = f"""
+WITH skus AS ({LOAD_LICENSE_SKUS_SQL}), lic AS ({LOAD_USER_LICENSES_SQL})
+SELECT s.sku_id, s.friendly_name, s.sku_part_number, s.consumed_units, s.enabled_units,
+       s.available_units, s.utilization_pct, s.suspended_units, s.capability_status,
+       count(DISTINCT l.user_id) AS assigned_users, count(DISTINCT l.department) AS departments_using
+FROM skus s LEFT JOIN lic l ON l.sku_id = s.sku_id
+GROUP BY ALL
+"""
+
+LICENSE_BY_DEPARTMENT_SQL = f"""
+WITH skus AS ({LOAD_LICENSE_SKUS_SQL}), lic AS ({LOAD_USER_LICENSES_SQL})
+SELECT l.department, s.friendly_name, count(DISTINCT l.user_id) AS user_count
+FROM lic l JOIN skus s ON s.sku_id = l.sku_id
+WHERE l.sku_id IS NOT NULL AND l.department IS NOT NULL AND l.department <> ''
+GROUP BY l.department, s.friendly_name
+"""

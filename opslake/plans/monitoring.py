@@ -192,3 +192,108 @@ def problem_trend(problems: DataFrame, as_of: dt.datetime, days: int = 30) -> Da
     return rows.groupBy(utc_date(F.col("clock")).alias("alert_date"), "severity").agg(
         F.count(F.lit(1)).alias("problem_count"),
         F.avg(F.col("duration_seconds") / 3600.0).alias("avg_duration_hours"))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the loads and views return.
+LOAD_PROBLEMS_SQL = """
+WITH p AS (SELECT CAST(trim(eventid) AS BIGINT) AS pid, * FROM monitor_problems
+           WHERE regexp_full_match(trim(eventid), '[+-]?[0-9]+')),
+latest AS (SELECT pid, arg_max(p, pulled_at) AS r FROM p GROUP BY pid),
+decoded AS (
+  SELECT pid, r, t,
+         coalesce(trim(r.r_eventid), '') NOT IN ('', '0') AS resolved,
+         TRY_CAST(trim(r.clock) AS BIGINT) AS c, TRY_CAST(trim(r.r_clock) AS BIGINT) AS rc
+  FROM latest LEFT JOIN monitor_triggers t ON t.triggerid = r.objectid)
+SELECT pid AS problem_id, r.objectid AS trigger_id, t.hosts[1].hostid AS host_id,
+       t.hosts[1].name AS host_name, t.hosts[1].host AS host_technical,
+       t.groups[1].name AS host_group,
+       CASE trim(r.severity) WHEN '0' THEN 'Not classified' WHEN '1' THEN 'Information'
+            WHEN '2' THEN 'Warning' WHEN '3' THEN 'Average' WHEN '4' THEN 'High'
+            WHEN '5' THEN 'Disaster' ELSE 'Unknown' END AS severity,
+       CASE WHEN trim(r.severity) IN ('0', '1', '2', '3', '4', '5')
+            THEN CAST(trim(r.severity) AS INTEGER) END AS severity_level,
+       coalesce(nullif(t.description, ''), r.name) AS problem_name,
+       CASE WHEN resolved THEN 'RESOLVED' ELSE 'PROBLEM' END AS status,
+       r.acknowledged = '1' AS acknowledged, r.suppressed = '1' AS suppressed,
+       to_timestamp(c) AS clock,
+       CASE WHEN resolved THEN to_timestamp(rc) END AS recovered_at,
+       CASE WHEN resolved THEN CAST(rc - c AS INTEGER) END AS duration_seconds,
+       CAST(len(r.acknowledges) AS INTEGER) AS ack_count, r.tags
+FROM decoded
+"""
+
+LOAD_HOSTS_SQL = """
+SELECT hostid AS host_id, host AS hostname, name AS display_name, groups[1].name AS host_group,
+       CASE WHEN status = '0' THEN 'Monitored' ELSE 'Unmonitored' END AS status,
+       CASE available WHEN '1' THEN 'Available' WHEN '2' THEN 'Unavailable' ELSE 'Unknown' END
+         AS available,
+       CASE WHEN trim(interfaces[1].ip) <> '' THEN interfaces[1].ip END AS ip_address,
+       CASE WHEN trim(interfaces[1].dns) <> '' THEN interfaces[1].dns END AS dns,
+       coalesce(CASE WHEN trim(inventory.os_full) <> '' THEN inventory.os_full END,
+                CASE WHEN trim(inventory.os) <> '' THEN inventory.os END) AS os,
+       CASE WHEN trim(inventory.hardware) <> '' THEN inventory.hardware END AS hardware,
+       CASE WHEN trim(inventory.location) <> '' THEN inventory.location END AS location,
+       maintenance_status = '1' AS in_maintenance,
+       CASE WHEN trim(error) <> '' THEN error END AS error,
+       array_to_string(list_transform(groups, lambda g: g.name), ', ') AS groups,
+       array_to_string(list_transform(parenttemplates, lambda g: g.name), ', ') AS templates
+FROM monitor_hosts
+"""
+
+EXTRACT_RECENT_PROBLEMS_SQL = """
+WITH e AS (SELECT CAST(trim(eventid) AS BIGINT) AS problem_id,
+                  arg_max(TRY_CAST(trim(clock) AS BIGINT), pulled_at) AS c
+           FROM monitor_problems WHERE regexp_full_match(trim(eventid), '[+-]?[0-9]+')
+             AND TRY_CAST(trim(clock) AS BIGINT) >= epoch(TIMESTAMPTZ '2025-12-01 00:00:00+00') - 7 * 86400
+           GROUP BY 1)
+SELECT problem_id, to_timestamp(c) AS clock,
+       CAST(row_number() OVER (ORDER BY problem_id DESC) AS INTEGER) AS rank
+FROM e ORDER BY problem_id DESC LIMIT 5000
+"""
+
+ACTIVE_PROBLEM_COUNTS_SQL = f"""
+SELECT severity, severity_level, host_group, count(*) AS problem_count,
+       count(*) FILTER (WHERE acknowledged) AS acknowledged_count,
+       count(*) FILTER (WHERE NOT acknowledged) AS unacknowledged_count
+FROM ({LOAD_PROBLEMS_SQL}) WHERE status = 'PROBLEM'
+GROUP BY severity, severity_level, host_group
+"""
+
+ACTIVE_PROBLEMS_SQL = f"""
+SELECT p.problem_id, p.host_name, h.host_group, h.ip_address, p.severity, p.severity_level,
+       p.problem_name, p.acknowledged, p.suppressed, p.clock AS started_at,
+       CAST(round(epoch(TIMESTAMPTZ '2025-12-01 00:00:00+00') - epoch(p.clock)) AS BIGINT) AS age_seconds,
+       round((epoch(TIMESTAMPTZ '2025-12-01 00:00:00+00') - epoch(p.clock)) / 3600.0, 1) AS age_hours
+FROM ({LOAD_PROBLEMS_SQL}) p
+LEFT JOIN ({LOAD_HOSTS_SQL}) h ON h.hostname = coalesce(p.host_technical, p.host_name)
+WHERE p.status = 'PROBLEM'
+"""
+
+PROBLEM_TREND_SQL = f"""
+SELECT CAST(clock AS DATE) AS alert_date, severity, count(*) AS problem_count,
+       avg(duration_seconds / 3600.0) AS avg_duration_hours
+FROM ({LOAD_PROBLEMS_SQL})
+WHERE clock >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY 1, 2
+"""
+
+MONITORING_KPIS_SQL = f"""
+WITH p AS ({LOAD_PROBLEMS_SQL}), h AS ({LOAD_HOSTS_SQL}),
+pk AS (SELECT count(*) FILTER (WHERE lower(status) = 'problem') AS active_alerts,
+              count(*) FILTER (WHERE lower(status) = 'problem' AND severity_level = 5) AS disaster_alerts,
+              count(*) FILTER (WHERE lower(status) = 'problem' AND severity_level = 4) AS high_alerts,
+              count(*) FILTER (WHERE lower(status) = 'problem' AND acknowledged IS NOT TRUE)
+                AS unacknowledged_alerts,
+              avg(CASE WHEN lower(status) = 'problem' THEN
+                  floor(epoch(TIMESTAMPTZ '2025-12-01 00:00:00+00') / 3600) - floor(epoch(clock) / 3600)
+                  END) AS avg_alert_age_hours
+       FROM p),
+hk AS (SELECT count(*) FILTER (WHERE lower(available) = 'available') AS hosts_available,
+              count(*) FILTER (WHERE lower(available) = 'unavailable') AS hosts_unavailable,
+              count(*) AS n FROM h)
+SELECT active_alerts, disaster_alerts, high_alerts, unacknowledged_alerts, hosts_available,
+       hosts_unavailable,
+       CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * hosts_available / n END AS host_availability_pct,
+       avg_alert_age_hours
+FROM pk, hk
+"""

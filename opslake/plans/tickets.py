@@ -174,3 +174,91 @@ def apply_ticket_batches(table, batches) -> DataFrame:
             continue
         table.commit(load_tickets(snapshots, table.read()), batch_id)
     return strip_order(table.read()).select(*TICKET_COLUMNS)
+
+
+
+# Reference SQL (DuckDB) over the landed snapshots, stating what the load and views return.
+GOOD_SNAPSHOT_SQL = """CASE WHEN json_valid(request) THEN json_type(request) = 'OBJECT' AND regexp_full_match(coalesce(json_extract_string(request, '$.id'), ''), '[0-9]+') ELSE false END"""
+
+LOAD_TICKETS_SQL = """
+WITH d AS (
+SELECT CAST(json_extract_string(request, '$.id') AS BIGINT) AS ticket_id,
+       json_extract_string(request, '$.subject') AS subject,
+       CASE json_type(request, '$.status') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.status.name'), ''), nullif(json_extract_string(request, '$.status.display_value'), ''), nullif(json_extract_string(request, '$.status.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.status') END AS "status",
+       CASE json_type(request, '$.priority') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.priority.name'), ''), nullif(json_extract_string(request, '$.priority.display_value'), ''), nullif(json_extract_string(request, '$.priority.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.priority') END AS "priority",
+       CASE json_type(request, '$.urgency') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.urgency.name'), ''), nullif(json_extract_string(request, '$.urgency.display_value'), ''), nullif(json_extract_string(request, '$.urgency.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.urgency') END AS "urgency",
+       CASE json_type(request, '$.impact') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.impact.name'), ''), nullif(json_extract_string(request, '$.impact.display_value'), ''), nullif(json_extract_string(request, '$.impact.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.impact') END AS "impact",
+       CASE json_type(request, '$.category') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.category.name'), ''), nullif(json_extract_string(request, '$.category.display_value'), ''), nullif(json_extract_string(request, '$.category.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.category') END AS "category",
+       CASE json_type(request, '$.subcategory') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.subcategory.name'), ''), nullif(json_extract_string(request, '$.subcategory.display_value'), ''), nullif(json_extract_string(request, '$.subcategory.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.subcategory') END AS "subcategory",
+       CASE json_type(request, '$.group') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.group.name'), ''), nullif(json_extract_string(request, '$.group.display_value'), ''), nullif(json_extract_string(request, '$.group.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.group') END AS "group",
+       CASE json_type(request, '$.technician') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.technician.name'), ''), nullif(json_extract_string(request, '$.technician.display_value'), ''), nullif(json_extract_string(request, '$.technician.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.technician') END AS "technician",
+       CASE json_type(request, '$.requester') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.requester.name'), ''), nullif(json_extract_string(request, '$.requester.display_value'), ''), nullif(json_extract_string(request, '$.requester.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.requester') END AS "requester",
+       json_extract_string(request, '$.requester.email_id') AS requester_email,
+       CASE json_type(request, '$.site') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.site.name'), ''), nullif(json_extract_string(request, '$.site.display_value'), ''), nullif(json_extract_string(request, '$.site.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.site') END AS "site",
+       CASE json_type(request, '$.department') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.department.name'), ''), nullif(json_extract_string(request, '$.department.display_value'), ''), nullif(json_extract_string(request, '$.department.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.department') END AS "department",
+       CASE json_type(request, '$.mode') WHEN 'OBJECT' THEN coalesce(nullif(json_extract_string(request, '$.mode.name'), ''), nullif(json_extract_string(request, '$.mode.display_value'), ''), nullif(json_extract_string(request, '$.mode.id'), '')) WHEN 'VARCHAR' THEN json_extract_string(request, '$.mode') END AS "mode",
+       make_timestamptz(TRY_CAST(json_extract_string(request, '$.created_time.value') AS BIGINT) * 1000) AS created_time,
+       make_timestamptz(TRY_CAST(json_extract_string(request, '$.due_by_time.value') AS BIGINT) * 1000) AS due_by_time,
+       make_timestamptz(TRY_CAST(json_extract_string(request, '$.resolved_time.value') AS BIGINT) * 1000) AS resolved_time,
+       make_timestamptz(TRY_CAST(json_extract_string(request, '$.closed_time.value') AS BIGINT) * 1000) AS closed_time,
+       make_timestamptz(TRY_CAST(json_extract_string(request, '$.first_response_due_by_time.value') AS BIGINT) * 1000) AS first_response_time,
+       coalesce(TRY_CAST(json_extract(request, '$.is_overdue') AS BOOLEAN), false) AS is_overdue,
+       coalesce(TRY_CAST(json_extract(request, '$.is_first_response_overdue') AS BOOLEAN), false) AS is_first_response_overdue,
+       coalesce(TRY_CAST(json_extract(request, '$.is_overdue') AS BOOLEAN), false) AS sla_violated,
+       request AS source_raw,
+       seq
+FROM (SELECT * FROM ticket_snapshots WHERE json_valid(request)) WHERE json_type(request) = 'OBJECT' AND regexp_full_match(coalesce(json_extract_string(request, '$.id'), ''), '[0-9]+')
+)
+SELECT ticket_id, arg_max_null("subject", seq) AS "subject", arg_max_null("status", seq) AS "status", arg_max_null("priority", seq) AS "priority", arg_max_null("urgency", seq) AS "urgency", arg_max_null("impact", seq) AS "impact", arg_max_null("category", seq) AS "category", arg_max_null("subcategory", seq) AS "subcategory", arg_max_null("group", seq) AS "group", arg_max_null("technician", seq) AS "technician", arg_max_null("requester", seq) AS "requester", arg_max_null("requester_email", seq) AS "requester_email", arg_max_null("site", seq) AS "site", arg_max_null("department", seq) AS "department", arg_max_null("mode", seq) AS "mode", arg_min_null(created_time, seq) AS created_time, arg_max_null("due_by_time", seq) AS "due_by_time", arg_max_null("resolved_time", seq) AS "resolved_time", arg_max_null("closed_time", seq) AS "closed_time", arg_max_null("first_response_time", seq) AS "first_response_time", arg_max_null("is_overdue", seq) AS "is_overdue", arg_max_null("is_first_response_overdue", seq) AS "is_first_response_overdue", arg_max_null("sla_violated", seq) AS "sla_violated", arg_max_null("source_raw", seq) AS "source_raw"
+FROM d GROUP BY ticket_id
+"""
+
+QUARANTINE_TICKET_MESSAGES_SQL = f"""
+SELECT seq, any_value(fetched_at) AS fetched_at, any_value(request) AS request
+FROM ticket_snapshots WHERE NOT coalesce({GOOD_SNAPSHOT_SQL}, false) GROUP BY seq
+"""
+
+TICKET_DAILY_VOLUME_SQL = f"""
+SELECT CAST(created_time AS DATE) AS ticket_date, status, priority, category,
+       count(*) AS ticket_count
+FROM ({LOAD_TICKETS_SQL}) WHERE created_time IS NOT NULL GROUP BY ALL
+"""
+
+SLA_BY_TECHNICIAN_SQL = f"""
+SELECT technician, "group", count(*) AS total_tickets,
+       count(*) FILTER (WHERE sla_violated) AS sla_violated,
+       count(*) FILTER (WHERE NOT sla_violated) AS sla_met,
+       round(100.0 * count(*) FILTER (WHERE NOT sla_violated) / count(*), 2) AS sla_pct,
+       round(avg((epoch_us(resolved_time) - epoch_us(created_time)) / 3.6e9), 2)
+         AS avg_resolution_hours
+FROM ({LOAD_TICKETS_SQL}) WHERE technician IS NOT NULL GROUP BY technician, "group"
+"""
+
+OPEN_TICKETS_SQL = f"""
+SELECT category, priority, "group", technician, count(*) AS open_count,
+       count(*) FILTER (WHERE is_overdue) AS overdue_count
+FROM ({LOAD_TICKETS_SQL})
+WHERE status IS NOT NULL AND status NOT IN ('Closed', 'Resolved', 'Cancelled')
+GROUP BY category, priority, "group", technician
+"""
+
+EXTRACT_RECENT_TICKETS_SQL = f"""
+SELECT ticket_id, created_time, status, subject,
+       CAST(row_number() OVER (ORDER BY created_time DESC, ticket_id DESC) AS INTEGER) AS rank
+FROM ({LOAD_TICKETS_SQL})
+WHERE created_time > TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+
+TICKET_KPIS_SQL = f"""
+SELECT count(*) FILTER (WHERE lower(status) = 'open') AS open_tickets,
+       count(*) FILTER (WHERE lower(status) = 'open' AND is_overdue) AS overdue_tickets,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE 100.0 * count(*) FILTER (WHERE sla_violated IS NOT TRUE) / count(*) END
+         AS sla_compliance_pct,
+       avg(CASE WHEN resolved_time IS NOT NULL THEN
+           floor(epoch(resolved_time) / 3600) - floor(epoch(created_time) / 3600) END)
+         AS avg_resolution_hours,
+       count(*) FILTER (WHERE year(created_time) = 2025 AND month(created_time) = 12)
+         AS tickets_this_month
+FROM ({LOAD_TICKETS_SQL})
+"""
