@@ -73,7 +73,9 @@ def ticks_to_timestamp(text: Column) -> Column:
     the timestamp range are NULL.
     """
     ticks = _try_bigint(text)
-    micros = F.floor(ticks / F.lit(10)).cast("bigint") - F.lit(_TICKS_EPOCH_OFFSET_MICROS)
+    # Decimal division keeps all 19 digits; a double would round the microseconds.
+    micros = (F.floor(ticks.cast("decimal(20,0)") / F.lit(10)).cast("bigint")
+              - F.lit(_TICKS_EPOCH_OFFSET_MICROS))
     ok = (ticks.isNotNull() & (ticks != 0) & (ticks != F.lit(_NEVER_TICKS))
           & (micros >= F.lit(_MIN_MICROS)) & (micros <= F.lit(_MAX_MICROS)))
     return F.when(ok, F.timestamp_micros(micros))

@@ -259,3 +259,169 @@ def asset_load_summary(laptops: DataFrame, other: DataFrame) -> DataFrame:
     types = other.groupBy(F.lit("asset_type").alias("kind"), F.col("asset_type").alias("value")).agg(
         F.count(F.lit(1)).alias("asset_count"))
     return stages.unionByName(types)
+
+
+# Reference SQL (DuckDB) over the landed sheet rows, stating what the loads return.
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _sql_clean(c: str) -> str:
+    s = _sql_strip(c)
+    tokens = ", ".join(f"'{t}'" for t in ["", "nan", "none", "nat", "n/a", "-", "null"])
+    return f"(CASE WHEN {s} IS NULL OR lower({s}) IN ({tokens}) THEN NULL ELSE {s} END)"
+
+
+def _sql_field(aliases: list[str]) -> str:
+    picks = []
+    for alias in aliases:
+        a = alias.strip().lower()
+        picks.append(f"list_filter(list_transform(generate_series(1, len(hdr)), lambda i: "
+                     f"CASE WHEN hdr[i] = '{a}' THEN {_sql_clean('cells[i]')} END), "
+                     f"lambda v: v IS NOT NULL)[1]")
+    return picks[0] if len(picks) == 1 else f"coalesce({', '.join(picks)})"
+
+
+def _sql_date(c: str) -> str:
+    s = _sql_strip(c)
+    fmts = "['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%d/%m/%Y', '%d/%m/%Y %H:%M:%S']"
+    return f"CASE WHEN regexp_matches({s}, '^[0-9]') THEN CAST(try_strptime({s}, {fmts}) AS DATE) END"
+
+
+def _sql_year(c: str) -> str:
+    y = f"substr({_sql_strip(c)}, 1, 4)"
+    return (f"CASE WHEN regexp_full_match({y}, '[0-9]{{4}}') AND CAST({y} AS INTEGER) "
+            f"BETWEEN 2000 AND 2030 THEN CAST({y} AS INTEGER) END")
+
+
+def _sql_sheet_rows(sheets: list[str]) -> str:
+    names = ", ".join("'" + s.replace("'", "''") + "'" for s in sheets)
+    return f"""
+  SELECT d.file, d.sheet, d.row_no, d.cells, h.hdr
+  FROM (SELECT * FROM sheet_rows WHERE lower(file) LIKE '%.xlsx' AND sheet IN ({names})) d
+  JOIN (SELECT file, sheet, list_transform(cells, lambda c: lower({_sql_strip('c')})) AS hdr
+        FROM sheet_rows WHERE lower(file) LIKE '%.xlsx' AND sheet IN ({names}) AND row_no = 0) h
+    ON h.file = d.file AND h.sheet = d.sheet
+  WHERE d.row_no > 0"""
+
+
+def _sql_laptop_select(spec: dict[str, str]) -> str:
+    cols = []
+    for c in LAPTOP_COLUMNS:
+        kind = {"purchase_date": "DATE", "delivery_date": "DATE", "warranty_expiry": "DATE",
+                "production_year": "INTEGER"}.get(c, "VARCHAR")
+        cols.append(f"{spec.get(c, f'CAST(NULL AS {kind})')} AS {c}")
+    order = "list_position([" + ", ".join("'" + s + "'" for s in LAPTOP_SHEETS) + "], sheet)"
+    return "SELECT " + ", ".join(cols) + f", file, {order} AS sheet_order, row_no"
+
+
+def _laptops_sql() -> str:
+    d = lambda n: _sql_field(DELIVERED_FIELDS[n])
+    s = lambda n: _sql_field(STOCK_FIELDS[n])
+    m = lambda n: _sql_field(MAINTENANCE_FIELDS[n])
+    o = lambda n: _sql_field(DONATION_FIELDS[n])
+    stock_status = f"lower(coalesce({s('status')}, ''))"
+    delivered = _sql_laptop_select({
+        "asset_tag": f"coalesce({d('asset_id')}, {d('computer_name')})",
+        "computer_name": d("computer_name"), "serial_number": d("serial_number"),
+        "brand": d("brand"), "model": d("model"), "assigned_to": d("assigned_to"),
+        "department": d("department"), "site": d("site"),
+        "status": f"coalesce({d('status')}, 'On Hand')", "lifecycle_stage": "'Delivered'",
+        "purchase_date": _sql_date(d("purchase_date")),
+        "production_year": _sql_year(d("production_year")),
+        "delivery_date": _sql_date(d("delivery_date")),
+        "warranty_expiry": _sql_date(d("warranty_expiry")), "notes": d("notes"),
+    }) + f" FROM ({_sql_sheet_rows([DELIVERED])})"
+    tag = f"coalesce({s('computer_name')}, {s('serial_number')})"
+    stock = _sql_laptop_select({
+        "asset_tag": tag, "computer_name": tag, "serial_number": s("serial_number"),
+        "brand": s("brand"), "model": s("model"), "site": s("site"),
+        "status": (f"CASE WHEN contains({stock_status}, 'not') THEN 'Stock Not Ready' "
+                   f"WHEN contains({stock_status}, 'ready') THEN 'Stock Ready' ELSE 'Stock' END"),
+        "lifecycle_stage": "'Stock'", "notes": s("notes"),
+    }) + f" FROM ({_sql_sheet_rows(STOCK_SHEETS)})"
+    mtag = f"coalesce({m('computer_name')}, {m('tag_serial')})"
+    maintenance = _sql_laptop_select({
+        "asset_tag": mtag, "computer_name": mtag, "serial_number": m("serial_number"),
+        "brand": m("brand"), "model": m("model"), "site": m("site"),
+        "status": "'Under Maintenance'", "lifecycle_stage": "'Maintenance'", "notes": m("notes"),
+    }) + f" FROM ({_sql_sheet_rows([MAINTENANCE])})"
+    donation = _sql_laptop_select({
+        "asset_tag": o("serial_number"), "serial_number": o("serial_number"),
+        "brand": o("brand"), "model": o("model"), "status": "'Donated'",
+        "lifecycle_stage": "'Donated'", "notes": o("notes"),
+    }) + f" FROM ({_sql_sheet_rows([DONATION])})"
+    cols = ", ".join(LAPTOP_COLUMNS)
+    return f"""
+WITH all_rows AS (
+  {delivered}
+  UNION ALL SELECT * FROM ({stock}) WHERE asset_tag IS NOT NULL
+  UNION ALL SELECT * FROM ({maintenance}) WHERE asset_tag IS NOT NULL
+  UNION ALL SELECT * FROM ({donation}) WHERE asset_tag IS NOT NULL),
+picked AS (SELECT arg_min({{{', '.join(f"'{c}': {c}" for c in LAPTOP_COLUMNS)}}},
+                          (file, sheet_order, row_no)) AS r
+           FROM all_rows GROUP BY coalesce(asset_tag, ''), coalesce(serial_number, ''))
+SELECT {', '.join('r.' + c for c in LAPTOP_COLUMNS)} FROM picked
+"""
+
+
+def _other_sql() -> str:
+    f = lambda n: _sql_field(OTHER_FIELDS[n])
+    return f"""
+SELECT file, sheet, row_no, {f('asset_id')} AS asset_id,
+       coalesce({f('type')}, CASE WHEN sheet = 'Server Room' THEN 'Server' ELSE 'Network/Other' END)
+         AS asset_type,
+       {f('manufacturer')} AS manufacturer, {f('model')} AS model, {f('serial_no')} AS serial_no,
+       {f('location')} AS location
+FROM ({_sql_sheet_rows(OTHER_SHEETS)})
+"""
+
+
+LOAD_LAPTOPS_SQL = _laptops_sql()
+LOAD_OTHER_ASSETS_SQL = _other_sql()
+
+LAPTOPS_SUMMARY_SQL = f"""
+SELECT department, site, status, brand, count(*) AS device_count,
+       count(*) FILTER (WHERE warranty_expiry < DATE '2025-12-01') AS expired_warranty,
+       count(*) FILTER (WHERE warranty_expiry BETWEEN DATE '2025-12-01'
+                        AND DATE '2025-12-01' + INTERVAL 90 DAY) AS expiring_90d
+FROM ({LOAD_LAPTOPS_SQL}) GROUP BY department, site, status, brand
+"""
+
+LAPTOPS_UNASSIGNED_SQL = f"""
+SELECT asset_tag, computer_name, serial_number, brand, model, assigned_to, department, site,
+       status, lifecycle_stage
+FROM ({LOAD_LAPTOPS_SQL})
+WHERE (assigned_to IS NULL OR assigned_to = '')
+  AND status IN ('In Stock', 'Stock', 'Stock Ready', 'Stock Not Ready')
+"""
+
+ASSET_LOAD_SUMMARY_SQL = f"""
+WITH c AS (SELECT 'lifecycle_stage' AS kind, lifecycle_stage AS value, count(*) AS asset_count
+           FROM ({LOAD_LAPTOPS_SQL}) GROUP BY 2
+           UNION ALL
+           SELECT 'asset_type', asset_type, count(*) FROM ({LOAD_OTHER_ASSETS_SQL}) GROUP BY 2)
+SELECT kind, value, asset_count,
+       CAST(row_number() OVER (PARTITION BY kind ORDER BY asset_count DESC, value ASC) AS INTEGER)
+         AS rank
+FROM c
+"""
+
+ASSET_KPIS_SQL = f"""
+WITH l AS ({LOAD_LAPTOPS_SQL})
+SELECT count(*) FILTER (WHERE lower(status) = 'on hand') AS laptops_delivered,
+       count(*) FILTER (WHERE lower(status) = 'stock ready') AS laptops_in_stock_ready,
+       count(*) FILTER (WHERE lower(lifecycle_stage) IN ('external maintenance', 'maintenance'))
+         AS laptops_under_maintenance,
+       count(*) FILTER (WHERE lower(lifecycle_stage) = 'scrapped') AS laptops_scrapped,
+       count(*) FILTER (WHERE lower(lifecycle_stage) = 'donated') AS laptops_donated,
+       count(*) FILTER (WHERE production_year <= 2020) AS devices_critical_age,
+       count(*) FILTER (WHERE production_year BETWEEN 2021 AND 2022) AS devices_aging,
+       count(*) FILTER (WHERE production_year BETWEEN 2023 AND 2024) AS devices_active,
+       count(*) FILTER (WHERE lower(site) = 'egypt') AS egypt_laptops,
+       count(*) FILTER (WHERE lower(site) = 'ksa') AS ksa_laptops,
+       CASE WHEN count(*) FILTER (WHERE lower(status) = 'on hand') = 0 THEN 0.0
+            ELSE 100.0 * count(*) FILTER (WHERE production_year <= 2020)
+                 / count(*) FILTER (WHERE lower(status) = 'on hand') END AS asset_refresh_urgency_pct
+FROM l
+"""

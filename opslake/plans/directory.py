@@ -214,3 +214,136 @@ def groups_table(entries: DataFrame) -> DataFrame:
 def ous_table(entries: DataFrame) -> DataFrame:
     """The ``ad_ous`` table built from one landing."""
     return strip_order(load_org_units(entries)).select(*OU_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the landed entries, stating what the loads return.
+def _sql_parts(dn: str) -> str:
+    return (f"list_transform(string_split(replace({dn}, '\\,', chr(1)), ','), "
+            f"lambda p: trim(replace(p, chr(1), '\\,')))")
+
+
+def _sql_rdn(dn: str, kind: str) -> str:
+    return (f"list_transform(list_filter({_sql_parts(dn)}, lambda p: upper(substr(p, 1, 3)) = "
+            f"'{kind}='), lambda p: substr(p, 4))")
+
+
+def _sql_time(x: str) -> str:
+    gen = f"regexp_extract({x}, '^\\s*([0-9]{{14}})(?:\\.[0-9]+)?Z?\\s*$', 1)"
+    t = f"(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END)"
+    micros = f"(CASE WHEN {t} >= 0 THEN {t} // 10 ELSE -((-{t} + 9) // 10) END - 11644473600000000)"
+    ticks = (f"CASE WHEN {t} NOT IN (0, 9223372036854775807) AND {micros} BETWEEN "
+             f"-62135596800000000 AND 253402300799999999 THEN make_timestamptz({micros}) END")
+    return (f"coalesce(CASE WHEN {gen} <> '' THEN CAST(try_strptime({gen}, '%Y%m%d%H%M%S') "
+            f"AS TIMESTAMPTZ) END, {ticks})")
+
+
+def _sql_uac(x: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({x}) AS BIGINT) END, 0)")
+
+
+def _sql_sid(x: str) -> str:
+    h = f"lower(trim({x}))"
+    cnt = f"CAST('0x' || substr({h}, 3, 2) AS INTEGER)"
+    ok = (f"(regexp_full_match({h}, '([0-9a-f]{{2}})+') AND length({h}) >= 16 "
+          f"AND length({h}) = 16 + 8 * {cnt})")
+    sub = (f"list_transform(range({cnt}), lambda i: CAST(CAST('0x' || substr({h}, 23 + 8 * i, 2) "
+           f"|| substr({h}, 21 + 8 * i, 2) || substr({h}, 19 + 8 * i, 2) || substr({h}, 17 + 8 * i, 2)"
+           f" AS BIGINT) AS VARCHAR))")
+    text = (f"'S-' || CAST(CAST('0x' || substr({h}, 1, 2) AS INTEGER) AS VARCHAR) || '-' || "
+            f"CAST(CAST('0x' || substr({h}, 5, 12) AS BIGINT) AS VARCHAR) || '-' || "
+            f"array_to_string({sub}, '-')")
+    return f"CASE WHEN coalesce({ok}, false) THEN {text} END"
+
+
+def _sql_has_class(name: str) -> str:
+    return f"list_contains(list_transform(a['objectClass'], lambda c: lower(c)), '{name.lower()}')"
+
+
+def _v(name: str) -> str:
+    return f"a['{name}'][1]"
+
+
+_SQL_DISTINCT_ENTRIES = "SELECT dn, any_value(attributes) AS a FROM directory_entries GROUP BY dn"
+
+LOAD_DIRECTORY_USERS_SQL = f"""
+WITH e AS ({_SQL_DISTINCT_ENTRIES}),
+u AS (SELECT dn, a, {_sql_uac(_v('userAccountControl'))} AS uac,
+             coalesce(a['memberOf'], CAST([] AS VARCHAR[])) AS mo
+      FROM e WHERE {_sql_has_class('user')} AND NOT {_sql_has_class('computer')}
+        AND {_v('sAMAccountName')} IS NOT NULL),
+rows AS (
+  SELECT {_v('sAMAccountName')} AS sam_account, {_v('userPrincipalName')} AS upn,
+         lower(CASE WHEN {_v('mail')} IS NULL OR {_v('mail')} = '' THEN {_v('userPrincipalName')}
+                    ELSE {_v('mail')} END) AS email,
+         {_v('displayName')} AS display_name, {_v('givenName')} AS first_name,
+         {_v('sn')} AS last_name, {_v('department')} AS department, {_v('title')} AS title,
+         {_v('company')} AS company, {_v('physicalDeliveryOfficeName')} AS office,
+         {_v('telephoneNumber')} AS phone, {_v('mobile')} AS mobile,
+         {_v('description')} AS description, {_v('manager')} AS manager_dn,
+         {_sql_rdn(_v('manager'), 'CN')}[1] AS manager_cn, {_sql_rdn('dn', 'OU')}[1] AS ou,
+         dn AS distinguished_name, (uac & 2) = 0 AS enabled, (uac & 16) <> 0 AS locked_out,
+         (uac & 65536) <> 0 AS pwd_no_expire,
+         (contains(dn, 'OU=ServiceAccounts') OR contains(dn, 'OU=Service Accounts')
+          OR coalesce(contains(lower({_v('sAMAccountName')}), 'svc'), false)
+          OR coalesce(contains(lower({_v('description')}), 'service'), false)) AS is_service_account,
+         {_sql_time(_v('whenCreated'))} AS created, {_sql_time(_v('whenChanged'))} AS modified,
+         {_sql_time(_v('lastLogonTimestamp'))} AS last_logon,
+         {_sql_time(_v('pwdLastSet'))} AS pwd_last_set, {_sql_sid(_v('objectSid'))} AS object_sid,
+         mo AS member_of_dns, list_transform(mo, lambda g: {_sql_rdn('g', 'CN')}[1]) AS member_of_names
+  FROM u)
+SELECT r.* FROM (SELECT arg_min(rows, distinguished_name) AS r FROM rows GROUP BY sam_account)
+"""
+
+LOAD_DIRECTORY_COMPUTERS_SQL = f"""
+WITH e AS ({_SQL_DISTINCT_ENTRIES}),
+rows AS (
+  SELECT {_v('cn')} AS computer_name, {_v('dNSHostName')} AS dns_hostname,
+         {_v('operatingSystem')} AS os, {_v('operatingSystemVersion')} AS os_version,
+         {_v('description')} AS description, {_v('location')} AS location,
+         {_sql_rdn('dn', 'OU')}[1] AS ou, dn AS distinguished_name,
+         ({_sql_uac(_v('userAccountControl'))} & 2) = 0 AS enabled,
+         {_sql_time(_v('whenCreated'))} AS created, {_sql_time(_v('whenChanged'))} AS modified,
+         {_sql_time(_v('lastLogonTimestamp'))} AS last_logon
+  FROM e WHERE {_sql_has_class('computer')} AND {_v('cn')} IS NOT NULL)
+SELECT r.* FROM (SELECT arg_min(rows, distinguished_name) AS r FROM rows GROUP BY computer_name)
+"""
+
+LOAD_DIRECTORY_GROUPS_SQL = f"""
+WITH e AS ({_SQL_DISTINCT_ENTRIES}),
+g AS (SELECT dn, a, coalesce(a['member'], CAST([] AS VARCHAR[])) AS m,
+             coalesce(a['memberOf'], CAST([] AS VARCHAR[])) AS mo,
+             CASE WHEN regexp_full_match(trim({_v('groupType')}), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim({_v('groupType')}) AS BIGINT) END AS gt
+      FROM e WHERE {_sql_has_class('group')} AND {_v('cn')} IS NOT NULL),
+rows AS (
+  SELECT {_v('cn')} AS group_name,
+         coalesce(CASE gt WHEN -2147483646 THEN 'Global Security'
+                          WHEN -2147483644 THEN 'Domain Local Security'
+                          WHEN -2147483640 THEN 'Universal Security'
+                          WHEN 2 THEN 'Global Distribution' WHEN 4 THEN 'Domain Local Distribution'
+                          WHEN 8 THEN 'Universal Distribution' END,
+                  CAST(gt AS VARCHAR), {_v('groupType')}) AS group_type,
+         {_v('description')} AS description, CAST(len(m) AS INTEGER) AS member_count,
+         {_sql_rdn('dn', 'OU')}[1] AS ou, dn AS distinguished_name,
+         {_sql_time(_v('whenCreated'))} AS created, m AS member_dns,
+         list_transform(m, lambda x: {_sql_rdn('x', 'CN')}[1]) AS member_names,
+         list_transform(mo, lambda x: {_sql_rdn('x', 'CN')}[1]) AS parent_groups
+  FROM g)
+SELECT r.* FROM (SELECT arg_min(rows, distinguished_name) AS r FROM rows GROUP BY group_name)
+"""
+
+LOAD_ORG_UNITS_SQL = f"""
+WITH e AS ({_SQL_DISTINCT_ENTRIES}),
+o AS (SELECT dn, a, {_sql_rdn('dn', 'OU')} AS ous,
+             list_transform(string_split(replace(dn, '\\,', chr(1)), ','),
+                            lambda p: replace(p, chr(1), '\\,')) AS raw
+      FROM e WHERE {_sql_has_class('organizationalUnit')})
+SELECT dn AS distinguished_name, {_v('ou')} AS ou_name, {_v('description')} AS description,
+       CAST(len(ous) AS INTEGER) AS depth,
+       CASE WHEN len(raw) > 1 THEN array_to_string(raw[2:], ',') END AS parent_dn,
+       array_to_string(list_transform(list_reverse(ous),
+                       lambda v: regexp_replace(v, '\\\\(.)', '\\1', 'g')), ' > ') AS path,
+       {_sql_time(_v('whenCreated'))} AS created
+FROM o
+"""

@@ -173,3 +173,98 @@ def users_no_laptop(master: DataFrame, strict: bool = False) -> DataFrame:
     return master.where(F.col("laptop_asset_tag").isNull() & cloud_ok).select(
         "sam_account", "canonical_email", "display_name", "department", "ad_ou",
         "entra_enabled", "license_count")
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the views return.
+def _identity_sql() -> dict[str, str]:
+    from opslake.plans.assets import LOAD_LAPTOPS_SQL
+    from opslake.plans.directory import LOAD_DIRECTORY_USERS_SQL
+    from opslake.plans.licenses import LOAD_USER_LICENSES_SQL
+
+    base = f"""
+WITH users AS ({LOAD_DIRECTORY_USERS_SQL}), lic AS ({LOAD_USER_LICENSES_SQL}),
+picked AS (
+  SELECT lower(email) AS m,
+         arg_min_null({{'upn': upn, 'dn': display_name, 'en': account_enabled,
+                        'dep': department, 'jt': job_title}},
+                      (user_id, sku_id IS NULL, sku_id)) AS p,
+         count(DISTINCT sku_id) AS n
+  FROM lic GROUP BY 1)"""
+    master = f"""{base},
+laptops AS ({LOAD_LAPTOPS_SQL}),
+staff AS (SELECT *, lower(coalesce(email, upn)) AS ce,
+                 nullif(lower(split_part(display_name, ' ', 1)), '') AS w
+          FROM users WHERE NOT is_service_account),
+tags AS (SELECT s.sam_account, min(l.asset_tag) AS t FROM staff s JOIN laptops l
+           ON s.w IS NOT NULL AND contains(lower(l.assigned_to), s.w) GROUP BY s.sam_account)
+SELECT s.sam_account, s.upn, s.ce AS canonical_email, s.display_name, s.first_name, s.last_name,
+       coalesce(s.department, p.p.dep) AS department, coalesce(s.title, p.p.jt) AS job_title,
+       s.ou AS ad_ou, s.enabled AS ad_enabled, s.locked_out, s.is_service_account,
+       s.last_logon AS ad_last_logon, s.pwd_last_set, p.p.upn AS entra_upn,
+       p.p.dn AS entra_display_name, p.p.en AS entra_enabled,
+       coalesce(p.n, 0) AS license_count, t.t AS laptop_asset_tag
+FROM staff s LEFT JOIN picked p ON p.m = s.ce LEFT JOIN tags t ON t.sam_account = s.sam_account
+"""
+    sync = f"""{base}
+SELECT u.sam_account, u.display_name AS ad_display_name, u.email AS ad_email,
+       u.enabled AS ad_enabled, u.ou, u.department, p.p.upn AS entra_upn,
+       p.p.dn AS entra_display_name, p.p.en AS entra_enabled,
+       CASE WHEN p.m IS NULL THEN 'AD-only — missing in Entra'
+            WHEN u.enabled = false THEN 'Disabled in AD'
+            WHEN p.p.en = false THEN 'Disabled in Entra' ELSE 'Synced' END AS sync_status
+FROM users u LEFT JOIN picked p ON p.m = lower(coalesce(u.email, u.upn))
+WHERE NOT u.is_service_account
+"""
+    gap = f"""
+WITH users AS ({LOAD_DIRECTORY_USERS_SQL}), lic AS ({LOAD_USER_LICENSES_SQL}),
+per_user AS (SELECT user_id, arg_min_null({{'dn': display_name, 'em': email, 'dep': department,
+                                            'en': account_enabled}},
+                                          (sku_id IS NULL, sku_id)) AS p
+             FROM lic GROUP BY user_id)
+SELECT 'In AD, not in Entra' AS gap_type, u.sam_account AS id, u.display_name,
+       coalesce(u.email, u.upn) AS email, u.department
+FROM users u
+WHERE u.enabled AND NOT u.is_service_account
+  AND NOT EXISTS (SELECT 1 FROM lic l WHERE lower(l.email) = lower(coalesce(u.email, u.upn)))
+UNION ALL
+SELECT 'In Entra, not in AD', user_id, p.dn, p.em, p.dep FROM per_user
+WHERE p.en AND NOT EXISTS (SELECT 1 FROM users u WHERE lower(coalesce(u.email, u.upn)) = lower(p.em))
+"""
+    return {"master": master, "sync": sync, "gap": gap}
+
+
+_IDENTITY_SQL = _identity_sql()
+EMPLOYEE_MASTER_SQL = _IDENTITY_SQL["master"]
+IDENTITY_SYNC_STATUS_SQL = _IDENTITY_SQL["sync"]
+IDENTITY_GAP_SQL = _IDENTITY_SQL["gap"]
+
+USERS_NO_LAPTOP_SQL = f"""
+SELECT sam_account, canonical_email, display_name, department, ad_ou, entra_enabled, license_count
+FROM ({EMPLOYEE_MASTER_SQL})
+WHERE laptop_asset_tag IS NULL AND entra_enabled IS DISTINCT FROM false
+"""
+
+
+def _users_sql() -> str:
+    from opslake.plans.directory import LOAD_DIRECTORY_USERS_SQL
+
+    return LOAD_DIRECTORY_USERS_SQL
+
+
+SERVICE_ACCOUNT_ACTIVITY_SQL = f"""
+SELECT sam_account, display_name, description, ou, enabled, last_logon, pwd_last_set,
+       pwd_no_expire,
+       CASE WHEN last_logon < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 90 DAY THEN 'Stale (>90d)'
+            WHEN last_logon < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY THEN 'Inactive (>30d)'
+            ELSE 'Active' END AS activity_status
+FROM ({_users_sql()}) WHERE is_service_account
+"""
+
+SERVICE_ACCOUNT_REASONS_SQL = f"""
+SELECT sam_account, display_name, upn, department, enabled, last_logon,
+       CASE WHEN email IS NULL OR email = '' THEN 'No email'
+            WHEN manager_dn IS NULL OR manager_dn = '' THEN 'No manager'
+            ELSE 'Flagged as service account' END AS reason
+FROM ({_users_sql()})
+WHERE is_service_account OR email IS NULL OR email = '' OR manager_dn IS NULL OR manager_dn = ''
+"""
