@@ -119,3 +119,78 @@ def default_checks(estate, as_of: dt.datetime) -> dict[str, Callable[[], DataFra
         "endpoint_gap": lambda: endpoints.check_endpoint_gap(estate.computers, estate.devices,
                                                              as_of),
     }
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the checks return.
+def _check_sql() -> dict[str, str]:
+    from opslake.plans.directory import LOAD_DIRECTORY_COMPUTERS_SQL, LOAD_DIRECTORY_USERS_SQL
+    from opslake.plans.identity import (EMPLOYEE_MASTER_SQL, IDENTITY_GAP_SQL,
+                                        SERVICE_ACCOUNT_REASONS_SQL, USERS_NO_LAPTOP_SQL)
+    from opslake.plans.licenses import LOAD_USER_LICENSES_SQL
+    from opslake.plans.monitoring import ACTIVE_PROBLEMS_SQL
+    from opslake.plans.tickets import LOAD_TICKETS_SQL
+
+    rank = "CAST(row_number() OVER (ORDER BY {}) AS INTEGER) AS rank"
+    return {
+        "license_gap": f"""
+WITH lic AS ({LOAD_USER_LICENSES_SQL})
+SELECT sam_account, display_name, canonical_email AS email, department,
+       {rank.format('department ASC NULLS LAST, display_name ASC NULLS LAST, sam_account')}
+FROM ({EMPLOYEE_MASTER_SQL}) m
+WHERE ad_enabled AND NOT EXISTS (SELECT 1 FROM lic l WHERE l.sku_id IS NOT NULL
+                                   AND lower(l.email) = m.canonical_email)
+""",
+        "identity_gap": f"""
+SELECT *, {rank.format('gap_type ASC NULLS LAST, display_name ASC NULLS LAST, id')}
+FROM ({IDENTITY_GAP_SQL})
+""",
+        "no_laptop": f"""
+SELECT sam_account, canonical_email, display_name, department,
+       {rank.format('department ASC NULLS LAST, display_name ASC NULLS LAST, sam_account')}
+FROM ({USERS_NO_LAPTOP_SQL})
+""",
+        "unknown_requesters": f"""
+WITH users AS ({LOAD_DIRECTORY_USERS_SQL})
+SELECT ticket_id, subject, requester_email, status, created_time,
+       {rank.format('created_time DESC NULLS FIRST, ticket_id ASC')}
+FROM ({LOAD_TICKETS_SQL}) t
+WHERE requester_email IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.email IS NOT NULL
+                    AND lower(u.email) = lower(t.requester_email))
+ORDER BY rank LIMIT 50
+""",
+        "active_alerts": f"""
+SELECT problem_id, host_name, host_group, ip_address, problem_name, severity,
+       age_seconds / 60.0 AS duration_minutes, acknowledged,
+       {rank.format('age_seconds / 60.0 DESC, problem_id ASC, host_group ASC NULLS FIRST, '
+                    'ip_address ASC NULLS FIRST')}
+FROM ({ACTIVE_PROBLEMS_SQL}) WHERE severity IN ('High', 'Disaster')
+""",
+        "service_accounts": f"""
+SELECT sam_account, display_name, reason,
+       {rank.format('display_name ASC NULLS LAST, sam_account')}
+FROM ({SERVICE_ACCOUNT_REASONS_SQL})
+""",
+        "endpoint_gap": f"""
+WITH c AS ({LOAD_DIRECTORY_COMPUTERS_SQL}),
+d AS (SELECT lower(device_name) AS n, max(av_bases_date) AS latest FROM endpoint_devices
+      WHERE device_name IS NOT NULL GROUP BY 1),
+j AS (SELECT c.computer_name, c.os, c.enabled, d.n, d.latest AS latest_bases
+      FROM c LEFT JOIN d ON d.n = lower(c.computer_name))
+SELECT computer_name, os, enabled,
+       CASE WHEN n IS NULL THEN 'No antivirus' ELSE 'Outdated signatures' END AS gap, latest_bases
+FROM j
+WHERE n IS NULL OR latest_bases IS NULL
+   OR latest_bases < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 3 DAY
+""",
+    }
+
+
+CHECK_SQL = _check_sql()
+CHECK_LICENSE_GAP_SQL = CHECK_SQL["license_gap"]
+CHECK_IDENTITY_GAP_SQL = CHECK_SQL["identity_gap"]
+CHECK_NO_LAPTOP_SQL = CHECK_SQL["no_laptop"]
+CHECK_UNKNOWN_REQUESTERS_SQL = CHECK_SQL["unknown_requesters"]
+CHECK_ACTIVE_ALERTS_SQL = CHECK_SQL["active_alerts"]
+CHECK_SERVICE_ACCOUNTS_SQL = CHECK_SQL["service_accounts"]
+CHECK_ENDPOINT_GAP_SQL = CHECK_SQL["endpoint_gap"]

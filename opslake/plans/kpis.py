@@ -247,3 +247,91 @@ def kpi_status(kpis: list[DataFrame]) -> DataFrame:
     for k in KPI_BANDS:
         status = F.when(F.col("kpi") == k, grade(k, F.col("value"))).otherwise(status)
     return rows.select("kpi", "value", status.alias("status"))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the one-row measures return.
+def _kpi_sql() -> dict[str, str]:
+    from opslake.plans.assets import ASSET_KPIS_SQL
+    from opslake.plans.directory import LOAD_DIRECTORY_USERS_SQL
+    from opslake.plans.identity import (EMPLOYEE_MASTER_SQL, IDENTITY_SYNC_STATUS_SQL,
+                                        USERS_NO_LAPTOP_SQL)
+    from opslake.plans.licenses import LOAD_LICENSE_SKUS_SQL, LOAD_USER_LICENSES_SQL
+    from opslake.plans.monitoring import MONITORING_KPIS_SQL
+    from opslake.plans.tickets import TICKET_KPIS_SQL
+
+    endpoint = """
+SELECT count(*) FILTER (WHERE lower(protection_status) = 'unprotected') AS unprotected_devices,
+       count(*) FILTER (WHERE lower(protection_status) = 'critical') AS critical_protection,
+       count(*) FILTER (WHERE lower(protection_status) = 'warning') AS warning_devices,
+       count(*) FILTER (WHERE lower(protection_status) = 'ok') AS protected_devices,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE 100.0 * count(*) FILTER (WHERE lower(protection_status) = 'ok') / count(*) END
+         AS coverage_pct,
+       count(*) FILTER (WHERE av_bases_date IS NULL
+                        OR av_bases_date < TIMESTAMPTZ '2025-11-28 00:00:00+00') AS outdated_av_bases,
+       count(*) FILTER (WHERE last_scan IS NULL
+                        OR last_scan < TIMESTAMPTZ '2025-11-24 00:00:00+00') AS not_scanned_7d,
+       CAST(coalesce(sum(threats_detected), 0) AS BIGINT) AS total_threats,
+       CAST(coalesce(sum(vulnerabilities_count), 0) AS BIGINT) AS total_vulnerabilities,
+       count(*) FILTER (WHERE real_time_protection IS NOT TRUE) AS rtp_disabled
+FROM endpoint_devices
+"""
+    license_ = f"""
+WITH s AS ({LOAD_LICENSE_SKUS_SQL}), l AS ({LOAD_USER_LICENSES_SQL}), m AS ({EMPLOYEE_MASTER_SQL}),
+t AS (SELECT CAST(sum(enabled_units) AS BIGINT) AS p, CAST(sum(consumed_units) AS BIGINT) AS c,
+             CAST(sum(available_units) AS BIGINT) AS a FROM s)
+SELECT coalesce(p, 0) AS total_licenses_purchased, coalesce(c, 0) AS total_licenses_consumed,
+       coalesce(a, 0) AS available_licenses,
+       CASE WHEN coalesce(p, 0) = 0 THEN 0.0 ELSE 100.0 * c / p END AS license_utilization_pct,
+       (SELECT count(*) FROM m WHERE license_count = 0 AND entra_enabled) AS unlicensed_active_users,
+       (SELECT count(*) FROM (SELECT email FROM l WHERE sku_id IS NOT NULL GROUP BY email
+                              HAVING count(*) >= 2)) AS users_multi_licensed,
+       CASE WHEN coalesce(p, 0) = 0 THEN 0.0 ELSE 100.0 * a / p END AS license_waste_pct
+FROM t
+"""
+    directory = f"""
+WITH u AS ({LOAD_DIRECTORY_USERS_SQL})
+SELECT count(*) FILTER (WHERE enabled AND NOT is_service_account) AS active_employees,
+       count(*) FILTER (WHERE is_service_account) AS service_accounts,
+       count(*) FILTER (WHERE NOT enabled) AS disabled_accounts,
+       count(*) FILTER (WHERE enabled AND NOT is_service_account
+                        AND (last_logon IS NULL
+                             OR last_logon < TIMESTAMPTZ '2025-09-02 00:00:00+00')) AS stale_accounts,
+       count(*) FILTER (WHERE pwd_no_expire AND NOT is_service_account) AS pwd_never_expires,
+       (SELECT count(*) FROM ({IDENTITY_SYNC_STATUS_SQL}) WHERE sync_status <> 'Synced') AS ad_entra_gap,
+       (SELECT count(*) FROM ({USERS_NO_LAPTOP_SQL})) AS users_without_laptop
+FROM u
+"""
+    status = f"""
+WITH k AS (
+  SELECT 'license_utilization_pct' AS kpi, license_utilization_pct AS value FROM ({license_})
+  UNION ALL SELECT 'coverage_pct', coverage_pct FROM ({endpoint})
+  UNION ALL SELECT 'unprotected_devices', unprotected_devices FROM ({endpoint})
+  UNION ALL SELECT 'host_availability_pct', host_availability_pct FROM ({MONITORING_KPIS_SQL})
+  UNION ALL SELECT 'disaster_alerts', disaster_alerts FROM ({MONITORING_KPIS_SQL})
+  UNION ALL SELECT 'sla_compliance_pct', sla_compliance_pct FROM ({TICKET_KPIS_SQL})
+  UNION ALL SELECT 'ad_entra_gap', ad_entra_gap FROM ({directory})
+  UNION ALL SELECT 'stale_accounts', stale_accounts FROM ({directory})
+  UNION ALL SELECT 'asset_refresh_urgency_pct', asset_refresh_urgency_pct FROM ({ASSET_KPIS_SQL}))
+SELECT kpi, CAST(value AS DOUBLE) AS value,
+  CASE kpi
+    WHEN 'license_utilization_pct' THEN CASE WHEN value < 85 THEN 'green' WHEN value <= 95 THEN 'yellow' ELSE 'red' END
+    WHEN 'coverage_pct' THEN CASE WHEN value > 95 THEN 'green' WHEN value >= 85 THEN 'yellow' ELSE 'red' END
+    WHEN 'host_availability_pct' THEN CASE WHEN value > 98 THEN 'green' WHEN value >= 90 THEN 'yellow' ELSE 'red' END
+    WHEN 'sla_compliance_pct' THEN CASE WHEN value > 90 THEN 'green' WHEN value >= 80 THEN 'yellow' ELSE 'red' END
+    WHEN 'disaster_alerts' THEN CASE WHEN value = 0 THEN 'green' ELSE 'red' END
+    WHEN 'unprotected_devices' THEN CASE WHEN value = 0 THEN 'green' WHEN value <= 5 THEN 'yellow' ELSE 'red' END
+    WHEN 'ad_entra_gap' THEN CASE WHEN value = 0 THEN 'green' WHEN value <= 10 THEN 'yellow' ELSE 'red' END
+    WHEN 'stale_accounts' THEN CASE WHEN value = 0 THEN 'green' WHEN value <= 20 THEN 'yellow' ELSE 'red' END
+    WHEN 'asset_refresh_urgency_pct' THEN CASE WHEN value < 10 THEN 'green' WHEN value <= 25 THEN 'yellow' ELSE 'red' END
+  END AS status
+FROM k
+"""
+    return {"endpoint": endpoint, "license": license_, "directory": directory, "status": status}
+
+
+_KPI_SQL = _kpi_sql()
+ENDPOINT_KPIS_SQL = _KPI_SQL["endpoint"]
+LICENSE_KPIS_SQL = _KPI_SQL["license"]
+DIRECTORY_KPIS_SQL = _KPI_SQL["directory"]
+KPI_STATUS_SQL = _KPI_SQL["status"]

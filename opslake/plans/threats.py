@@ -161,3 +161,86 @@ def normalize_threat_events(rows: DataFrame) -> DataFrame:
         _cell(idx["application"]).alias("application"),
         _cell(idx["ip_address"]).alias("ip_address"),
     ).where(F.col("account").isNotNull())
+
+
+# Reference SQL (DuckDB) over the landed sheet rows, stating what the loads return.
+def _sql_report(sheet: str, fields: dict[str, list[str]]) -> str:
+    strip = "regexp_replace(c, '^\\s+|\\s+$', '', 'g')"
+    words = ", ".join(f"'{w}'" for w in HEADER_WORDS)
+    titled = " OR ".join(f"contains(coalesce(lc[1], ''), '{w}')" for w in TITLE_WORDS)
+    idx = []
+    for name, cands in fields.items():
+        expr = "0"
+        for cand in reversed(cands):
+            p = f"coalesce(list_position(list_transform(hdr, lambda h: contains(h, '{cand}')), true), 0)"
+            expr = f"CASE WHEN {p} > 0 THEN {p} ELSE {expr} END"
+        idx.append(f"{expr} AS i_{name}")
+    return f"""
+WITH r AS (SELECT file, sheet, row_no, list_transform(cells, lambda c: nullif({strip}, '')) AS cells
+           FROM sheet_rows WHERE lower(file) LIKE '%.xml' AND sheet = '{sheet}'),
+r2 AS (SELECT *, list_transform(cells, lambda c: lower(coalesce(c, ''))) AS lc FROM r
+       WHERE len(list_filter(cells, lambda c: c IS NOT NULL)) > 0),
+marked AS (SELECT *, CASE WHEN coalesce(lc[1] IN ({words}), false) OR list_contains(lc, 'device')
+                               OR list_contains(lc, 'account') THEN 0
+                          WHEN len(list_filter(cells, lambda c: c IS NOT NULL)) >= 3
+                               AND NOT ({titled}) THEN 1 ELSE 2 END AS pri FROM r2),
+h AS (SELECT file, sheet, arg_min({{'row_no': row_no, 'hdr': lc}}, (pri, row_no)) AS h
+      FROM marked GROUP BY file, sheet),
+hi AS (SELECT file, sheet, h.row_no AS header_row, {', '.join(idx)}
+       FROM (SELECT file, sheet, h.row_no, h.hdr AS hdr, h FROM h))
+SELECT r2.file, r2.sheet, r2.row_no, r2.cells, hi.* EXCLUDE (file, sheet, header_row)
+FROM r2 JOIN hi ON hi.file = r2.file AND hi.sheet = r2.sheet WHERE r2.row_no > hi.header_row
+"""
+
+
+def _sql_cell(i: str) -> str:
+    return f"(CASE WHEN {i} > 0 THEN cells[{i}] END)"
+
+
+def _sql_count(i: str) -> str:
+    c = _sql_cell(i)
+    return f"coalesce(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END, 0)"
+
+
+def _sql_ts(x: str) -> str:
+    fmts = "['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S']"
+    return f"CASE WHEN regexp_matches({x}, '^[0-9]') THEN CAST(try_strptime({x}, {fmts}) AS TIMESTAMPTZ) END"
+
+
+def _sql_user(a: str) -> str:
+    return f"lower(CASE WHEN contains({a}, '\\') THEN substr({a}, strpos({a}, '\\') + 1) ELSE {a} END)"
+
+
+LOAD_THREAT_SUMMARY_SQL = f"""
+WITH rec AS (
+  SELECT file, row_no, acct AS account, {_sql_user('acct')} AS username,
+         {_sql_count('CASE WHEN i_dangerous > 0 THEN i_dangerous ELSE 2 END')} AS dangerous_objects,
+         CASE WHEN i_devices_infected > 0 THEN {_sql_count('i_devices_infected')} ELSE 1 END
+           AS devices_infected,
+         {_sql_count('i_groups')} AS groups_infected, {_sql_count('i_threats')} AS threats_detected,
+         {_sql_ts(_sql_cell('i_first'))} AS first_blocked_at,
+         {_sql_ts(_sql_cell('i_last'))} AS last_blocked_at
+  FROM (SELECT *, {_sql_cell('CASE WHEN i_account > 0 THEN i_account ELSE 1 END')} AS acct
+        FROM ({_sql_report('Summary', SUMMARY_FIELDS)}))
+  WHERE acct IS NOT NULL)
+SELECT r.account, r.username, r.dangerous_objects, r.devices_infected, r.groups_infected,
+       r.threats_detected, r.first_blocked_at, r.last_blocked_at
+FROM (SELECT arg_max_null(rec, (file, row_no)) AS r FROM rec GROUP BY account)
+"""
+
+LOAD_THREAT_EVENTS_SQL = f"""
+SELECT file, sheet, row_no, account, {_sql_user('account')} AS username, group_name, device_name,
+       {_sql_ts('detected_raw')} AS detected_at, detected_object, action_detail, file_path,
+       object_type, application, ip_address
+FROM (SELECT file, sheet, row_no,
+             CASE WHEN i_account > 0 THEN {_sql_cell('i_account')} ELSE {_sql_cell('i_device')} END
+               AS account,
+             {_sql_cell('i_group')} AS group_name, {_sql_cell('i_device')} AS device_name,
+             {_sql_cell('i_detected_at')} AS detected_raw,
+             {_sql_cell('i_detected_object')} AS detected_object,
+             {_sql_cell('i_action')} AS action_detail, {_sql_cell('i_file_path')} AS file_path,
+             {_sql_cell('i_object_type')} AS object_type,
+             {_sql_cell('i_application')} AS application, {_sql_cell('i_ip_address')} AS ip_address
+      FROM ({_sql_report('Details', DETAIL_FIELDS)}))
+WHERE account IS NOT NULL
+"""
