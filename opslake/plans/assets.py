@@ -425,3 +425,22 @@ SELECT count(*) FILTER (WHERE lower(status) = 'on hand') AS laptops_delivered,
                  / count(*) FILTER (WHERE lower(status) = 'on hand') END AS asset_refresh_urgency_pct
 FROM l
 """
+
+
+def _match_sql() -> str:
+    from opslake.plans.directory import LOAD_DIRECTORY_COMPUTERS_SQL
+
+    return f"""
+WITH l AS ({LOAD_LAPTOPS_SQL}), c AS ({LOAD_DIRECTORY_COMPUTERS_SQL})
+SELECT l.asset_tag, l.serial_number, l.brand, l.model, l.assigned_to, l.department AS asset_dept,
+       l.site AS asset_site, c.computer_name AS ad_computer_name, c.os AS ad_os,
+       c.os_version AS ad_os_version, c.enabled AS ad_enabled, c.last_logon AS ad_last_logon,
+       c.ou AS ad_ou,
+       CASE WHEN c.computer_name IS NULL THEN 'No AD record'
+            WHEN c.enabled = false THEN 'Disabled in AD' ELSE 'Matched' END AS match_status
+FROM l LEFT JOIN c ON lower(c.computer_name) = lower(l.asset_tag)
+                   OR lower(c.computer_name) = lower(replace(l.asset_tag, '-', ''))
+"""
+
+
+ASSET_DIRECTORY_MATCH_SQL = _match_sql()

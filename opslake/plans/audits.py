@@ -62,3 +62,46 @@ def asset_load_summary(laptops: DataFrame, other: DataFrame) -> DataFrame:
     rows = stages.unionByName(types)
     w = Window.partitionBy("kind").orderBy(F.col("asset_count").desc(), F.col("value").asc())
     return rows.select("kind", "value", "asset_count", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the audits return.
+def _audit_sql() -> dict[str, str]:
+    from opslake.plans.assets import LOAD_LAPTOPS_SQL, LOAD_OTHER_ASSETS_SQL
+    from opslake.plans.crm import LOADED_USER_ROLES_SQL
+    from opslake.plans.directory import (LOAD_DIRECTORY_COMPUTERS_SQL, LOAD_DIRECTORY_GROUPS_SQL,
+                                         LOAD_DIRECTORY_USERS_SQL, LOAD_ORG_UNITS_SQL)
+    from opslake.plans.licenses import LOAD_LICENSE_SKUS_SQL, LOAD_USER_LICENSES_SQL
+    from opslake.plans.monitoring import LOAD_HOSTS_SQL, LOAD_PROBLEMS_SQL
+    from opslake.plans.tickets import LOAD_TICKETS_SQL
+
+    summary = f"""
+WITH u AS ({LOAD_DIRECTORY_USERS_SQL}), c AS ({LOAD_DIRECTORY_COMPUTERS_SQL}),
+l AS ({LOAD_USER_LICENSES_SQL})
+SELECT (SELECT count(*) FROM u) AS total_users,
+       (SELECT count(*) FROM u WHERE is_service_account) AS service_users,
+       (SELECT count(*) FROM u WHERE NOT enabled) AS disabled_users,
+       (SELECT count(*) FROM c) AS total_computers,
+       (SELECT count(*) FROM c WHERE enabled) AS enabled_computers,
+       (SELECT count(*) FROM l WHERE sku_id IS NOT NULL) AS license_assignments,
+       (SELECT count(*) FROM l WHERE sku_id IS NULL) AS unlicensed_users
+"""
+    tables = {
+        "ad_users": LOAD_DIRECTORY_USERS_SQL, "ad_computers": LOAD_DIRECTORY_COMPUTERS_SQL,
+        "ad_groups": LOAD_DIRECTORY_GROUPS_SQL, "ad_ous": LOAD_ORG_UNITS_SQL,
+        "dynamics_roles": "SELECT DISTINCT lower(roleid) FROM crm_roles "
+                          "WHERE roleid IS NOT NULL AND name IS NOT NULL",
+        "dynamics_user_roles": LOADED_USER_ROLES_SQL,
+        "ms365_license_skus": LOAD_LICENSE_SKUS_SQL, "ms365_user_licenses": LOAD_USER_LICENSES_SQL,
+        "sdp_tickets": LOAD_TICKETS_SQL, "zabbix_problems": LOAD_PROBLEMS_SQL,
+        "zabbix_hosts": LOAD_HOSTS_SQL, "kaspersky_devices": "SELECT * FROM endpoint_devices",
+        "assets_laptops": LOAD_LAPTOPS_SQL, "assets_other": LOAD_OTHER_ASSETS_SQL,
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in tables.items())
+    return {"summary": summary, "counts": counts}
+
+
+_AUDIT_SQL = _audit_sql()
+SOURCE_LOAD_SUMMARY_SQL = _AUDIT_SQL["summary"]
+TABLE_ROW_COUNTS_SQL = _AUDIT_SQL["counts"]

@@ -40,3 +40,25 @@ def ticket_alert_correlation(tickets: DataFrame, problems: DataFrame, devices: D
                        F.col("zabbix_alerts").cast("bigint"),
                        F.coalesce(fleet, F.lit(0)).cast("bigint").alias("kaspersky_critical")) \
         .where(F.col("day").isNotNull())
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the correlation returns.
+def _correlation_sql() -> str:
+    from opslake.plans.monitoring import LOAD_PROBLEMS_SQL
+    from opslake.plans.tickets import LOAD_TICKETS_SQL
+
+    cutoff = "TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY"
+    return f"""
+WITH t AS (SELECT CAST(created_time AS DATE) AS day, count(DISTINCT ticket_id) AS n
+           FROM ({LOAD_TICKETS_SQL}) WHERE created_time >= {cutoff} GROUP BY 1),
+p AS (SELECT CAST(clock AS DATE) AS day, count(DISTINCT problem_id) AS n
+      FROM ({LOAD_PROBLEMS_SQL}) WHERE clock >= {cutoff} GROUP BY 1),
+k AS (SELECT count(DISTINCT device_id) AS n FROM endpoint_devices
+      WHERE protection_status = 'Critical')
+SELECT coalesce(t.day, p.day) AS day, coalesce(t.n, 0) AS tickets_created,
+       coalesce(p.n, 0) AS zabbix_alerts, (SELECT n FROM k) AS kaspersky_critical
+FROM t FULL OUTER JOIN p ON p.day = t.day
+"""
+
+
+TICKET_ALERT_CORRELATION_SQL = _correlation_sql()

@@ -268,3 +268,18 @@ SELECT sam_account, display_name, upn, department, enabled, last_logon,
 FROM ({_users_sql()})
 WHERE is_service_account OR email IS NULL OR email = '' OR manager_dn IS NULL OR manager_dn = ''
 """
+
+
+def _slice_sql() -> str:
+    from opslake.plans.tickets import LOAD_TICKETS_SQL
+
+    return f"""
+WITH d AS (SELECT canonical_email, arg_min_null(department, sam_account) AS department
+           FROM ({EMPLOYEE_MASTER_SQL}) WHERE canonical_email IS NOT NULL GROUP BY 1)
+SELECT d.department, count(*) AS ticket_count
+FROM ({LOAD_TICKETS_SQL}) t LEFT JOIN d ON d.canonical_email = lower(t.requester_email)
+GROUP BY d.department
+"""
+
+
+SLICE_BY_DIMENSION_SQL = _slice_sql()

@@ -72,3 +72,40 @@ def group_transitive_members(spark: SparkSession, edges: DataFrame,
             seen = seen.checkpoint(eager=True)
         frontier = fresh
     return seen
+
+
+# Reference SQL (DuckDB) over the landed entries, stating what the membership views return.
+def _membership_sql() -> dict[str, str]:
+    from opslake.plans.directory import LOAD_DIRECTORY_GROUPS_SQL
+
+    edges = f"""
+SELECT DISTINCT group_name, distinguished_name AS group_dn, unnest(member_dns) AS member_dn
+FROM ({LOAD_DIRECTORY_GROUPS_SQL})"""
+    direct = f"""
+WITH g AS ({LOAD_DIRECTORY_GROUPS_SQL}), e AS ({edges}),
+n AS (SELECT group_dn, count(*) AS c FROM e GROUP BY group_dn)
+SELECT e.group_name, e.group_dn, e.member_dn,
+       list_transform(list_filter(list_transform(string_split(replace(e.member_dn, '\\,', chr(1)), ','),
+                                                 lambda p: trim(replace(p, chr(1), '\\,'))),
+                                  lambda p: upper(substr(p, 1, 3)) = 'CN='),
+                      lambda p: substr(p, 4))[1] AS member_name,
+       CASE WHEN EXISTS (SELECT 1 FROM g WHERE g.distinguished_name = e.member_dn)
+            THEN 'group' ELSE 'other' END AS member_kind,
+       n.c AS direct_member_count
+FROM e JOIN n ON n.group_dn = e.group_dn
+"""
+    closure = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT group_dn, member_dn FROM ({edges})),
+walk(group_dn, member_dn, depth) AS (
+  SELECT group_dn, member_dn, 1 FROM e
+  UNION
+  SELECT w.group_dn, e.member_dn, w.depth + 1 FROM walk w JOIN e ON e.group_dn = w.member_dn
+  WHERE w.depth < (SELECT count(DISTINCT group_dn) FROM e))
+SELECT group_dn, member_dn, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
+"""
+    return {"direct": direct, "closure": closure}
+
+
+_MEMBERSHIP_SQL = _membership_sql()
+GROUP_DIRECT_MEMBERS_SQL = _MEMBERSHIP_SQL["direct"]
+GROUP_TRANSITIVE_MEMBERS_SQL = _MEMBERSHIP_SQL["closure"]

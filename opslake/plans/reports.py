@@ -193,3 +193,82 @@ def report_governance(user_roles: DataFrame, roles: DataFrame, master: DataFrame
                               "display_name"),
     ])
     return _union([histogram, by_role, review]), accounts
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the report datasets return.
+def _report_sql() -> dict[str, str]:
+    from opslake.plans.assets import LOAD_LAPTOPS_SQL, LOAD_OTHER_ASSETS_SQL
+    from opslake.plans.directory import LOAD_DIRECTORY_USERS_SQL, LOAD_ORG_UNITS_SQL
+    from opslake.plans.licenses import LICENSE_BY_DEPARTMENT_SQL, LICENSE_SUMMARY_SQL
+    from opslake.plans.monitoring import LOAD_HOSTS_SQL, LOAD_PROBLEMS_SQL
+    from opslake.plans.threats import LOAD_THREAT_EVENTS_SQL
+    from opslake.plans.tickets import LOAD_TICKETS_SQL
+
+    none = "'(none)'"
+    identity = f"""
+WITH u AS ({LOAD_DIRECTORY_USERS_SQL}), o AS ({LOAD_ORG_UNITS_SQL}),
+up AS (SELECT u.*, o.path FROM u LEFT JOIN o ON o.distinguished_name =
+         CASE WHEN len(string_split(replace(u.distinguished_name, '\\,', chr(1)), ',')) > 1 THEN
+           replace(array_to_string(string_split(replace(u.distinguished_name, '\\,', chr(1)), ',')[2:],
+                                   ','), chr(1), '\\,') END)
+SELECT 'accounts_by_ou' AS chart, coalesce(path, {none}) AS dim1, CAST(NULL AS VARCHAR) AS dim2,
+       count(*) AS value FROM up GROUP BY 2
+UNION ALL SELECT 'accounts_by_department', coalesce(department, {none}), NULL, count(*) FROM up GROUP BY 2
+UNION ALL SELECT 'accounts_by_status', CASE WHEN enabled THEN 'Enabled' ELSE 'Disabled' END,
+                 CASE WHEN is_service_account THEN 'Service' ELSE 'Employee' END, count(*)
+          FROM up GROUP BY 2, 3
+"""
+    licenses = f"""
+WITH s AS ({LICENSE_SUMMARY_SQL}), d AS ({LICENSE_BY_DEPARTMENT_SQL})
+SELECT 'sku_utilization' AS chart, sku_id AS dim1, friendly_name AS dim2,
+       CAST(utilization_pct AS DOUBLE) AS value FROM s
+UNION ALL SELECT 'sku_consumed', sku_id, friendly_name, consumed_units FROM s
+UNION ALL SELECT 'sku_available', sku_id, friendly_name, available_units FROM s
+UNION ALL SELECT 'department_by_license', department, friendly_name, user_count FROM d
+"""
+    helpdesk = f"""
+WITH t AS ({LOAD_TICKETS_SQL})
+SELECT 'closed_this_month' AS chart, 'all' AS dim1, CAST(NULL AS VARCHAR) AS dim2,
+       count(*) FILTER (WHERE lower(status) = 'closed' AND year(closed_time) = 2025
+                        AND month(closed_time) = 12) AS value FROM t
+UNION ALL SELECT 'by_category', coalesce(category, {none}), NULL, count(*) FROM t GROUP BY 2
+UNION ALL SELECT 'technician_matrix', coalesce(technician, {none}), coalesce(status, {none}), count(*)
+          FROM t GROUP BY 2, 3
+UNION ALL SELECT 'trend', strftime(CAST(created_time AS DATE), '%Y-%m-%d'), NULL, count(*) FROM t
+          WHERE created_time >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY GROUP BY 2
+"""
+    infrastructure = f"""
+SELECT 'alerts_by_severity' AS chart, coalesce(severity, {none}) AS dim1, count(*) AS value
+FROM ({LOAD_PROBLEMS_SQL}) WHERE status = 'PROBLEM' GROUP BY 2
+UNION ALL SELECT 'hosts_by_availability', coalesce(available, {none}), count(*)
+          FROM ({LOAD_HOSTS_SQL}) GROUP BY 2
+UNION ALL SELECT 'devices_by_status', coalesce(protection_status, {none}), count(*)
+          FROM endpoint_devices GROUP BY 2
+UNION ALL SELECT 'detections_by_day', strftime(CAST(detected_at AS DATE), '%Y-%m-%d'), count(*)
+          FROM ({LOAD_THREAT_EVENTS_SQL}) WHERE detected_at IS NOT NULL GROUP BY 2
+"""
+    assets = f"""
+WITH l AS ({LOAD_LAPTOPS_SQL}), o AS ({LOAD_OTHER_ASSETS_SQL}),
+m AS (SELECT model, count(*) AS n FROM l WHERE model IS NOT NULL GROUP BY model)
+SELECT 'brand_mix' AS chart, coalesce(brand, {none}) AS dim1, CAST(NULL AS VARCHAR) AS dim2,
+       count(*) AS value FROM l GROUP BY 2
+UNION ALL SELECT 'age_band', CASE WHEN production_year <= 2020 THEN 'critical'
+                                  WHEN production_year BETWEEN 2021 AND 2022 THEN 'aging'
+                                  WHEN production_year BETWEEN 2023 AND 2024 THEN 'active'
+                                  ELSE 'other' END, NULL, count(*) FROM l GROUP BY 2
+UNION ALL SELECT 'department_by_site', coalesce(department, {none}), coalesce(site, {none}), count(*)
+          FROM l GROUP BY 2, 3
+UNION ALL SELECT 'server_room', 'Server Room', NULL, count(*) FROM o WHERE sheet = 'Server Room'
+UNION ALL SELECT 'top_models', model, CAST(r AS VARCHAR), n FROM (
+  SELECT model, n, row_number() OVER (ORDER BY n DESC, model ASC) AS r FROM m) WHERE r <= 10
+"""
+    return {"identity": identity, "licenses": licenses, "helpdesk": helpdesk,
+            "infrastructure": infrastructure, "assets": assets}
+
+
+_REPORT_SQL = _report_sql()
+REPORT_IDENTITY_SQL = _REPORT_SQL["identity"]
+REPORT_LICENSES_SQL = _REPORT_SQL["licenses"]
+REPORT_HELPDESK_SQL = _REPORT_SQL["helpdesk"]
+REPORT_INFRASTRUCTURE_SQL = _REPORT_SQL["infrastructure"]
+REPORT_ASSETS_SQL = _REPORT_SQL["assets"]
