@@ -37,9 +37,13 @@ class Estate:
     def _pick(self, name: str, build):
         return self._stored[name] if name in self._stored else build()
 
+    # Landings whose rows are expensive to decode (maps, JSON text, regular
+    # expressions); they are spread over the cores when they arrive narrow.
+    CPU_HEAVY = ("directory_entries", "ticket_snapshots", "monitor_problems")
+
     def raw(self, name: str) -> DataFrame:
         """A landed table with its declared schema."""
-        return read_landing(self.spark, self.path, name)
+        return read_landing(self.spark, self.path, name, spread=name in self.CPU_HEAVY)
 
     @cached_property
     def users(self) -> DataFrame:

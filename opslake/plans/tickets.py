@@ -33,13 +33,16 @@ TICKET_COLUMNS = [
 CLOSED_STATUSES = ["Closed", "Resolved", "Cancelled"]
 
 
-def _path(name: str) -> str:
-    return f"$['{name}']"
+# The request fields read by the load, all declared as variants because the
+# source sends several of them either as objects or as plain values.
+SNAPSHOT_FIELDS = ["id", "subject", *TEXT_FIELDS, *TIME_FIELDS.values(), "is_overdue",
+                   "is_first_response_overdue"]
+SNAPSHOT_SCHEMA = ", ".join(f"`{f}` variant" for f in dict.fromkeys(SNAPSHOT_FIELDS)) + \
+    ", _corrupt string"
 
 
-def text_field(v: Column, name: str) -> Column:
+def text_field(node: Column) -> Column:
     """An object's first non-empty name, display_value or id; a string itself; else NULL."""
-    node = F.try_variant_get(v, _path(name), "variant")
     kind = F.schema_of_variant(node)
     part = lambda p: F.nullif(F.try_variant_get(node, f"$.{p}", "string"), F.lit(""))
     return (F.when(kind.startswith("OBJECT"), F.coalesce(part("name"), part("display_value"),
@@ -47,24 +50,28 @@ def text_field(v: Column, name: str) -> Column:
             .when(kind == "STRING", F.try_variant_get(node, "$", "string")))
 
 
-def millis_field(v: Column, name: str) -> Column:
+def millis_field(node: Column) -> Column:
     """A ``{value: epoch ms}`` field as a UTC timestamp; NULL when absent or not a number."""
-    ms = F.try_variant_get(v, f"{_path(name)}.value", "bigint")
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(F.try_variant_get(node, "$.value", "bigint"))
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with the parsed request and a flag for those that cannot be decoded.
+    """Snapshots with their request decoded once and a flag for those that cannot be used.
 
-    A snapshot is bad when its request is not one JSON object or its ``id`` is
-    missing or not all digits.
+    A snapshot is bad when its request is not one JSON object (malformed text
+    lands in the corrupt-record field) or its ``id`` is missing or not all digits.
+    The decoded struct is produced through a one-element ``explode``: filters on
+    it then stay above the decode instead of being pushed below it, which would
+    parse every request again for each condition.
     """
-    v = F.try_parse_json(F.col("request"))
-    ident = F.try_variant_get(v, "$.id", "string")
-    good = (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    decoded = F.from_json("request", SNAPSHOT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    rows = snapshots.select("*", F.explode(F.array(decoded)).alias("_j"))
+    ident = F.try_variant_get(F.col("_j.id"), "$", "string")
+    good = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+            & F.ltrim(F.col("request")).startswith("{")
             & F.coalesce(ident.rlike(r"^[0-9]+$"), F.lit(False))
             & ident.try_cast("bigint").isNotNull())
-    return snapshots.withColumn("_v", v).withColumn("_good", good)
+    return rows.withColumn("_good", F.coalesce(good, F.lit(False)))
 
 
 def quarantine_ticket_messages(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,24 +85,23 @@ def quarantine_ticket_messages(snapshots: DataFrame) -> tuple[DataFrame, DataFra
 
 def normalize_tickets(parsed: DataFrame) -> DataFrame:
     """Flat ticket records of good snapshots, with their ``seq`` for ordering."""
-    v = F.col("_v")
-    overdue = F.coalesce(F.try_variant_get(v, "$.is_overdue", "boolean"), F.lit(False))
+    j = lambda f: F.col(f"_j.`{f}`")
+    flag = lambda f: F.coalesce(F.try_variant_get(j(f), "$", "boolean"), F.lit(False))
     cols = [
-        F.try_variant_get(v, "$.id", "bigint").alias("ticket_id"),
-        F.try_variant_get(v, "$.subject", "string").alias("subject"),
+        F.try_variant_get(j("id"), "$", "bigint").alias("ticket_id"),
+        F.try_variant_get(j("subject"), "$", "string").alias("subject"),
     ]
     for name in TEXT_FIELDS:
-        cols.append(text_field(v, name).alias(name))
+        cols.append(text_field(j(name)).alias(name))
         if name == "requester":
-            cols.append(F.try_variant_get(v, "$.requester.email_id", "string")
+            cols.append(F.try_variant_get(j("requester"), "$.email_id", "string")
                         .alias("requester_email"))
     for out, src in TIME_FIELDS.items():
-        cols.append(millis_field(v, src).alias(out))
+        cols.append(millis_field(j(src)).alias(out))
     cols += [
-        overdue.alias("is_overdue"),
-        F.coalesce(F.try_variant_get(v, "$.is_first_response_overdue", "boolean"),
-                   F.lit(False)).alias("is_first_response_overdue"),
-        overdue.alias("sla_violated"),
+        flag("is_overdue").alias("is_overdue"),
+        flag("is_first_response_overdue").alias("is_first_response_overdue"),
+        flag("is_overdue").alias("sla_violated"),
         F.col("request").alias("source_raw"),
         F.col("seq"),
     ]

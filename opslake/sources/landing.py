@@ -12,6 +12,17 @@ def landing_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
-def read_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan one landed table with its declared schema (no inference)."""
-    return spark.read.schema(raw_schema(name)).parquet(landing_path(path, name))
+def read_landing(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Scan one landed table with its declared schema (no inference).
+
+    With ``spread``, a landing that arrives in fewer splits than the cluster
+    has cores (a single small file, say) is redistributed before its rows are
+    decoded, so CPU-heavy parsing uses every core. A landing already split
+    wider than that, as any large one is, is left alone and no shuffle is added.
+    """
+    df = spark.read.schema(raw_schema(name)).parquet(landing_path(path, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
