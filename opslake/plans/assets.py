@@ -78,29 +78,45 @@ OTHER_FIELDS = {
 }
 
 
-def workbook_rows(rows: DataFrame, sheets: list[str]) -> DataFrame:
-    """Data rows of the named sheets of ``.xlsx`` files, each with its sheet's header row.
+def _position_column(aliases: list[str]) -> str:
+    return "_p_" + "_".join("".join(ch if ch.isalnum() else "_" for ch in a.strip().lower())
+                            for a in aliases)
 
-    Row 0 of a sheet is its header. The header side holds one row per sheet,
-    so the join is planned as a broadcast when it is small and a shuffle join
-    otherwise; a hot sheet never lands in one task.
+
+def workbook_rows(rows: DataFrame, sheets: list[str], specs: list[dict[str, list[str]]]
+                  ) -> DataFrame:
+    """Data rows of the named sheets of ``.xlsx`` files, with cleaned cells and, per field,
+    the cell positions to try.
+
+    Row 0 of a sheet is its header. For every alias list of ``specs`` the header
+    side (one row per sheet) lists the matching positions, first alias first;
+    the data rows then only look those cells up. The header side is small, so
+    the join is planned as a broadcast, and a hot sheet never lands in one task.
     """
     xlsx = rows.where(F.lower("file").endswith(".xlsx") & F.col("sheet").isin(sheets))
-    headers = xlsx.where(F.col("row_no") == 0).select(
-        "file", "sheet",
-        F.transform("cells", lambda h: F.lower(strip_text(h))).alias("_header"))
-    data = xlsx.where(F.col("row_no") > 0)
+    header = F.transform("cells", lambda h: F.lower(strip_text(h)))
+    alias_lists = {_position_column(a): a for spec in specs for a in spec.values()}
+
+    def positions(aliases: list[str]) -> Column:
+        idx = F.sequence(F.lit(0), F.greatest(F.size("_header") - 1, F.lit(0)))
+        def matches(alias: str):
+            name = F.lit(alias.strip().lower())
+            return lambda i: F.get(F.col("_header"), i) == name
+
+        found = [F.filter(idx, matches(a)) for a in aliases]
+        return F.concat(*found) if len(found) > 1 else found[0]
+
+    headers = (xlsx.where(F.col("row_no") == 0).select("file", "sheet", header.alias("_header"))
+               .select("file", "sheet", *[positions(a).alias(n) for n, a in alias_lists.items()]))
+    data = xlsx.where(F.col("row_no") > 0).withColumn(
+        "_cells", F.transform("cells", clean_cell))
     return data.join(headers, ["file", "sheet"], "inner")
 
 
 def field(aliases: list[str]) -> Column:
     """The first usable cell under the first matching header, trying aliases in order."""
-    options = []
-    for alias in aliases:
-        a = alias.strip().lower()
-        hits = F.zip_with("_header", "cells", lambda h, c: F.when(h == F.lit(a), clean_cell(c)))
-        options.append(F.get(F.filter(hits, lambda x: x.isNotNull()), 0))
-    return F.coalesce(*options) if len(options) > 1 else options[0]
+    picked = F.transform(F.col(_position_column(aliases)), lambda i: F.get(F.col("_cells"), i))
+    return F.get(F.filter(picked, lambda x: x.isNotNull()), 0)
 
 
 def _null(kind: str = "string") -> Column:
@@ -122,7 +138,8 @@ def consolidate_laptops(rows: DataFrame) -> DataFrame:
 
     Delivered rows keep a missing tag; rows of the other sheets need one.
     """
-    rows = workbook_rows(rows, LAPTOP_SHEETS)
+    rows = workbook_rows(rows, LAPTOP_SHEETS,
+                         [DELIVERED_FIELDS, STOCK_FIELDS, MAINTENANCE_FIELDS, DONATION_FIELDS])
     d = lambda name: field(DELIVERED_FIELDS[name])
     delivered = _laptop(
         rows.where(F.col("sheet") == DELIVERED),
@@ -193,7 +210,7 @@ def load_laptops(rows: DataFrame) -> DataFrame:
 
 def load_other_assets(rows: DataFrame) -> DataFrame:
     """The ``assets_other`` snapshot: every data row of the non-laptop sheets, typed."""
-    r = workbook_rows(rows, OTHER_SHEETS)
+    r = workbook_rows(rows, OTHER_SHEETS, [OTHER_FIELDS])
     f = lambda name: field(OTHER_FIELDS[name])
     default_type = F.when(F.col("sheet") == SERVER_ROOM, "Server").otherwise("Network/Other")
     return r.select(

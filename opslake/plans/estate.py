@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.plans import (assets, crm, directory, endpoints, identity, licenses, monitoring,
                            threats, tickets)
-from opslake.session import prepare
+from opslake.session import checkpoint_dir, prepare
 from opslake.sources.landing import read_landing
 
 
@@ -111,7 +111,35 @@ class Estate:
 
     @cached_property
     def master(self) -> DataFrame:
-        return identity.employee_master(self.users, self.licenses, self.laptops)
+        return self._pick("employee_master",
+                          lambda: identity.employee_master(self.users, self.licenses, self.laptops))
+
+    # Serving names of the properties above, for materialising them.
+    PROPERTIES = {
+        "users": "ad_users", "computers": "ad_computers", "groups": "ad_groups", "ous": "ad_ous",
+        "roles": "dynamics_roles", "user_roles": "dynamics_user_roles",
+        "skus": "ms365_license_skus", "licenses": "ms365_user_licenses", "tickets": "sdp_tickets",
+        "problems": "zabbix_problems", "hosts": "zabbix_hosts", "devices": "kaspersky_devices",
+        "laptops": "assets_laptops", "other_assets": "assets_other",
+        "threat_summary": "kaspersky_threat_summary", "threat_events": "kaspersky_threat_events",
+        "master": "employee_master",
+    }
+
+    def materialized(self, *props: str) -> "Estate":
+        """The same estate with the named tables computed once and written as checkpoints.
+
+        Jobs that read a table several times (a KPI set, a report page) use this
+        so each table is derived once; the checkpoint is a written table in the
+        session's shared checkpoint folder, so a lost executor re-reads it
+        instead of recomputing it.
+        """
+        checkpoint_dir(self.spark)
+        stored = dict(self._stored)
+        out = Estate(self.spark, self.path, self.sku_names, stored)
+        for prop in props:
+            stored[self.PROPERTIES[prop]] = getattr(out, prop).checkpoint(eager=True)
+            out = Estate(self.spark, self.path, self.sku_names, stored)
+        return out
 
     def tables(self) -> dict[str, DataFrame]:
         """Every current-state table by its serving name."""

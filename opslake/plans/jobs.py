@@ -116,7 +116,7 @@ def users_no_laptop(spark: SparkSession, path: str, strict: bool = False) -> Dat
 
 def directory_kpis(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Directory dashboard measures."""
-    e = _e(spark, path)
+    e = _e(spark, path).materialized("users", "licenses")
     return _directory_kpis(e, as_of_or_default(as_of))
 
 
@@ -163,7 +163,8 @@ def governance_kpis(spark: SparkSession, path: str) -> DataFrame:
 def report_governance(spark: SparkSession, path: str,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Roles-per-user histogram, department by role and review counts."""
-    return _report_governance(_e(spark, path), as_of_or_default(as_of))[0]
+    e = _e(spark, path).materialized("users", "user_roles")
+    return _report_governance(e, as_of_or_default(as_of))[0]
 
 
 def _report_governance(e: Estate, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +205,7 @@ def license_by_department(spark: SparkSession, path: str) -> DataFrame:
 
 def license_kpis(spark: SparkSession, path: str) -> DataFrame:
     """Licence dashboard measures."""
-    e = _e(spark, path)
+    e = _e(spark, path).materialized("licenses")
     return kpis.license_kpis(e.skus, e.licenses, e.master)
 
 
@@ -390,7 +391,8 @@ def report_assets(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
 
 def report_executive(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Executive page data."""
-    e = _e(spark, path)
+    e = _e(spark, path).materialized("users", "licenses", "laptops", "master", "tickets",
+                                     "problems")
     a = as_of_or_default(as_of)
     frames = [_directory_kpis(e, a), kpis.ticket_kpis(e.tickets, a), kpis.endpoint_kpis(e.devices, a),
               kpis.monitoring_kpis(e.problems, e.hosts, a),
@@ -462,14 +464,16 @@ def check_endpoint_gap(spark: SparkSession, path: str, as_of: dt.datetime | None
 def check_summary(spark: SparkSession, path: str, check: str = "all",
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Finding count and status per audit check."""
-    e = _e(spark, path)
+    e = _e(spark, path).materialized("users", "computers", "licenses", "laptops", "master",
+                                     "tickets", "problems", "hosts")
     summary, _ = checks.run_checks(spark, checks.default_checks(e, as_of_or_default(as_of)), check)
     return summary
 
 
 def kpi_status(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Green, yellow or red grades of the nine headline KPIs."""
-    e = _e(spark, path)
+    e = _e(spark, path).materialized("users", "licenses", "laptops", "master", "tickets",
+                                     "problems")
     a = as_of_or_default(as_of)
     frames = [kpis.license_kpis(e.skus, e.licenses, e.master), kpis.endpoint_kpis(e.devices, a),
               kpis.monitoring_kpis(e.problems, e.hosts, a), kpis.ticket_kpis(e.tickets, a),
@@ -518,7 +522,9 @@ def register_views(spark: SparkSession, path: str, as_of: dt.datetime | None = N
     """Register every table and view as a temporary view; row count per registered name."""
     from opslake.plans.catalog import register_views as _register
 
-    names = _register(Estate(spark, path), as_of_or_default(as_of))
+    e = Estate(spark, path).materialized("users", "computers", "licenses", "laptops", "master",
+                                         "tickets", "problems", "hosts")
+    names = _register(e, as_of_or_default(as_of))
     parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("view_name"), "row_count") for n in names]
     out = parts[0]
