@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id string, batches array<string>, rows bigint, committed_at timestamp"
+COMMIT_SCHEMA = "batch_id string, batches array<string>, committed_at timestamp"
 
 
 class VersionedTable:
@@ -28,6 +28,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._head: tuple[int, list[str]] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -36,15 +37,19 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def head(self) -> tuple[int, list[str]]:
-        """The latest committed version number (0 when none) and the batch ids applied."""
+    def head(self, refresh: bool = False) -> tuple[int, list[str]]:
+        """The latest committed version number (0 when none) and the batch ids applied.
+
+        The head is read once per writer and then kept up to date by its own
+        commits; ``refresh`` reads the commit log again (after another writer).
+        """
+        if self._head is not None and not refresh:
+            return self._head
         commits = self._commits()
-        if commits is None:
-            return 0, []
-        last = commits.orderBy(F.col("version").desc()).select("version", "batches").head(1)
-        if not last:
-            return 0, []
-        return int(last[0]["version"]), list(last[0]["batches"] or [])
+        last = [] if commits is None else \
+            commits.orderBy(F.col("version").desc()).select("version", "batches").head(1)
+        self._head = (int(last[0]["version"]), list(last[0]["batches"] or [])) if last else (0, [])
+        return self._head
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The table at ``version`` (default: latest committed); None before the first commit."""
@@ -70,11 +75,11 @@ class VersionedTable:
                 break
             except AnalysisException:
                 nxt += 1
-        rows = self.spark.read.parquet(f"{self.path}/data/version={nxt}").count()
         record = self.spark.createDataFrame(
-            [(batch_id, [*batches, batch_id], rows)], "batch_id string, batches array<string>, rows bigint"
+            [(batch_id, [*batches, batch_id])], "batch_id string, batches array<string>"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/version={nxt}")
+        self._head = (nxt, [*batches, batch_id])
         return nxt
 
 
