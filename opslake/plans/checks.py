@@ -194,3 +194,26 @@ CHECK_UNKNOWN_REQUESTERS_SQL = CHECK_SQL["unknown_requesters"]
 CHECK_ACTIVE_ALERTS_SQL = CHECK_SQL["active_alerts"]
 CHECK_SERVICE_ACCOUNTS_SQL = CHECK_SQL["service_accounts"]
 CHECK_ENDPOINT_GAP_SQL = CHECK_SQL["endpoint_gap"]
+
+
+def _summary_sql() -> str:
+    from opslake.plans.directory import LOAD_DIRECTORY_COMPUTERS_SQL
+    from opslake.plans.monitoring import LOAD_HOSTS_SQL
+
+    shadow = f"""
+SELECT h.host_id FROM ({LOAD_HOSTS_SQL}) h
+WHERE NOT EXISTS (SELECT 1 FROM ({LOAD_DIRECTORY_COMPUTERS_SQL}) c
+                  WHERE lower(c.computer_name) = lower(h.hostname))"""
+    parts = {**{k: v for k, v in CHECK_SQL.items()}, "shadow_devices": shadow}
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({parts[name]})) AS finding_count"
+        for name in CHECK_NAMES)
+    return f"""
+SELECT check_name, finding_count,
+       CASE WHEN finding_count < 0 THEN 'error' WHEN finding_count = 0 THEN 'pass' ELSE 'warn' END
+         AS status
+FROM ({counts})
+"""
+
+
+CHECK_SUMMARY_SQL = _summary_sql()

@@ -272,3 +272,59 @@ REPORT_LICENSES_SQL = _REPORT_SQL["licenses"]
 REPORT_HELPDESK_SQL = _REPORT_SQL["helpdesk"]
 REPORT_INFRASTRUCTURE_SQL = _REPORT_SQL["infrastructure"]
 REPORT_ASSETS_SQL = _REPORT_SQL["assets"]
+
+
+def _composite_report_sql() -> dict[str, str]:
+    from opslake.plans.assets import ASSET_KPIS_SQL, LOAD_LAPTOPS_SQL
+    from opslake.plans.crm import LOADED_USER_ROLES_SQL
+    from opslake.plans.identity import EMPLOYEE_MASTER_SQL, SERVICE_ACCOUNT_REASONS_SQL
+    from opslake.plans.directory import LOAD_DIRECTORY_USERS_SQL
+    from opslake.plans.kpis import DIRECTORY_KPIS_SQL, ENDPOINT_KPIS_SQL, LICENSE_KPIS_SQL
+    from opslake.plans.monitoring import MONITORING_KPIS_SQL
+    from opslake.plans.tickets import TICKET_KPIS_SQL
+
+    none = "'(none)'"
+    executive = f"""
+WITH l AS ({LOAD_LAPTOPS_SQL}), m AS ({EMPLOYEE_MASTER_SQL}), d AS ({DIRECTORY_KPIS_SQL})
+SELECT 'kpi' AS chart, 'active_employees' AS dim1, CAST(NULL AS VARCHAR) AS dim2,
+       CAST(active_employees AS DOUBLE) AS value FROM d
+UNION ALL SELECT 'kpi', 'open_tickets', NULL, open_tickets FROM ({TICKET_KPIS_SQL})
+UNION ALL SELECT 'kpi', 'unprotected_devices', NULL, unprotected_devices FROM ({ENDPOINT_KPIS_SQL})
+UNION ALL SELECT 'kpi', 'active_alerts', NULL, active_alerts FROM ({MONITORING_KPIS_SQL})
+UNION ALL SELECT 'kpi', 'license_utilization_pct', NULL, license_utilization_pct FROM ({LICENSE_KPIS_SQL})
+UNION ALL SELECT 'kpi', 'laptops_delivered', NULL, laptops_delivered FROM ({ASSET_KPIS_SQL})
+UNION ALL SELECT 'kpi', 'ad_entra_gap', NULL, ad_entra_gap FROM d
+UNION ALL SELECT 'deliveries_by_month', strftime(delivery_date, '%Y-%m'), NULL, count(*) FROM l
+          WHERE delivery_date IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'headcount_by_department', coalesce(department, {none}), NULL, count(*) FROM m
+          WHERE ad_enabled GROUP BY 2
+UNION ALL SELECT 'assets_by_stage', lifecycle_stage, NULL, count(*) FROM l GROUP BY 2
+"""
+    governance = f"""
+WITH links AS ({LOADED_USER_ROLES_SQL}), u AS ({LOAD_DIRECTORY_USERS_SQL}),
+r AS (SELECT lower(roleid) AS role_id, name AS role_name FROM crm_roles
+      WHERE roleid IS NOT NULL AND name IS NOT NULL),
+emp AS (SELECT canonical_email, arg_min_null(department, sam_account) AS department
+        FROM ({EMPLOYEE_MASTER_SQL}) GROUP BY 1),
+reasons AS ({SERVICE_ACCOUNT_REASONS_SQL}),
+per_user AS (SELECT user_id, count(*) AS n FROM links GROUP BY user_id)
+SELECT 'roles_per_user' AS chart, CAST(n AS VARCHAR) AS dim1, CAST(NULL AS VARCHAR) AS dim2,
+       count(*) AS value FROM per_user GROUP BY n
+UNION ALL
+SELECT 'department_by_role', coalesce(e.department, {none}), r.role_name, count(DISTINCT l.user_id)
+FROM links l LEFT JOIN emp e ON e.canonical_email = lower(l.user_upn)
+LEFT JOIN r ON r.role_id = l.role_id GROUP BY 2, 3
+UNION ALL SELECT 'review', 'No email', NULL, count(*) FILTER (WHERE reason = 'No email') FROM reasons
+UNION ALL SELECT 'review', 'No manager', NULL, count(*) FILTER (WHERE reason = 'No manager') FROM reasons
+UNION ALL SELECT 'review', 'Flagged as service account', NULL,
+                 count(*) FILTER (WHERE reason = 'Flagged as service account') FROM reasons
+UNION ALL SELECT 'review', 'Excessive roles', NULL, count(*) FROM (
+  SELECT 1 FROM links GROUP BY user_id, user_name, full_name, business_unit HAVING count(*) > 5)
+UNION ALL SELECT 'review', 'Stale', NULL, stale_accounts FROM ({DIRECTORY_KPIS_SQL})
+"""
+    return {"executive": executive, "governance": governance}
+
+
+_COMPOSITE_SQL = _composite_report_sql()
+REPORT_EXECUTIVE_SQL = _COMPOSITE_SQL["executive"]
+REPORT_GOVERNANCE_SQL = _COMPOSITE_SQL["governance"]

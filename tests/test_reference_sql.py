@@ -84,6 +84,9 @@ CASES = {
     "check_service_accounts": (jobs.check_service_accounts, checks.CHECK_SERVICE_ACCOUNTS_SQL),
     "check_endpoint_gap": (jobs.check_endpoint_gap, checks.CHECK_ENDPOINT_GAP_SQL),
     "kpi_status": (jobs.kpi_status, kpis.KPI_STATUS_SQL),
+    "check_summary": (jobs.check_summary, checks.CHECK_SUMMARY_SQL),
+    "report_executive": (jobs.report_executive, reports.REPORT_EXECUTIVE_SQL),
+    "report_governance": (jobs.report_governance, reports.REPORT_GOVERNANCE_SQL),
 }
 
 LANDINGS = ["sf0.01", "odd"]
