@@ -18,7 +18,7 @@ from opslake.functions.clock import instant
 from opslake.operators.dimension import slice_by_dimension as _slice
 from opslake.operators.ranking import global_rank, top_k
 from opslake.plans import (assets, audits, checks, crm, directory, endpoints, identity, kpis,
-                           licenses, membership, monitoring, reports, threats, tickets)
+                           licenses, membership, monitoring, reports, tickets)
 from opslake.plans.estate import Estate
 from opslake.session import as_of_or_default, checkpoint_dir
 from opslake.sources.topics import to_topic_records
