@@ -250,7 +250,11 @@ def asset_directory_match(laptops: DataFrame, computers: DataFrame) -> DataFrame
     the matches are joined, and the laptops are left-joined back so a laptop
     with no match gives one row.
     """
-    lap = laptops.withColumn("_lap", F.monotonically_increasing_id())
+    # A laptop is identified by its de-duplication key, unique in the laptop
+    # table, so both branches of the plan name the same laptop even if one is
+    # recomputed after a lost task.
+    lap = laptops.withColumn("_lap", F.struct(F.coalesce("asset_tag", F.lit("")).alias("t"),
+                                              F.coalesce("serial_number", F.lit("")).alias("s")))
     keys = lap.select("_lap", F.explode(F.array_distinct(F.array(
         F.lower("asset_tag"), F.lower(F.regexp_replace("asset_tag", "-", ""))))).alias("_key"))
     comp = computers.select(F.lower("computer_name").alias("_key"),
@@ -258,7 +262,8 @@ def asset_directory_match(laptops: DataFrame, computers: DataFrame) -> DataFrame
                             F.col("os").alias("ad_os"), F.col("os_version").alias("ad_os_version"),
                             F.col("enabled").alias("ad_enabled"),
                             F.col("last_logon").alias("ad_last_logon"), F.col("ou").alias("ad_ou"))
-    matches = keys.join(comp, "_key", "inner").dropDuplicates(["_lap", "ad_computer_name"]).drop("_key")
+    matches = (keys.join(comp, "_key", "inner").dropDuplicates(["_lap", "ad_computer_name"])
+               .drop("_key"))
     joined = lap.join(matches, "_lap", "left")
     status = (F.when(F.col("ad_computer_name").isNull(), "No AD record")
               .when(F.col("ad_enabled") == F.lit(False), "Disabled in AD").otherwise("Matched"))

@@ -15,7 +15,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslake.plans.directory import user_entries
@@ -87,17 +87,16 @@ def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
                       F.col("`_ss:Name`").alias("sheet"),
                       F.monotonically_increasing_id().alias("_order"),
                       F.col("Table.Row").alias("_rows")))
-    named = sheets.groupBy("file").agg(
-        F.count_if(F.col("sheet").isin("Summary", "Details")).alias("_named"),
-        F.array_sort(F.collect_list(F.struct("_order", "sheet"))).alias("_sheets"))
-    fallback = named.select(
-        "file", "_named",
-        F.get(F.col("_sheets"), 0)["sheet"].alias("_first"),
-        F.get(F.col("_sheets"), 1)["sheet"].alias("_second"))
-    joined = sheets.join(fallback, "file")
+    # Sheet order and naming are read in one pass per file (a window, no join
+    # back), so the scan order they rely on is taken once.
+    per_file = Window.partitionBy("file")
+    joined = sheets.select(
+        "file", "sheet", "_rows",
+        F.max(F.col("sheet").isin("Summary", "Details").cast("int")).over(per_file).alias("_named"),
+        F.row_number().over(per_file.orderBy("_order")).alias("_pos"))
     sheet = (F.when(F.col("_named") > 0, F.col("sheet"))
-             .when(F.col("sheet") == F.col("_first"), F.lit("Summary"))
-             .when(F.col("sheet") == F.col("_second"), F.lit("Details")))
+             .when(F.col("_pos") == 1, F.lit("Summary"))
+             .when(F.col("_pos") == 2, F.lit("Details")))
     rows = joined.select("file", sheet.alias("sheet"), F.posexplode_outer("_rows").alias("_i", "_row"))
     return (rows.where(F.col("sheet").isin("Summary", "Details") & F.col("_row").isNotNull())
             .select("file", "sheet",
