@@ -181,7 +181,7 @@ SELECT computer_name, os, enabled,
        CASE WHEN n IS NULL THEN 'No antivirus' ELSE 'Outdated signatures' END AS gap, latest_bases
 FROM j
 WHERE n IS NULL OR latest_bases IS NULL
-   OR latest_bases < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 3 DAY
+   OR latest_bases < TIMESTAMPTZ '2025-11-28 00:00:00+00'
 """,
     }
 

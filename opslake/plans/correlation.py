@@ -47,11 +47,11 @@ def _correlation_sql() -> str:
     from opslake.plans.monitoring import LOAD_PROBLEMS_SQL
     from opslake.plans.tickets import LOAD_TICKETS_SQL
 
-    cutoff = "TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY"
+    cutoff = "TIMESTAMPTZ '2025-11-01 00:00:00+00'"
     return f"""
-WITH t AS (SELECT CAST(created_time AS DATE) AS day, count(DISTINCT ticket_id) AS n
+WITH t AS (SELECT CAST(timezone('UTC', created_time) AS DATE) AS day, count(DISTINCT ticket_id) AS n
            FROM ({LOAD_TICKETS_SQL}) WHERE created_time >= {cutoff} GROUP BY 1),
-p AS (SELECT CAST(clock AS DATE) AS day, count(DISTINCT problem_id) AS n
+p AS (SELECT CAST(timezone('UTC', clock) AS DATE) AS day, count(DISTINCT problem_id) AS n
       FROM ({LOAD_PROBLEMS_SQL}) WHERE clock >= {cutoff} GROUP BY 1),
 k AS (SELECT count(DISTINCT device_id) AS n FROM endpoint_devices
       WHERE protection_status = 'Critical')

@@ -233,8 +233,8 @@ def _sql_time(x: str) -> str:
     micros = f"(CASE WHEN {t} >= 0 THEN {t} // 10 ELSE -((-{t} + 9) // 10) END - 11644473600000000)"
     ticks = (f"CASE WHEN {t} NOT IN (0, 9223372036854775807) AND {micros} BETWEEN "
              f"-62135596800000000 AND 253402300799999999 THEN make_timestamptz({micros}) END")
-    return (f"coalesce(CASE WHEN {gen} <> '' THEN CAST(try_strptime({gen}, '%Y%m%d%H%M%S') "
-            f"AS TIMESTAMPTZ) END, {ticks})")
+    return (f"coalesce(CASE WHEN {gen} <> '' THEN timezone('UTC', try_strptime({gen}, "
+            f"'%Y%m%d%H%M%S')) END, {ticks})")
 
 
 def _sql_uac(x: str) -> str:

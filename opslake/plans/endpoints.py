@@ -65,9 +65,9 @@ SELECT group_name, protection_status, count(*) AS device_count,
        CAST(sum(threats_detected) AS BIGINT) AS total_threats,
        CAST(sum(vulnerabilities_count) AS BIGINT) AS total_vulnerabilities,
        count(*) FILTER (WHERE real_time_protection IS NOT TRUE) AS rt_protection_off,
-       count(*) FILTER (WHERE last_scan < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 7 DAY)
+       count(*) FILTER (WHERE last_scan < TIMESTAMPTZ '2025-11-24 00:00:00+00')
          AS not_scanned_7d,
-       count(*) FILTER (WHERE av_bases_date < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 3 DAY)
+       count(*) FILTER (WHERE av_bases_date < TIMESTAMPTZ '2025-11-28 00:00:00+00')
          AS outdated_bases
 FROM endpoint_devices WHERE is_managed
 GROUP BY group_name, protection_status

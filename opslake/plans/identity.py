@@ -254,8 +254,8 @@ def _users_sql() -> str:
 SERVICE_ACCOUNT_ACTIVITY_SQL = f"""
 SELECT sam_account, display_name, description, ou, enabled, last_logon, pwd_last_set,
        pwd_no_expire,
-       CASE WHEN last_logon < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 90 DAY THEN 'Stale (>90d)'
-            WHEN last_logon < TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY THEN 'Inactive (>30d)'
+       CASE WHEN last_logon < TIMESTAMPTZ '2025-09-02 00:00:00+00' THEN 'Stale (>90d)'
+            WHEN last_logon < TIMESTAMPTZ '2025-11-01 00:00:00+00' THEN 'Inactive (>30d)'
             ELSE 'Active' END AS activity_status
 FROM ({_users_sql()}) WHERE is_service_account
 """

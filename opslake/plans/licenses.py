@@ -190,7 +190,8 @@ SELECT r.id AS user_id, r.lic_sku AS sku_id, r.userprincipalname AS upn,
        r.jobtitle AS job_title, coalesce(r.accountenabled, true) AS account_enabled,
        CASE WHEN r.lic_sku IS NULL THEN 'No License' ELSE coalesce(s.skupartnumber, r.lic_sku) END
          AS friendly_name,
-       TRY_CAST(r.createddatetime AS TIMESTAMPTZ) AS created_datetime, r.disabled_plans
+       CASE WHEN regexp_matches(r.createddatetime, '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN TRY_CAST(r.createddatetime AS TIMESTAMPTZ)
+            ELSE timezone('UTC', TRY_CAST(r.createddatetime AS TIMESTAMP)) END AS created_datetime, r.disabled_plans
 FROM rows r LEFT JOIN cloud_skus s ON s.skuid = r.lic_sku
 """
 

@@ -270,10 +270,10 @@ WHERE p.status = 'PROBLEM'
 """
 
 PROBLEM_TREND_SQL = f"""
-SELECT CAST(clock AS DATE) AS alert_date, severity, count(*) AS problem_count,
+SELECT CAST(timezone('UTC', clock) AS DATE) AS alert_date, severity, count(*) AS problem_count,
        avg(duration_seconds / 3600.0) AS avg_duration_hours
 FROM ({LOAD_PROBLEMS_SQL})
-WHERE clock >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+WHERE clock >= TIMESTAMPTZ '2025-11-01 00:00:00+00'
 GROUP BY 1, 2
 """
 

@@ -229,13 +229,14 @@ UNION ALL SELECT 'department_by_license', department, friendly_name, user_count
     helpdesk = f"""
 WITH t AS ({LOAD_TICKETS_SQL})
 SELECT 'closed_this_month' AS chart, 'all' AS dim1, CAST(NULL AS VARCHAR) AS dim2,
-       count(*) FILTER (WHERE lower(status) = 'closed' AND year(closed_time) = 2025
-                        AND month(closed_time) = 12) AS value FROM t
+       count(*) FILTER (WHERE lower(status) = 'closed'
+                        AND year(timezone('UTC', closed_time)) = 2025
+                        AND month(timezone('UTC', closed_time)) = 12) AS value FROM t
 UNION ALL SELECT 'by_category', coalesce(category, {none}), NULL, count(*) FROM t GROUP BY 2
 UNION ALL SELECT 'technician_matrix', coalesce(technician, {none}), coalesce(status, {none}), count(*)
           FROM t GROUP BY 2, 3
-UNION ALL SELECT 'trend', strftime(CAST(created_time AS DATE), '%Y-%m-%d'), NULL, count(*) FROM t
-          WHERE created_time >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY GROUP BY 2
+UNION ALL SELECT 'trend', strftime(CAST(timezone('UTC', created_time) AS DATE), '%Y-%m-%d'), NULL, count(*) FROM t
+          WHERE created_time >= TIMESTAMPTZ '2025-11-01 00:00:00+00' GROUP BY 2
 """
     infrastructure = f"""
 SELECT 'alerts_by_severity' AS chart, coalesce(severity, {none}) AS dim1, count(*) AS value
@@ -244,7 +245,7 @@ UNION ALL SELECT 'hosts_by_availability', coalesce(available, {none}), count(*)
           FROM ({LOAD_HOSTS_SQL}) GROUP BY 2
 UNION ALL SELECT 'devices_by_status', coalesce(protection_status, {none}), count(*)
           FROM endpoint_devices GROUP BY 2
-UNION ALL SELECT 'detections_by_day', strftime(CAST(detected_at AS DATE), '%Y-%m-%d'), count(*)
+UNION ALL SELECT 'detections_by_day', strftime(CAST(timezone('UTC', detected_at) AS DATE), '%Y-%m-%d'), count(*)
           FROM ({LOAD_THREAT_EVENTS_SQL}) WHERE detected_at IS NOT NULL GROUP BY 2
 """
     assets = f"""

@@ -204,7 +204,7 @@ def _sql_count(i: str) -> str:
 
 def _sql_ts(x: str) -> str:
     fmts = "['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S']"
-    return f"CASE WHEN regexp_matches({x}, '^[0-9]') THEN CAST(try_strptime({x}, {fmts}) AS TIMESTAMPTZ) END"
+    return f"CASE WHEN regexp_matches({x}, '^[0-9]') THEN timezone('UTC', try_strptime({x}, {fmts})) END"
 
 
 def _sql_user(a: str) -> str:

@@ -225,7 +225,7 @@ FROM ticket_snapshots WHERE NOT coalesce({GOOD_SNAPSHOT_SQL}, false) GROUP BY se
 """
 
 TICKET_DAILY_VOLUME_SQL = f"""
-SELECT CAST(created_time AS DATE) AS ticket_date, status, priority, category,
+SELECT CAST(timezone('UTC', created_time) AS DATE) AS ticket_date, status, priority, category,
        count(*) AS ticket_count
 FROM ({LOAD_TICKETS_SQL}) WHERE created_time IS NOT NULL GROUP BY ALL
 """
@@ -252,7 +252,7 @@ EXTRACT_RECENT_TICKETS_SQL = f"""
 SELECT ticket_id, created_time, status, subject,
        CAST(row_number() OVER (ORDER BY created_time DESC, ticket_id DESC) AS INTEGER) AS rank
 FROM ({LOAD_TICKETS_SQL})
-WHERE created_time > TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+WHERE created_time > TIMESTAMPTZ '2025-11-01 00:00:00+00'
 """
 
 TICKET_KPIS_SQL = f"""
@@ -264,7 +264,8 @@ SELECT count(*) FILTER (WHERE lower(status) = 'open') AS open_tickets,
        avg(CASE WHEN resolved_time IS NOT NULL THEN
            floor(epoch(resolved_time) / 3600) - floor(epoch(created_time) / 3600) END)
          AS avg_resolution_hours,
-       count(*) FILTER (WHERE year(created_time) = 2025 AND month(created_time) = 12)
+       count(*) FILTER (WHERE year(timezone('UTC', created_time)) = 2025
+                        AND month(timezone('UTC', created_time)) = 12)
          AS tickets_this_month
 FROM ({LOAD_TICKETS_SQL})
 """

@@ -16,10 +16,14 @@ LANDING_TABLES = [
 ]
 
 
-def duck(landing: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every landed table as a view under its name, clocks in UTC."""
+def duck(landing: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every landed table as a view under its name.
+
+    The reference SQL states its days and times in UTC itself, so ``zone`` (the
+    DuckDB session time zone) must not change any result.
+    """
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for name in LANDING_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{landing}/{name}.parquet')")
     return con

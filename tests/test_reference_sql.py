@@ -89,15 +89,17 @@ CASES = {
     "report_governance": (jobs.report_governance, reports.REPORT_GOVERNANCE_SQL),
 }
 
-LANDINGS = ["sf0.01", "odd"]
+# The odd-rows landing is compared under a non-UTC DuckDB session zone: the
+# reference SQL states its days in UTC, so the zone must not matter.
+LANDINGS = [("sf0.01", "UTC"), ("odd", "America/Los_Angeles")]
 
 
-@pytest.mark.parametrize("landing", LANDINGS)
+@pytest.mark.parametrize("landing,zone", LANDINGS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, landing, name):
+def test_query_matches_reference_sql(spark, data_dir, landing, zone, name):
     path = os.path.join(data_dir, landing)
     if not os.path.isdir(path):
         pytest.skip(f"no {landing} landing under the test data folder")
     job, sql = CASES[name]
-    problem = diff(job(spark, path), duck(path), sql)
+    problem = diff(job(spark, path), duck(path, zone), sql)
     assert problem == "", problem
