@@ -25,11 +25,6 @@ GROUP_TYPES = {
 }
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Landed entries with identical repeats removed (one row per DN)."""
-    return entries.dropDuplicates(["dn"])
-
-
 def user_entries(entries: DataFrame) -> DataFrame:
     """Entries whose classes hold ``user`` but not ``computer``."""
     return entries.where(D.has_class("user") & ~D.has_class("computer"))
