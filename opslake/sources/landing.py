@@ -22,7 +22,12 @@ def read_landing(spark: SparkSession, path: str, name: str, spread: bool = False
     """
     df = spark.read.schema(raw_schema(name)).parquet(landing_path(path, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            narrow = df.rdd.getNumPartitions() < cores
+        except Exception:
+            # Sessions without RDD access (a Spark Connect client) read as landed.
+            narrow = False
+        if narrow:
             df = df.repartition(cores)
     return df
