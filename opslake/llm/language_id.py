@@ -18,7 +18,7 @@ columns are ignored.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -150,34 +150,45 @@ def temperature(scored: list[tuple[int, np.ndarray]]) -> float:
     return min((math.exp(k / 8) for k in range(-16, 25)), key=loss)
 
 
-def _predictor(model) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches):
-        languages, weights = model.value
+def guesses(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]:
+    """The likeliest language of each text, and its probability."""
+    languages, weights = model
+    total, size, letters = np.zeros((len(texts), len(languages))), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    for rows, starts, joined in _grouped(texts):
+        ids, letter = _ngrams(joined)
+        score = weights[ids[0]] + weights[ids[1]] + weights[ids[2]]
+        np.add.at(total, rows, np.add.reduceat(score, starts, axis=0, dtype=np.float64))
+        np.add.at(size, rows, np.diff([*starts, ids.shape[1]]) * 3)
+        np.logical_or.at(letters, rows, np.logical_or.reduceat(letter, starts))
+    if not languages or not texts:
+        return ["und"] * len(texts), np.zeros(len(texts))
+    chance = softmax(total / np.maximum(size, 1)[:, None])
+    best = [languages[k] if ok else "und" for k, ok in zip(chance.argmax(axis=1), letters, strict=True)]
+    return best, np.where(letters, chance.max(axis=1), 0.0)
+
+
+def predict(documents: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, lang_pred, score) for each document; the score is the calibrated probability."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            total, size, letters = np.zeros((len(texts), len(languages))), np.zeros(len(texts)), np.zeros(len(texts), bool)
-            for rows, starts, joined in _grouped(texts):
-                ids, letter = _ngrams(joined)
-                score = weights[ids[0]] + weights[ids[1]] + weights[ids[2]]
-                np.add.at(total, rows, np.add.reduceat(score, starts, axis=0, dtype=np.float64))
-                np.add.at(size, rows, np.diff([*starts, ids.shape[1]]) * 3)
-                np.logical_or.at(letters, rows, np.logical_or.reduceat(letter, starts))
-            if languages:
-                chance = softmax(total / np.maximum(size, 1)[:, None])
-                best = [languages[k] if ok else "und" for k, ok in zip(chance.argmax(axis=1), letters, strict=True)]
-                score = np.where(letters, chance.max(axis=1, initial=0), 0.0)
-            else:
-                best, score = ["und"] * len(texts), size * 0.0
+            best, score = guesses(batch["text"].to_pylist(), shared.value)
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(best, pa.string()), pa.array(score)],
                                   names=["doc_id", "lang_pred", "score"])
-    return run
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def predict(documents: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score) for each document; the score is the calibrated probability."""
+def in_known_language(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose language is recognised with at least this score."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.select("doc_id", "text").mapInArrow(
-        _predictor(shared), "doc_id bigint, lang_pred string, score double")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = guesses(batch["text"].to_pylist(), shared.value)
+            yield batch.filter(pa.array([lang != "und" and s >= least for lang, s in zip(best, score, strict=True)],
+                                        pa.bool_()))
+    return documents.mapInArrow(run, documents.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
