@@ -41,7 +41,7 @@ def _rdn_values(dn: Column, kind: str) -> Column:
     prefix = kind.upper() + "="
     size = len(prefix)
     parts = F.filter(dn_parts(dn), lambda p: F.upper(F.substring(p, 1, size)) == F.lit(prefix))
-    return F.transform(parts, lambda p: F.substring(p, size + 1, 1 << 20))
+    return F.transform(parts, lambda p: F.substring(p, size + 1, F.length(p)))
 
 
 def first_rdn_value(dn: Column, kind: str) -> Column:
@@ -63,7 +63,7 @@ def parent_dn(dn: Column) -> Column:
     """The DN without its first component."""
     parts = F.split(dn, r"(?<!\\),")
     return F.when(F.size(parts) > 1,
-                  F.array_join(F.slice(parts, 2, 1 << 20), ",")).otherwise(F.lit(None))
+                  F.array_join(F.slice(parts, 2, F.size(parts)), ",")).otherwise(F.lit(None))
 
 
 def ticks_to_timestamp(text: Column) -> Column:

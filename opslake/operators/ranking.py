@@ -7,19 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.sources.scratch import stored
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, … in ``order`` across the whole DataFrame.
 
-    The rows are range-partitioned on the order, numbered inside each range,
-    and shifted by the row count of the ranges before it. Only one small row per
-    range reaches a single task, so the numbering scales with the data. ``order``
-    must be total (end it with a key) for the numbers to be deterministic.
+    The rows are range-partitioned on the order and stored with the number of
+    their range. Then they are numbered inside each range and shifted by the row
+    count of the ranges before it. Both steps read the stored rows, so they agree
+    on the ranges, also when a task is repeated. Only one small row per range
+    reaches a single task. ``order`` must be total (end it with a key) for the
+    numbers to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     within = ranged.withColumn("_n", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -105,8 +105,7 @@ def role_user_counts(roles: DataFrame, user_roles: DataFrame) -> DataFrame:
     joined = roles.select("role_id", "role_name", "business_unit", "is_inherited").join(
         user_roles.select("role_id", "user_id"), "role_id", "left")
     return joined.groupBy("role_name", "business_unit", "is_inherited").agg(
-        F.countDistinct("user_id").alias("user_count")).select(
-        "role_name", "business_unit", "user_count", "is_inherited")
+        F.countDistinct("user_id").alias("user_count"))
 
 
 def orphan_roles(roles: DataFrame, user_roles: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ FROM crm_roles WHERE roleid IS NOT NULL AND name IS NOT NULL
 
 ROLE_USER_COUNTS_SQL = f"""
 WITH roles AS ({LOADED_ROLES_SQL}), links AS ({LOADED_USER_ROLES_SQL})
-SELECT r.role_name, r.business_unit, count(DISTINCT l.user_id) AS user_count, r.is_inherited
+SELECT r.role_name, r.business_unit, r.is_inherited, count(DISTINCT l.user_id) AS user_count
 FROM roles r LEFT JOIN links l ON l.role_id = r.role_id
 GROUP BY r.role_name, r.business_unit, r.is_inherited
 """

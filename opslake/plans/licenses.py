@@ -107,8 +107,7 @@ def explode_user_licenses(users: DataFrame, skus: DataFrame,
         F.col("createddatetime").try_cast("timestamp").alias("created_datetime"),
         explode(licences).alias("_lic"),
     )
-    names = F.broadcast(skus.select(F.col("sku_id").alias("_sku"),
-                                    F.col("friendly_name").alias("_sku_name")))
+    names = skus.select(F.col("sku_id").alias("_sku"), F.col("friendly_name").alias("_sku_name"))
     joined = rows.join(names, rows["_lic.skuid"] == names["_sku"], "left")
     sku = F.col("_lic.skuid")
     return joined.select(
@@ -155,7 +154,7 @@ def license_by_department(licenses: DataFrame, skus: DataFrame) -> DataFrame:
     """Distinct licensed users per non-empty department and product name."""
     rows = licenses.where(F.col("sku_id").isNotNull() & F.col("department").isNotNull()
                           & (F.col("department") != ""))
-    names = F.broadcast(skus.select("sku_id", F.col("friendly_name").alias("_name")))
+    names = skus.select("sku_id", F.col("friendly_name").alias("_name"))
     return (rows.select("sku_id", "department", "user_id").join(names, "sku_id", "inner")
             .groupBy("department", F.col("_name").alias("friendly_name"))
             .agg(F.countDistinct("user_id").alias("user_count")))

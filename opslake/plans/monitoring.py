@@ -31,6 +31,15 @@ def _epoch_seconds(text) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t).try_cast("bigint")
 
 
+#: The seconds of the years 1 to 9999, which a timestamp can hold.
+SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
+def _timestamp(seconds: F.Column) -> F.Column:
+    """Epoch seconds as a timestamp; NULL outside the range."""
+    return F.when(seconds.between(*SECONDS), F.timestamp_seconds(seconds))
+
+
 def normalize_problems(problems: DataFrame) -> DataFrame:
     """Problem events decoded: status, recovery, duration, flags and severity level."""
     clock = _epoch_seconds(F.col("clock"))
@@ -49,8 +58,8 @@ def normalize_problems(problems: DataFrame) -> DataFrame:
         F.when(resolved, "RESOLVED").otherwise("PROBLEM").alias("status"),
         (F.col("acknowledged") == "1").alias("acknowledged"),
         (F.col("suppressed") == "1").alias("suppressed"),
-        F.timestamp_seconds(clock).alias("clock"),
-        F.when(resolved, F.timestamp_seconds(r_clock)).alias("recovered_at"),
+        _timestamp(clock).alias("clock"),
+        F.when(resolved, _timestamp(r_clock)).alias("recovered_at"),
         F.when(resolved, (r_clock - clock).cast("int")).alias("duration_seconds"),
         F.coalesce(F.size("acknowledges"), F.lit(0)).alias("ack_count"),
         F.col("tags"),
@@ -156,7 +165,7 @@ def extract_recent_problems(problems: DataFrame, as_of: dt.datetime, days: float
               .where(F.col("problem_id").isNotNull() & (F.col("_clock") >= cutoff)))
     latest = events.groupBy("problem_id").agg(F.max_by("_clock", "pulled_at").alias("_clock"))
     top = latest.orderBy(F.col("problem_id").desc()).limit(limit)
-    return top.select("problem_id", F.timestamp_seconds("_clock").alias("clock"))
+    return top.select("problem_id", _timestamp(F.col("_clock")).alias("clock"))
 
 
 def active_problem_counts(problems: DataFrame) -> DataFrame:

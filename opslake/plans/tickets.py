@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.functions.messages import is_json_object
 from opslake.functions.clock import instant, utc_date
 from opslake.operators.merge import strip_order, upsert_columns
 
@@ -50,9 +51,14 @@ def text_field(node: Column) -> Column:
             .when(kind == "STRING", F.try_variant_get(node, "$", "string")))
 
 
+#: The milliseconds of the years 1 to 9999, which a timestamp can hold.
+MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def millis_field(node: Column) -> Column:
-    """A ``{value: epoch ms}`` field as a UTC timestamp; NULL when absent or not a number."""
-    return F.timestamp_millis(F.try_variant_get(node, "$.value", "bigint"))
+    """A ``{value: epoch ms}`` field as a UTC timestamp; NULL when absent, not a number or beyond year 9999."""
+    millis = F.try_variant_get(node, "$.value", "bigint")
+    return F.when(millis.between(*MILLIS), F.timestamp_millis(millis))
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     rows = snapshots.select("*", F.explode(F.array(decoded)).alias("_j"))
     ident = F.try_variant_get(F.col("_j.id"), "$", "string")
     good = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-            & F.ltrim(F.col("request")).startswith("{")
+            & is_json_object(F.col("request"))
             & F.coalesce(ident.rlike(r"^[0-9]+$"), F.lit(False))
             & ident.try_cast("bigint").isNotNull())
     return rows.withColumn("_good", F.coalesce(good, F.lit(False)))

@@ -44,7 +44,7 @@ def read_directory_entries(spark: SparkSession, path: str, object_class: str) ->
 
     Users exclude computers, whose classes also hold ``user``.
     """
-    entries = read_landing(spark, path, "directory_entries", spread=True)
+    entries = read_landing(spark, path, "directory_entries")
     if object_class.lower() == "user":
         return user_entries(entries)
     return entries.where(has_class(object_class))
@@ -98,10 +98,14 @@ def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
              .when(F.col("_pos") == 1, F.lit("Summary"))
              .when(F.col("_pos") == 2, F.lit("Details")))
     rows = joined.select("file", sheet.alias("sheet"), F.posexplode_outer("_rows").alias("_i", "_row"))
+    # A row without an index follows the one before it: its distance to the last
+    # indexed row counts on from that row's place.
+    index = F.col("_row")["_ss:Index"]
+    so_far = Window.partitionBy("file", "sheet").orderBy("_i")
+    shift = F.last(index - 1 - F.col("_i"), ignorenulls=True).over(so_far)
+    rows = rows.withColumn("_shift", F.coalesce(shift, F.lit(0)))
     return (rows.where(F.col("sheet").isin("Summary", "Details") & F.col("_row").isNotNull())
-            .select("file", "sheet",
-                    F.coalesce(F.col("_row")["_ss:Index"] - 1, F.col("_i")).cast("int")
-                    .alias("row_no"),
+            .select("file", "sheet", (F.col("_i") + F.col("_shift")).cast("int").alias("row_no"),
                     _dense_cells(F.col("_row")["Cell"]).alias("cells")))
 
 

@@ -73,7 +73,9 @@ class VersionedTable:
             try:
                 df.write.mode("errorifexists").parquet(f"{self.path}/data/version={nxt}")
                 break
-            except AnalysisException:
+            except AnalysisException as taken:
+                if taken.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
                 nxt += 1
         record = self.spark.createDataFrame(
             [(batch_id, [*batches, batch_id])], "batch_id string, batches array<string>"
