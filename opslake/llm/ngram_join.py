@@ -9,13 +9,18 @@ union. The join never compares all documents:
    others hold each of them. Nodes that share too few of these have no partner.
 3. The others join on the rarest n-grams of that prefix. Pairs must pass the
    length filter, the positional filter on the rest of the prefix, and the suffix
-   filter, which bounds the overlap by how the sets spread over hash ranges.
+   filter, which bounds how far the sets differ: where one has an even and the
+   other an odd number of n-grams in a hash range, they differ by one at least.
 4. Every pair that is left is verified once, on the full sets.
 
+A node's n-grams that no other candidate holds cannot be in any overlap, so they
+count against it in the length filter too.
+
 Groups of thousands of near copies would give all their pairs. So the members of
-an n-gram first meet one member only, then a few more; what links joins up, and
-only pairs that still lie in different components are compared in the last
-round. No link between components is lost.
+an n-gram first meet its most typical member only (the one with the smallest
+share of n-grams of its own), then a few more; what links joins up, and only pairs
+that still lie in different components are compared in the last round. No link
+between components is lost.
 
 Odd input: a text without words (or null) links with nothing. Texts of fewer than
 five words are one n-gram. Rows that repeat a doc_id are separate rows of one
@@ -36,7 +41,7 @@ from opslake.llm.components import component_labels
 from opslake.llm.words import mixed, shingle_sets
 from opslake.sources.scratch import stored
 
-WORDS, PERCENT, RANGES = 5, 75, 16
+WORDS, PERCENT, RANGES = 5, 75, 1024
 #: Members of an n-gram that the others meet, in each round before the last.
 MEETINGS = (1, 8)
 
@@ -58,15 +63,19 @@ def set_key(grams: np.ndarray) -> int:
     return int(mixed(mixed(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def parities(grams: np.ndarray) -> list[int]:
+    """For each hash range, one bit: whether the set has an odd number of n-grams there."""
+    counts = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=RANGES)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64).tolist()
+
+
 def _summaries(size: int) -> Arrow:
     def run(batches):
         for batch in batches:
-            sets = [(len(g), set_key(g) if len(g) else None,
-                     np.bincount((g >> np.uint64(60)).astype(np.int64), minlength=RANGES).tolist())
-                    for g in shingle_sets(batch["text"], size)]
+            sets = [(len(g), set_key(g) if len(g) else None, parities(g)) for g in shingle_sets(batch["text"], size)]
             n, key, spread = zip(*sets, strict=True) if sets else ((), (), ())
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()),
-                                   pa.array(key, pa.int64()), pa.array(spread, pa.list_(pa.int32()))],
+                                   pa.array(key, pa.int64()), pa.array(spread, pa.list_(pa.int64()))],
                                   names=["doc_id", "n_shingles", "key", "spread"])
     return run
 
@@ -104,8 +113,9 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """Length, positional and suffix filters on two members of one n-gram."""
     return F.expr(f"""
         100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)
+        AND (100 + {percent}) * least({a}.known, {b}.known) >= {percent} * ({a}.n + {b}.n)
         AND 1 + least({a}.after, {b}.after) >= least({a}.n, {b}.n) DIV 16 + 1
-        AND (100 + {percent}) * aggregate(zip_with({a}.spread, {b}.spread, (x, y) -> abs(x - y)), 0, (t, x) -> t + x)
+        AND (100 + {percent}) * aggregate(zip_with({a}.spread, {b}.spread, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)
             <= (100 - {percent}) * ({a}.n + {b}.n)""")
 
 
@@ -133,6 +143,16 @@ def _members(documents: DataFrame, nodes: DataFrame, size: int, percent: int) ->
                 "key", "n", (F.col("of") - F.col("at") - 1).alias("after"), "spread").alias("m")))
 
 
+def _with_known(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members with the number of their n-grams that other candidates hold, if that can be enough."""
+    own = (sets.dropDuplicates(["key"]).select("key", F.explode("grams").alias("gram")).groupBy("gram")
+           .agg(F.min("key").alias("key"), F.count("*").alias("held")).where("held = 1")
+           .groupBy("key").agg(F.count("*").cast("int").alias("own")))
+    known = F.col("m.n") - F.coalesce("own", F.lit(0))
+    return (members.join(own, members.m.key == own.key, "left").where(100 * known >= percent * F.col("m.n"))
+            .select("gram", F.col("m").withField("known", known).alias("m")))
+
+
 def similar_sets(documents: DataFrame, nodes: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(node, label) of all nodes that link with another one.
 
@@ -142,16 +162,18 @@ def similar_sets(documents: DataFrame, nodes: DataFrame, size: int = WORDS, perc
     wanted = members.select("m.key").distinct().join(nodes, "key").select("doc_id")
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").select("text")
                   .mapInArrow(_sets(size), "key bigint, grams array<bigint>"))
+    members = stored(_with_known(members, sets, percent))
     links = members.sparkSession.createDataFrame([], "a bigint, b bigint")
     labels, tried = links.toDF("node", "label"), links
     for meetings in (*MEETINGS, None):
         placed = members.join(labels.withColumnRenamed("node", "key"), members.m.key == F.col("key"), "left").select(
             "gram", "m", F.coalesce("label", "m.key").alias("label"))
         if meetings:
-            order = F.xxhash64("m.key", F.lit(meetings))
+            group = F.pmod(F.xxhash64("m.key"), F.lit(meetings))
+            order = 1 - F.col("m.known") / F.col("m.n")
             met = placed.groupBy("gram").agg(
                 F.min("label").alias("low"), F.max("label").alias("high"),
-                *(F.min(F.when(F.pmod(order, F.lit(meetings)) == i, F.struct(order, "m", "label"))).alias(f"m{i}")
+                *(F.min(F.when(group == i, F.struct(order, "m", "label"))).alias(f"m{i}")
                   for i in range(meetings)))
             met = met.where("low < high").select("gram", F.explode(F.array(*(f"m{i}" for i in range(meetings)))).alias("o"))
             met = met.where("o is not null").select("gram", F.col("o.m").alias("o"), F.col("o.label").alias("other"))
@@ -175,7 +197,7 @@ def similar_sets(documents: DataFrame, nodes: DataFrame, size: int = WORDS, perc
 def linked_documents(documents: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id it reaches."""
     summed = stored(documents.select("doc_id", "text").mapInArrow(
-        _summaries(size), "doc_id bigint, n_shingles bigint, key bigint, spread array<int>"))
+        _summaries(size), "doc_id bigint, n_shingles bigint, key bigint, spread array<bigint>"))
     nodes = stored(summed.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread")))
     labels = similar_sets(documents, nodes, size, percent).withColumnRenamed("node", "key")
