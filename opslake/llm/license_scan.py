@@ -41,11 +41,16 @@ NOTICES = [
 
 
 def with_ngrams(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with ``grams``, the hashes of the n-grams of a text column in order."""
+    """``df`` with ``grams``, the hashes of the n-grams of a text column in order.
+
+    They come out of a one-element explode, so that filters on them stay above it.
+    Pushed below, a filter would split the text again for every n-gram.
+    """
     window = ", ".join(f"get(words, i + {k})" for k in range(WORDS))
     return (df.withColumn("words", F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""))
-            .withColumn("grams", F.expr(f"""CASE WHEN size(words) >= {WORDS}
-                THEN transform(sequence(0, size(words) - {WORDS}), i -> xxhash64({window})) END""")).drop("words"))
+            .select("*", F.explode(F.array(F.expr(f"""CASE WHEN size(words) >= {WORDS}
+                THEN transform(sequence(0, size(words) - {WORDS}), i -> xxhash64({window})) END"""))).alias("grams"))
+            .drop("words"))
 
 
 def template_bands(templates: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def license_notices(documents: DataFrame, templates: DataFrame, contained: float
                                 F.lit(0).cast("long").alias("n_notices")).where("false")
     firsts, reach = F.array(*map(F.lit, known.firsts)), known.reach
     near: Column = F.expr(f"slice(grams, greatest(at - {reach} + 2, 1), {reach} + least(at + 1, {reach}) - 1)")
-    anchors = (with_ngrams(documents.select("doc_id", "text"), "text").where(F.arrays_overlap("grams", firsts))
+    anchors = (with_ngrams(documents.select("doc_id", "text"), "text").drop("text").where(F.arrays_overlap("grams", firsts))
                .withColumn("hits", F.filter(F.transform("grams", lambda g, i: F.struct(g.alias("g"), i.alias("at"))),
                                             lambda e: F.array_contains(firsts, e.g)))
                .select("doc_id", "grams", F.explode("hits").alias("hit"))
@@ -86,7 +91,13 @@ def license_notices(documents: DataFrame, templates: DataFrame, contained: float
             .agg(F.max("containment").alias("containment"), F.countDistinct("at").alias("n_notices")))
 
 
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """Templates (license, notice) from a list."""
+    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in notices))
+    return spark.range(1).select(F.explode(rows).alias("n")).select("n.*")
+
+
 def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the licence notices in the corpus, so that restricted text can be set apart."""
     return license_notices(spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                           spark.createDataFrame(NOTICES, "license string, notice string"))
+                           notice_table(spark, NOTICES))
