@@ -49,7 +49,11 @@ def _repeated_words() -> Column:
 
 
 def measured(documents: DataFrame) -> DataFrame:
-    """The counts that the rules look at, one row per document."""
+    """The counts that the rules look at, one row per document.
+
+    They leave through a one-element explode, so that filters on them stay above it and
+    never repeat the measuring for each word.
+    """
     window = ", ".join(f"get(words, i + {k})" for k in range(WINDOW))
     return (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -68,7 +72,8 @@ def measured(documents: DataFrame) -> DataFrame:
         .withColumn("starts", F.expr("""array_sort(transform(filter(placed, (e, k) ->
                     e.h <=> get(placed, k - 1).h OR e.h <=> get(placed, k + 1).h), e -> e.i))"""))
         .withColumn("n_repeat_words", _repeated_words().cast("long"))
-        .drop("windows", "placed", "starts"))
+        .drop("windows", "placed", "starts")
+        .select(F.explode(F.array(F.struct("*"))).alias("m")).select("m.*"))
 
 
 def rule_ledger(documents: DataFrame) -> DataFrame:
