@@ -27,9 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.llm.words import small_parts
+
 DIMENSIONS = 1 << 16
 SAMPLE_ROWS = 3_000
-PIECE = 1 << 19
+PIECE = 1 << 17
 #: Features are relative frequencies, so they are scaled to be near one.
 SCALE = 300.0
 GAP = "  "
@@ -172,7 +174,7 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for whole in batches for p in small_parts(whole)):
             best, score = guesses(batch["text"].to_pylist(), shared.value)
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(best, pa.string()), pa.array(score)],
                                   names=["doc_id", "lang_pred", "score"])
@@ -184,7 +186,7 @@ def in_known_language(documents: DataFrame, model: Model, least: float = 0.5) ->
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for whole in batches for p in small_parts(whole)):
             best, score = guesses(batch["text"].to_pylist(), shared.value)
             yield batch.filter(pa.array([lang != "und" and s >= least for lang, s in zip(best, score, strict=True)],
                                         pa.bool_()))

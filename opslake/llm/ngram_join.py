@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.llm.components import component_labels
-from opslake.llm.words import mixed, shingle_sets
+from opslake.llm.words import mixed, shingle_sets, small_parts
 from opslake.sources.scratch import stored
 
 WORDS, PERCENT, RANGES = 5, 75, 1024
@@ -83,26 +83,28 @@ def _summaries(size: int) -> Arrow:
 def _lookups(size: int, percent: int) -> Arrow:
     def run(batches):
         for batch in batches:
-            seen, grams, keys, sizes = set(), [], [], []
-            for g in shingle_sets(batch["text"], size):
-                n = len(g)
-                if n and (key := set_key(g)) not in seen:
-                    seen.add(key)
-                    grams.append(g[:n - least_shared(n, percent) + spare(n)].view(np.int64))
-                    keys.append(key)
-                    sizes.append(n)
-            if grams:
-                times = [len(g) for g in grams]
-                yield pa.record_batch([np.concatenate(grams), np.repeat(np.array(keys, np.int64), times),
-                                       np.repeat(np.array(sizes, np.int32), times)],
-                                      names=["gram", "key", "n"])
+            seen = set()
+            for part in small_parts(batch):
+                grams, keys, sizes = [], [], []
+                for g in shingle_sets(part["text"], size):
+                    n = len(g)
+                    if n and (key := set_key(g)) not in seen:
+                        seen.add(key)
+                        grams.append(g[:n - least_shared(n, percent) + spare(n)].view(np.int64))
+                        keys.append(key)
+                        sizes.append(n)
+                if grams:
+                    times = [len(g) for g in grams]
+                    yield pa.record_batch([np.concatenate(grams), np.repeat(np.array(keys, np.int64), times),
+                                           np.repeat(np.array(sizes, np.int32), times)],
+                                          names=["gram", "key", "n"])
     return run
 
 
 def _sets(size: int) -> Arrow:
     def run(batches):
-        for batch in batches:
-            sets = [g for g in shingle_sets(batch["text"], size) if len(g)]
+        for part in (p for batch in batches for p in small_parts(batch)):
+            sets = [g for g in shingle_sets(part["text"], size) if len(g)]
             yield pa.record_batch([pa.array([set_key(g) for g in sets], pa.int64()),
                                    pa.array([g.view(np.int64) for g in sets], pa.list_(pa.int64()))],
                                   names=["key", "grams"])

@@ -14,7 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+PIECE = 1 << 18
+ROWS = 1_000
 BASE = 0x9E3779B97F4A7C15
 SPACES = [0x20, *range(0x09, 0x0E)]
 
@@ -92,6 +93,11 @@ def _folded(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of a few rows, so that what is built from them stays small."""
+    return (batch.slice(at, ROWS) for at in range(0, len(batch), ROWS))
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     """Each row's sorted set of word n-gram hashes, letters A-Z in lower case.
 
