@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.plans import (assets, crm, directory, endpoints, identity, licenses, monitoring,
@@ -121,19 +122,24 @@ class Estate:
         "master": "employee_master",
     }
 
-    def materialized(self, *props: str) -> "Estate":
+    def materialized(self, *props: str, keep_going: bool = False) -> "Estate":
         """The same estate with the named tables computed once and written as checkpoints.
 
         Jobs that read a table several times (a KPI set, a report page) use this
         so each table is derived once; the checkpoint is a written table in the
         session's shared checkpoint folder, so a lost executor re-reads it
-        instead of recomputing it.
+        instead of recomputing it. With ``keep_going``, a table that fails is left
+        as it is, so that only what uses it fails.
         """
         checkpoint_dir(self.spark)
         stored = dict(self._stored)
         out = Estate(self.spark, self.path, self.sku_names, stored)
         for prop in props:
-            stored[self.PROPERTIES[prop]] = getattr(out, prop).checkpoint(eager=True)
+            try:
+                stored[self.PROPERTIES[prop]] = getattr(out, prop).checkpoint(eager=True)
+            except PySparkException:
+                if not keep_going:
+                    raise
             out = Estate(self.spark, self.path, self.sku_names, stored)
         return out
 

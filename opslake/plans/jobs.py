@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from opslake.functions.clock import instant
 from opslake.operators.dimension import slice_by_dimension as _slice
 from opslake.operators.ranking import global_rank, top_k
-from opslake.plans import (assets, audits, checks, crm, directory, endpoints, identity, kpis,
+from opslake.plans import (assets, audits, checks, coverage, crm, directory, endpoints, identity, kpis,
                            licenses, membership, monitoring, reports, tickets)
 from opslake.plans.estate import Estate
 from opslake.session import as_of_or_default, checkpoint_dir
@@ -303,6 +303,11 @@ def active_problems(spark: SparkSession, path: str, as_of: dt.datetime | None =
     return monitoring.active_problems(e.problems, e.hosts, as_of_or_default(as_of))
 
 
+def host_outages(spark: SparkSession, path: str) -> DataFrame:
+    """Outages of each host with their length."""
+    return monitoring.host_outages(_e(spark, path).problems)
+
+
 def problem_trend(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Daily problem counts and mean duration per severity."""
     return monitoring.problem_trend(_e(spark, path).problems, as_of_or_default(as_of))
@@ -465,7 +470,7 @@ def check_summary(spark: SparkSession, path: str, check: str = "all",
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Finding count and status per audit check."""
     e = _e(spark, path).materialized("users", "computers", "licenses", "laptops", "master",
-                                     "tickets", "problems", "hosts")
+                                     "tickets", "problems", "hosts", keep_going=True)
     summary, _ = checks.run_checks(spark, checks.default_checks(e, as_of_or_default(as_of)), check)
     return summary
 
@@ -481,6 +486,31 @@ def kpi_status(spark: SparkSession, path: str, as_of: dt.datetime | None = None)
     return kpis.kpi_status(frames)
 
 
+# Across systems -----------------------------------------------------------
+
+def device_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Which of asset list, directory, monitoring and antivirus know each device."""
+    e = _e(spark, path)
+    return coverage.device_coverage(e.laptops, e.computers, e.hosts, e.devices)
+
+
+def leaver_access(spark: SparkSession, path: str) -> DataFrame:
+    """Disabled accounts that still hold cloud access, licences, roles, groups or laptops."""
+    e = _e(spark, path)
+    return coverage.leaver_access(e.users, e.licenses, e.user_roles, e.laptops)
+
+
+def read_api_pages(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
+    """One row per record of the landed API pages.
+
+    Rejected pages are written to the folder ``rejected`` with their reason; by
+    default to a fresh one in the session's shared checkpoint folder.
+    """
+    records, bad = coverage.page_records(_e(spark, path).raw("api_pages"))
+    bad.write.parquet(rejected or scratch_folder(spark, "rejected-pages"))
+    return records
+
+
 # Audits and orchestration ------------------------------------------------
 
 def table_row_counts(spark: SparkSession, path: str) -> DataFrame:

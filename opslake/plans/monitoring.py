@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.clock import instant, seconds_between, utc_date
@@ -168,6 +168,30 @@ def extract_recent_problems(problems: DataFrame, as_of: dt.datetime, days: float
     return top.select("problem_id", _timestamp(F.col("_clock")).alias("clock"))
 
 
+def _joined_spans(spans: DataFrame, *group: str) -> DataFrame:
+    """Spans of one group that overlap or touch, as one span each."""
+    ordered = Window.partitionBy(*group).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("_begins", F.when(F.col("started_at") <= before, 0).otherwise(1))
+    return (begins.withColumn("_span", F.sum("_begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*group, "_span").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                          F.sum("problem_count").alias("problem_count")))
+
+
+def host_outages(problems: DataFrame) -> DataFrame:
+    """Resolved Disaster problems per host, overlapping ones as one outage.
+
+    Spans are joined within the day they start on first, so a host with very many
+    problems is spread over tasks and sends few spans to the second pass.
+    """
+    spans = (problems.where("severity = 'Disaster' AND status = 'RESOLVED' AND host_id IS NOT NULL AND recovered_at >= clock")
+             .groupBy("host_id", utc_date(F.col("clock")).alias("_day"), F.col("clock").alias("started_at"))
+             .agg(F.max("recovered_at").alias("ended_at"), F.count("*").alias("problem_count")))
+    return _joined_spans(_joined_spans(spans, "host_id", "_day").drop("_span"), "host_id").select(
+        "host_id", "started_at", "ended_at",
+        (F.unix_seconds("ended_at") - F.unix_seconds("started_at")).alias("duration_seconds"), "problem_count")
+
+
 def active_problem_counts(problems: DataFrame) -> DataFrame:
     """Open problems per severity, level and host group, split by acknowledgement."""
     return (problems.where(F.col("status") == "PROBLEM")

@@ -55,6 +55,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "threats_cured int, threats_quarantined int, encryption_status string, "
         "patch_status string, vulnerabilities_count int, is_managed boolean"
     ),
+    "api_pages": "page_id bigint, source string, resource string, fetched_at timestamp, body string",
     "sheet_rows": "file string, sheet string, row_no int, cells array<string>",
 }
 
