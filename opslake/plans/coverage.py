@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.messages import is_json_object
+from opslake.plans.assets import LOAD_LAPTOPS_SQL
+from opslake.plans.crm import LOAD_CRM_USER_ROLES_SQL
+from opslake.plans.directory import LOAD_DIRECTORY_COMPUTERS_SQL, LOAD_DIRECTORY_USERS_SQL
+from opslake.plans.licenses import LOAD_USER_LICENSES_SQL
+from opslake.plans.monitoring import LOAD_HOSTS_SQL
 
 #: Fields that may hold a page's records, in order of choice, and those that may name a record.
 ENVELOPES = ["value", "requests", "result"]
@@ -70,3 +75,36 @@ def page_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
                        F.coalesce(*(F.try_variant_get(record, f"$.{i}", "string") for i in RECORD_IDS)).alias("record_id"),
                        F.to_json(record).alias("record")))
     return records, read.where("reason IS NOT NULL").select("page_id", "reason")
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs return.
+DEVICE_COVERAGE_SQL = f"""
+WITH names AS (
+    SELECT asset_tag AS name, 1 AS source, NULL AS enabled FROM ({LOAD_LAPTOPS_SQL})
+    UNION ALL SELECT computer_name, 2, enabled FROM ({LOAD_DIRECTORY_COMPUTERS_SQL})
+    UNION ALL SELECT hostname, 3, NULL FROM ({LOAD_HOSTS_SQL})
+    UNION ALL SELECT device_name, 4, NULL FROM endpoint_devices)
+SELECT lower(replace(name, '-', '')) AS device, bool_or(source = 1) AS in_assets, bool_or(source = 2) AS in_directory,
+       bool_or(source = 3) AS in_monitoring, bool_or(source = 4) AS in_antivirus,
+       CAST(count(DISTINCT source) AS INTEGER) AS source_count, bool_or(enabled) AS directory_enabled
+FROM names WHERE replace(name, '-', '') <> '' GROUP BY 1
+"""
+
+LEAVER_ACCESS_SQL = f"""
+WITH gone AS (SELECT * FROM ({LOAD_DIRECTORY_USERS_SQL}) WHERE NOT enabled AND NOT is_service_account),
+licences AS (SELECT lower(trim(email)) AS login, * FROM ({LOAD_USER_LICENSES_SQL}) WHERE trim(email) <> ''),
+links AS (SELECT lower(trim(user_upn)) AS login, role_id FROM ({LOAD_CRM_USER_ROLES_SQL}) WHERE trim(user_upn) <> ''),
+laptops AS (SELECT lower(trim(assigned_to)) AS person FROM ({LOAD_LAPTOPS_SQL}) WHERE trim(assigned_to) <> ''),
+counted AS (
+    SELECT sam_account, display_name, department,
+           coalesce((SELECT bool_or(l.account_enabled) FROM licences l
+                     WHERE l.login = lower(trim(g.upn)) OR l.login = lower(trim(g.email))), false) AS cloud_enabled,
+           (SELECT count(DISTINCT l.sku_id) FROM licences l
+            WHERE l.login = lower(trim(g.upn)) OR l.login = lower(trim(g.email))) AS license_count,
+           (SELECT count(DISTINCT r.role_id) FROM links r
+            WHERE r.login = lower(trim(g.upn)) OR r.login = lower(trim(g.email))) AS role_count,
+           coalesce(len(list_distinct(member_of_dns)), 0) AS group_count,
+           (SELECT count(*) FROM laptops p WHERE p.person = lower(trim(g.display_name))) AS laptop_count
+    FROM gone g)
+SELECT * FROM counted WHERE cloud_enabled OR license_count + role_count + group_count + laptop_count > 0
+"""

@@ -330,3 +330,15 @@ SELECT active_alerts, disaster_alerts, high_alerts, unacknowledged_alerts, hosts
        avg_alert_age_hours
 FROM pk, hk
 """
+
+HOST_OUTAGES_SQL = f"""
+WITH p AS (SELECT host_id, clock, recovered_at FROM ({LOAD_PROBLEMS_SQL})
+           WHERE severity = 'Disaster' AND status = 'RESOLVED' AND host_id IS NOT NULL AND recovered_at >= clock),
+m AS (SELECT *, max(recovered_at) OVER (PARTITION BY host_id ORDER BY clock, recovered_at
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM p),
+n AS (SELECT *, sum(CASE WHEN clock <= before THEN 0 ELSE 1 END) OVER (
+          PARTITION BY host_id ORDER BY clock, recovered_at ROWS UNBOUNDED PRECEDING) AS outage FROM m)
+SELECT host_id, min(clock) AS started_at, max(recovered_at) AS ended_at,
+       CAST(epoch(max(recovered_at)) - epoch(min(clock)) AS BIGINT) AS duration_seconds, count(*) AS problem_count
+FROM n GROUP BY host_id, outage
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from opslake.plans import (assets, audits, checks, correlation, crm, directory, endpoints,
+from opslake.plans import (assets, audits, checks, correlation, coverage, crm, directory, endpoints,
                            identity, jobs, kpis, licenses, membership, monitoring, reports,
                            threats, tickets)
 
@@ -59,6 +59,9 @@ CASES = {
     "active_problem_counts": (jobs.active_problem_counts, monitoring.ACTIVE_PROBLEM_COUNTS_SQL),
     "active_problems": (jobs.active_problems, monitoring.ACTIVE_PROBLEMS_SQL),
     "problem_trend": (jobs.problem_trend, monitoring.PROBLEM_TREND_SQL),
+    "host_outages": (jobs.host_outages, monitoring.HOST_OUTAGES_SQL),
+    "device_coverage": (jobs.device_coverage, coverage.DEVICE_COVERAGE_SQL),
+    "leaver_access": (jobs.leaver_access, coverage.LEAVER_ACCESS_SQL),
     "monitoring_kpis": (jobs.monitoring_kpis, monitoring.MONITORING_KPIS_SQL),
     "report_infrastructure": (jobs.report_infrastructure, reports.REPORT_INFRASTRUCTURE_SQL),
     "endpoint_overview": (jobs.endpoint_overview, endpoints.ENDPOINT_OVERVIEW_SQL),
