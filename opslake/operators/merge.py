@@ -25,6 +25,11 @@ def _order_struct(order: Sequence[str | Column]) -> Column:
     return F.struct(*[c.alias(f"o{i}") for i, c in enumerate(cols)])
 
 
+def landing_number(landing: int) -> Column:
+    """The part of a merge order that lets later landings win; numbers grow by landing."""
+    return F.lit(landing).cast("bigint")
+
+
 def with_order(changes: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Attach the merge order to a batch of changes."""
     o = _order_struct(order)

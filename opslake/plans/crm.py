@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.merge import conform_table, strip_order, upsert_columns, upsert_latest
+from opslake.operators.merge import conform_table, landing_number, strip_order, upsert_columns, upsert_latest
 from opslake.schemas import UPDATE_COLUMNS
 
 ROLE_COLUMNS = [
@@ -81,12 +81,12 @@ def load_crm_roles(raw: DataFrame, target: DataFrame | None = None) -> tuple[Dat
     return merged, rejects
 
 
-def load_crm_user_roles(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Merge links into ``dynamics_user_roles``: one row per (user, role), last change wins."""
+def load_crm_user_roles(raw: DataFrame, target: DataFrame | None = None, landing: int = 0) -> DataFrame:
+    """Merge links into ``dynamics_user_roles``: one row per (user, role), the last landing wins."""
     links = normalize_user_roles(raw).where(F.col("user_id").isNotNull()
                                             & F.col("role_id").isNotNull())
-    merged = upsert_latest(target, links, ["user_id", "role_id"], ["assigned_on", "_link_id"],
-                           order_only=["_link_id"])
+    merged = upsert_latest(target, links, ["user_id", "role_id"],
+                           [landing_number(landing), "assigned_on", "_link_id"], order_only=["_link_id"])
     return merged
 
 

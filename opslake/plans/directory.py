@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import directory as D
-from opslake.operators.merge import strip_order, upsert_columns
+from opslake.operators.merge import landing_number, strip_order, upsert_columns
 from opslake.schemas import UPDATE_COLUMNS
 
 # Account-control bits used by the jobs.
@@ -145,31 +145,35 @@ def normalize_org_units(entries: DataFrame) -> DataFrame:
     )
 
 
-def _load(records: DataFrame, key: str, table: str, target: DataFrame | None) -> DataFrame:
-    # The landing carries no sequence, so entries are ranked by DN, which makes
-    # the pick among distinct entries sharing a key deterministic.
+def _load(records: DataFrame, key: str, table: str, target: DataFrame | None, landing: int) -> DataFrame:
+    # A later landing wins. Within one, the DN makes the pick among distinct
+    # entries sharing a key deterministic.
     return upsert_columns(target, records.where(F.col(key).isNotNull()), [key],
-                          ["distinguished_name"], UPDATE_COLUMNS[table])
+                          [landing_number(landing), "distinguished_name"], UPDATE_COLUMNS[table])
 
 
-def load_directory_users(entries: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def load_directory_users(entries: DataFrame, target: DataFrame | None = None,
+                         landing: int = 0) -> DataFrame:
     """Merge landed user entries into ``ad_users``, one row per login."""
-    return _load(normalize_directory_users(entries), "sam_account", "ad_users", target)
+    return _load(normalize_directory_users(entries), "sam_account", "ad_users", target, landing)
 
 
-def load_directory_computers(entries: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def load_directory_computers(entries: DataFrame, target: DataFrame | None = None,
+                             landing: int = 0) -> DataFrame:
     """Merge landed computer entries into ``ad_computers``, one row per computer name."""
-    return _load(normalize_directory_computers(entries), "computer_name", "ad_computers", target)
+    return _load(normalize_directory_computers(entries), "computer_name", "ad_computers", target, landing)
 
 
-def load_directory_groups(entries: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def load_directory_groups(entries: DataFrame, target: DataFrame | None = None,
+                          landing: int = 0) -> DataFrame:
     """Merge landed group entries into ``ad_groups``, one row per group name."""
-    return _load(normalize_directory_groups(entries), "group_name", "ad_groups", target)
+    return _load(normalize_directory_groups(entries), "group_name", "ad_groups", target, landing)
 
 
-def load_org_units(entries: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def load_org_units(entries: DataFrame, target: DataFrame | None = None,
+                   landing: int = 0) -> DataFrame:
     """Merge landed OU entries into ``ad_ous``, one row per DN."""
-    return _load(normalize_org_units(entries), "distinguished_name", "ad_ous", target)
+    return _load(normalize_org_units(entries), "distinguished_name", "ad_ous", target, landing)
 
 
 USER_COLUMNS = [

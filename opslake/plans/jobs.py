@@ -522,16 +522,16 @@ def drain_routes(spark: SparkSession, path: str) -> list[Route]:
     """The landed sources routed to their tables, each merge as in its batch load."""
     triggers = Estate(spark, path).raw("monitor_triggers")
     return [
-        Route("ad_users", "directory_entries", lambda t, b: directory.load_directory_users(b, t)),
+        Route("ad_users", "directory_entries", lambda t, b, n: directory.load_directory_users(b, t, n)),
         Route("ad_computers", "directory_entries",
-              lambda t, b: directory.load_directory_computers(b, t)),
-        Route("ad_groups", "directory_entries", lambda t, b: directory.load_directory_groups(b, t)),
-        Route("ad_ous", "directory_entries", lambda t, b: directory.load_org_units(b, t)),
-        Route("dynamics_roles", "crm_roles", lambda t, b: crm.load_crm_roles(b, t)[0]),
-        Route("dynamics_user_roles", "crm_user_roles", lambda t, b: crm.load_crm_user_roles(b, t)),
+              lambda t, b, n: directory.load_directory_computers(b, t, n)),
+        Route("ad_groups", "directory_entries", lambda t, b, n: directory.load_directory_groups(b, t, n)),
+        Route("ad_ous", "directory_entries", lambda t, b, n: directory.load_org_units(b, t, n)),
+        Route("dynamics_roles", "crm_roles", lambda t, b, _: crm.load_crm_roles(b, t)[0]),
+        Route("dynamics_user_roles", "crm_user_roles", lambda t, b, n: crm.load_crm_user_roles(b, t, n)),
         Route("zabbix_problems", "monitor_problems",
-              lambda t, b: monitoring.load_problems(b, triggers, t)),
-        Route("zabbix_hosts", "monitor_hosts", lambda t, b: monitoring.load_hosts(b, t)),
+              lambda t, b, _: monitoring.load_problems(b, triggers, t)),
+        Route("zabbix_hosts", "monitor_hosts", lambda t, b, _: monitoring.load_hosts(b, t)),
     ]
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.merge import strip_order, upsert_latest, with_order
+from opslake.operators.merge import landing_number, strip_order, upsert_latest, with_order
 
 SKU_COLUMNS = [
     "sku_id", "sku_part_number", "friendly_name", "capability_status", "consumed_units",
@@ -60,15 +60,15 @@ def normalize_license_skus(raw: DataFrame, names: Mapping[str, str] | None = Non
 
 
 def load_license_skus(raw: DataFrame, names: Mapping[str, str] | None = None,
-                      target: DataFrame | None = None) -> DataFrame:
-    """Merge products into ``ms365_license_skus``; the last change replaces all columns.
+                      target: DataFrame | None = None, landing: int = 0) -> DataFrame:
+    """Merge products into ``ms365_license_skus``; the last landing replaces all columns.
 
     A landing holds each product once, so a first load needs no aggregation.
     """
     skus = normalize_license_skus(raw, names)
     if target is None:
-        return with_order(skus, [F.lit(0)])
-    return upsert_latest(target, skus, ["sku_id"], [F.lit(0)])
+        return with_order(skus, [landing_number(landing)])
+    return upsert_latest(target, skus, ["sku_id"], [landing_number(landing)])
 
 
 def skus_table(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
@@ -122,12 +122,12 @@ def explode_user_licenses(users: DataFrame, skus: DataFrame,
 
 
 def load_user_licenses(users: DataFrame, skus: DataFrame, keep_unlicensed: bool = True,
-                       target: DataFrame | None = None) -> DataFrame:
-    """Merge licence rows into ``ms365_user_licenses`` on (user, SKU), NULL-safe."""
+                       target: DataFrame | None = None, landing: int = 0) -> DataFrame:
+    """Merge licence rows into ``ms365_user_licenses`` on (user, SKU), NULL-safe; the last landing wins."""
     rows = explode_user_licenses(users, skus, keep_unlicensed)
     if target is None:
-        return with_order(rows, [F.lit(0)])
-    return upsert_latest(target, rows, ["user_id", "sku_id"], [F.lit(0)])
+        return with_order(rows, [landing_number(landing)])
+    return upsert_latest(target, rows, ["user_id", "sku_id"], [landing_number(landing)])
 
 
 def licenses_table(users: DataFrame, skus: DataFrame, keep_unlicensed: bool = True) -> DataFrame:

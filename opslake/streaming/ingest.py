@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from opslake.schemas import raw_schema
 from opslake.sources.store import VersionedTable
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+#: (stored table, changes, number of the micro-batch) to the new table.
+Merge = Callable[[DataFrame | None, DataFrame, int], DataFrame]
 
 
 def read_landing_stream(spark: SparkSession, path: str, name: str,
@@ -49,7 +50,7 @@ def apply_batch(table: VersionedTable, merge: Merge, stream: str,
         if quarantine is not None and quarantine_path:
             bad = quarantine(batch).withColumn("_batch", F.lit(tag))
             bad.write.mode("append").parquet(quarantine_path)
-        table.commit(merge(table.read(), batch), tag)
+        table.commit(merge(table.read(), batch, batch_id), tag)
 
     return run
 

@@ -23,7 +23,7 @@ def stream_tickets(spark: SparkSession, landing: str, table_path: str, checkpoin
     source = read_landing_stream(spark, landing, "ticket_snapshots", max_files_per_trigger)
     quarantine = (lambda batch: tickets.quarantine_ticket_messages(batch)[0]) \
         if quarantine_path else None
-    query = stream_upsert(source, table, lambda t, b: tickets.load_tickets(b, t), checkpoint,
+    query = stream_upsert(source, table, lambda t, b, _: tickets.load_tickets(b, t), checkpoint,
                           stream="sdp_tickets", quarantine=quarantine,
                           quarantine_path=quarantine_path)
     query.awaitTermination()
