@@ -132,8 +132,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _members(documents: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Nodes under the rarest n-grams of their prefix, if enough of it is shared."""
     lookups = documents.select("text").mapInArrow(_lookups(size, percent), "gram bigint, key bigint, n int")
-    held = lookups.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"),
-                                       F.count("*").alias("held")).where("low < high").select("gram", "held")
+    # Copies of one set count too: that only adds candidates, and carries no keys through the shuffle.
+    held = lookups.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
     need = F.expr(f"(n * {percent} + 99) DIV 100 DIV 16 + 1").cast("int")
     return (lookups.join(held, "gram").groupBy("key", "n")
             .agg(F.sort_array(F.collect_set(F.struct("held", "gram"))).alias("shared"))
