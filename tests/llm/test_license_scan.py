@@ -15,3 +15,19 @@ def test_finds_notices_whole_or_slightly_changed(spark):
     assert got == {(i, name) for i, _, name in rows if name}
     assert license_notices(docs.limit(0), templates).count() == 0
     assert license_notices(docs, templates.limit(0)).count() == 0
+
+
+def test_short_notices_and_versions_of_one_licence(spark):
+    """The texts are made up for the test."""
+    gpl = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the " \
+          "Free Software Foundation; either version 2 of the License, or any later version"
+    rows = [(1, "All rights reserved.", {"LicenseRef-All-Rights-Reserved": 1}), (2, "all the rights are reserved", {}),
+            (3, "Some text. All rights reserved.\nReleased under the MIT License. More text. All rights reserved",
+             {"LicenseRef-All-Rights-Reserved": 2, "MIT": 1}),
+            (4, f"a b c This program is free software; {gpl}", {"GPL-2.0": 1}),
+            (5, "This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0": 1})]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    got = {i: {} for i, *_ in rows}
+    for r in license_notices(docs, spark.createDataFrame(NOTICES, "license string, notice string")).collect():
+        got[r.doc_id][r.license] = r.n_notices
+    assert got == {i: wanted for i, _, wanted in rows}
