@@ -6,7 +6,7 @@ or a login that turns up wherever the number does. The corpus tells how strongly
 with p(e) the chance that a word stands near entity e, and p(e|w) the same chance for
 word w, the word discloses log(p(e|w) / p(e)) of the entity's -log p(e) bits. Words that
 disclose more than ``DISCLOSED`` of them, in at least ``CONTEXTS`` different surroundings,
-are spans to remove as well.
+are spans to remove as well, wherever they stand in the corpus.
 
 A word is near an entity if it is among the ``NEAR`` words before or after it. Words are
 compared in lower case by 64-bit hashes. Copies of one passage count as one surrounding.
@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from opslake.sources.scratch import stored
 
 NEAR, CONTEXTS, DISCLOSED = 4, 5, 0.8
 KINDS = ("email", "ip", "card", "phone")
+#: Word hashes are first compared by so many of their bits, in a table of 8 MB whatever the number of words.
+FILTER_BITS = 26
 
 Span = tuple[int, int]
 
@@ -83,42 +85,76 @@ def _hash(values: list[str]) -> list[int]:
     return [int(h) for _, found, _ in word_hashes(pa.array(values, pa.string()), lower=True) for h in found.view(np.int64)]
 
 
-def _near(text: str, spans: dict[str, list[Span]]) -> list[dict]:
-    """The words around each entity, with their places and a number for the whole surrounding."""
+def _uncovered(words: list[Span], spans: dict[str, list[Span]]) -> list[bool]:
+    """Whether each word stands clear of all entities."""
+    taken = sorted(span for found in spans.values() for span in found)
+    return [not ((i := bisect_left(taken, (b, 0))) > 0 and taken[i - 1][1] > a) for a, b in words]
+
+
+def _near(text: str, spans: dict[str, list[Span]]) -> Iterator[tuple[int, int, int]]:
+    """Entity, word and a number for the whole surrounding, for each word around each entity."""
     entities = [(text[a:b].lower(), a, b) for found in spans.values() for a, b in found]
-    words = [m.span() for m in _WORD.finditer(text)]
-    starts, ends = [a for a, _ in words], [b for _, b in words]
-    taken = sorted((a, b) for _, a, b in entities)
-    covered = lambda a, b: (i := bisect_left(taken, (b, 0))) > 0 and taken[i - 1][1] > a
-    out = []
+    words = [m.span() for m in _WORD.finditer(text)] if entities else []
+    starts, ends, clear = [a for a, _ in words], [b for _, b in words], _uncovered(words, spans)
     for value, begin, end in entities:
         before, after = bisect_right(ends, begin), bisect_left(starts, end)
-        around = [w for w in words[max(0, before - NEAR):before] + words[after:after + NEAR] if not covered(*w)]
+        around = [i for i in (*range(max(0, before - NEAR), before), *range(after, min(after + NEAR, len(words)))) if clear[i]]
         if around:
-            hashes = _hash([text[a:b] for a, b in around])
+            hashes = _hash([text[slice(*words[i])] for i in around])
             entity = int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
             place = hash(tuple(hashes))
-            out += [{"entity": entity, "word": h, "surrounding": place, "start": a, "end": b}
-                    for h, (a, b) in zip(hashes, around, strict=True)]
-    return out
-
-
-NEAR_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "word", "surrounding", "start", "end")]))
+            yield from ((entity, h, place) for h in hashes)
 
 
-def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, listed, near = [], [], []
-        for text in batch["text"]:
-            text = text.as_py() or ""
-            spans = personal_data(text)
-            counts.append([len(spans[k]) for k in KINDS])
-            listed.append(",".join(f"{k}:{a}:{b}" for k in KINDS for a, b in spans[k]))
-            near.append(_near(text, spans) if listed[-1] else [])
-        yield pa.record_batch([batch["doc_id"].cast(pa.int64()),
-                               *(pa.array([c[i] for c in counts], pa.int64()) for i in range(len(KINDS))),
-                               pa.array(listed, pa.string()), pa.array(near, NEAR_TYPE)],
-                              names=["doc_id", *(f"n_{k}" for k in KINDS), "base", "near"])
+        rows = [row for text in batch["text"] if text.is_valid for row in _near(text.as_py(), personal_data(text.as_py()))]
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in (zip(*rows, strict=True) if rows else ([], [], []))],
+                              names=["entity", "word", "surrounding"])
+
+
+def _filter(words: DataFrame) -> np.ndarray:
+    """A table with a bit set for each word, by the last bits of its hash."""
+    bit = F.col("word").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    table = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for bucket, bits in (words.groupBy(F.bitmap_bucket_number(bit))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
+        table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def _may_hold(table: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether each word may be one of those in a filter table."""
+    bit = words & np.uint64((1 << FILTER_BITS) - 1)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+WORDS_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("word", "start", "end")]))
+
+
+def _search(table: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Find the patterns of each text, and the places of words that may be in a filter table."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() or "" for text in batch["text"]]
+            spans = [personal_data(text) for text in texts]
+            words: list[list[dict]] = [[] for _ in texts]
+            for first, hashes, offsets in word_hashes(batch["text"], lower=True):
+                at = np.flatnonzero(_may_hold(table, hashes))
+                rows = np.searchsorted(offsets, at, "right") - 1
+                for row in np.unique(rows).tolist():
+                    found = at[rows == row]
+                    places = [m.span() for m in _WORD.finditer(texts[first + row])]
+                    places = [places[i] for i in (found - offsets[row]).tolist()]
+                    clear = _uncovered(places, spans[first + row])
+                    words[first + row] = [{"word": h, "start": a, "end": b} for h, (a, b), free
+                                          in zip(hashes[found].view(np.int64).tolist(), places, clear, strict=True) if free]
+            yield pa.record_batch([batch["doc_id"].cast(pa.int64()),
+                                   *(pa.array([len(s[k]) for s in spans], pa.int64()) for k in KINDS),
+                                   pa.array([",".join(f"{k}:{a}:{b}" for k in KINDS for a, b in s[k]) for s in spans], pa.string()),
+                                   pa.array(words, WORDS_TYPE)],
+                                  names=["doc_id", *(f"n_{k}" for k in KINDS), "base", "words"])
+    return run
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +192,14 @@ def find_disclosures(documents: DataFrame) -> DataFrame:
     Spans read kind:start:end, in code points, joined by commas; revealing words have
     the kind ``term``.
     """
+    near = stored(documents.select("text").mapInArrow(_near_words, "entity bigint, word bigint, surrounding bigint"))
+    revealing = stored(revealing_words(documents, near).select("word").distinct())
     found = stored(documents.select("doc_id", "text").mapInArrow(
-        _search, "doc_id bigint, " + ", ".join(f"n_{k} bigint" for k in KINDS) + ", base string, near array<struct<"
-        "entity: bigint, word: bigint, surrounding: bigint, start: bigint, end: bigint>>")
+        _search(_filter(revealing)), "doc_id bigint, " + ", ".join(f"n_{k} bigint" for k in KINDS)
+        + ", base string, words array<struct<word: bigint, start: bigint, end: bigint>>")
         .withColumn("row", F.monotonically_increasing_id()))
-    near = found.select("row", F.explode("near").alias("w")).select("row", "w.*")
-    terms = near.join(revealing_words(documents, near), ["entity", "word"]).groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
+    terms = (found.select("row", F.explode("words").alias("w")).select("row", "w.*").join(revealing, "word", "left_semi")
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms")))
     joined: Column = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")),
                                  F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t.start, t.end)))
     return found.join(terms, "row", "left").select("doc_id", *(f"n_{k}" for k in KINDS), "base", joined.alias("spans"))

@@ -42,3 +42,16 @@ def test_words_that_go_with_an_entity(spark):
         assert sanitised(text, got[i].spans) == text.replace("Zorblatt anna@mail.example", " [email]")
     assert all(got[i].spans == got[i].base for i in (*range(12, 63), None))
     assert got[None].base == "ip:0:8" and find_disclosures(docs.limit(0)).count() == 0
+
+
+def test_revealing_words_are_found_away_from_the_entity(spark):
+    rng = random.Random(9)
+    filler = lambda: " ".join(f"w{rng.randrange(400)}" for _ in range(30))
+    texts = [f"{filler()} Zorblatt anna@mail.example {filler()}" for _ in range(20)]
+    texts[0] += " é zorblatt left"
+    texts += [filler() for _ in range(60)] + ["ask\nZORBLATT for it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.spans for r in find_disclosures(docs).collect()}
+    for i, text in enumerate(texts):
+        assert [s for s in got[i].split(",") if s.startswith("term")] == [
+            f"term:{m.start()}:{m.end()}" for m in re.finditer("zorblatt", text, re.I)]
