@@ -5,11 +5,17 @@ protected entity. A word may reveal an entity without matching any pattern: a na
 or a login that turns up wherever the number does. The corpus tells how strongly:
 with p(e) the chance that a word stands near entity e, and p(e|w) the same chance for
 word w, the word discloses log(p(e|w) / p(e)) of the entity's -log p(e) bits. Words that
-disclose more than ``DISCLOSED`` of them, in at least ``CONTEXTS`` different surroundings,
-are spans to remove as well, wherever they stand in the corpus.
+disclose more than ``DISCLOSED`` of them are spans to remove as well, wherever they stand
+in the corpus.
+
+Small counts prove little, so p(e|w) is the lower end of its confidence interval (Wilson's,
+one-sided 95 %). The first meeting of a word and an entity only makes them a pair to
+judge; the further ones are the trials. Two surroundings can thus be enough for a rare
+word, and one never is: any word may stand beside a number once.
 
 A word is near an entity if it is among the ``NEAR`` words before or after it. Words are
-compared in lower case by 64-bit hashes. Copies of one passage count as one surrounding.
+compared in lower case by 64-bit hashes. Copies of one passage count as one surrounding,
+and the word's other occurrences are scaled down alike.
 
 Odd input: null and empty texts have no spans. Repeated rows are searched one by one.
 Other columns are ignored.
@@ -30,7 +36,7 @@ from pyspark.sql import functions as F
 from opslake.llm.words import word_hashes
 from opslake.sources.scratch import stored
 
-NEAR, CONTEXTS, DISCLOSED = 4, 5, 0.8
+NEAR, DISCLOSED, Z = 4, 0.8, 1.645
 KINDS = ("email", "ip", "card", "phone")
 #: Word hashes are first compared by so many of their bits, in a table of 8 MB whatever the number of words.
 FILTER_BITS = 26
@@ -157,33 +163,42 @@ def _search(table: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
     return run
 
 
-def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, words, _ in word_hashes(batch["text"], lower=True):
-            word, count = np.unique(words.view(np.int64), return_counts=True)
-            yield pa.record_batch([word, count], names=["word", "n"])
+def _word_counts(table: np.ndarray | None = None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count each word of a batch, or only those that may be in a filter table."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, _ in word_hashes(batch["text"], lower=True):
+                words = words if table is None else words[_may_hold(table, words)]
+                word, count = np.unique(words.view(np.int64), return_counts=True)
+                yield pa.record_batch([word, count], names=["word", "n"])
+    return run
+
+
+def lower_bound(hits: Column, trials: Column) -> Column:
+    """The lower end of the confidence interval of a chance that came true in ``hits`` of ``trials``."""
+    p, z2 = hits / trials, Z * Z
+    return (p + z2 / (2 * trials) - Z * F.sqrt(p * (1 - p) / trials + z2 / (4 * trials * trials))) / (1 + z2 / trials)
 
 
-def revealing_words(documents: DataFrame, near: DataFrame, contexts: int = CONTEXTS,
-                    disclosed: float = DISCLOSED) -> DataFrame:
+def revealing_words(documents: DataFrame, near: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """(entity, word, disclosure) of the words that give an entity away.
 
     ``near``: entity, word and surrounding for each word that stands near an entity.
     """
     times = near.groupBy("entity", "word", "surrounding").agg(F.count("*").alias("n"))
     pairs = times.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    often = stored(pairs.where(F.col("contexts") >= contexts))
-    counts = documents.select("text").mapInArrow(_word_counts, "word bigint, n bigint")
-    total = counts.agg(F.sum("n").alias("total"))
-    if often.isEmpty():
-        return often.select("entity", "word", F.lit(0.0).alias("disclosure"))
-    of_word = counts.join(often.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("of_word"))
+    again = stored(pairs.where("contexts > 1"))
+    if again.isEmpty():
+        return again.select("entity", "word", F.lit(0.0).alias("disclosure"))
+    counts = documents.select("text").mapInArrow(_word_counts(_filter(again)), "word bigint, n bigint")
+    total = documents.select("text").mapInArrow(_word_counts(), "word bigint, n bigint").agg(F.sum("n")).head()[0]
+    of_word = counts.groupBy("word").agg(F.sum("n").alias("of_word"))
     of_entity = near.groupBy("entity").agg(F.count("*").alias("of_entity"))
-    all_words = F.lit(total.head()[0])
-    surprise = F.log(all_words / F.col("of_entity"))
-    gained = F.log(F.least(F.col("together") / F.col("of_word"), F.lit(1.0))) + surprise
-    return (often.join(of_word, "word").join(of_entity, "entity")
-            .select("entity", "word", (gained / surprise).alias("disclosure")).where(F.col("disclosure") >= disclosed))
+    surprise = F.log(F.lit(total) / F.col("of_entity"))
+    trials = F.col("contexts") * F.greatest(F.col("of_word") / F.col("together"), F.lit(1.0)) - 1
+    gained = F.log(lower_bound(F.col("contexts") - 1, trials)) + surprise
+    return (again.join(of_word, "word").join(of_entity, "entity")
+            .select("entity", "word", F.when(surprise > 0, gained / surprise).alias("disclosure")).where(F.col("disclosure") >= disclosed))
 
 
 def find_disclosures(documents: DataFrame) -> DataFrame:

@@ -55,3 +55,14 @@ def test_revealing_words_are_found_away_from_the_entity(spark):
     for i, text in enumerate(texts):
         assert [s for s in got[i].split(",") if s.startswith("term")] == [
             f"term:{m.start()}:{m.end()}" for m in re.finditer("zorblatt", text, re.I)]
+
+
+def test_entities_seen_a_few_times_are_judged(spark):
+    rng = random.Random(10)
+    filler = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(100))
+    beside = [("Quorvane", "q@mail.example")] * 2 + [("Brindlow", "+49 30 1234567")] * 3 + [("Onceling", "once@mail.example")]
+    texts = [f"{filler()} {name} {entity} {filler()}" for name, entity in beside] + [filler() for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.spans for r in find_disclosures(docs).collect()}
+    terms = {texts[i][int(a):int(b)] for i in got for kind, a, b in (s.split(":") for s in got[i].split(",") if s) if kind == "term"}
+    assert terms == {"Quorvane", "Brindlow"}
