@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object datalist svg math title".split())
+HIDDEN = set("head script style template noscript iframe object datalist svg title annotation annotation-xml".split())
 RAW = {"script", "style", "iframe", "noscript", "title"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 BLOCKS = SPACED | set("address article aside body caption dd details div dt fieldset figcaption footer form header hgroup "
@@ -39,7 +39,9 @@ ENDS |= {tag: ({"p"}, {"table", "td", "th", "li", "button"}) for tag in BLOCKS -
 KEPT = "\ue000"
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
-_HIDES = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
+_HIDES = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_MAY_HIDE = re.compile("hidden|style", re.I)
 
 
 class Element:
@@ -54,6 +56,17 @@ class Element:
         self.items = 0
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's attributes hide it: ``hidden``, or a style that shows nothing."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    given: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), value)
+    style = re.sub(r"/\*.*?\*/", "", unescape(given.get("style", "").strip("\"'")), flags=re.S)
+    return "hidden" in given or bool(_HIDES.search(style))
+
+
 def laid_out(parts: list[str | int]) -> str:
     """Text with its line breaks: the largest number asked for at each place."""
     lines, breaks = [], 0
@@ -101,7 +114,7 @@ class Page:
         if tag == "br":
             top.parts.append("\n")
         elif tag not in VOID:
-            hidden = top.hidden or tag in HIDDEN or bool(attributes and _HIDES.search(attributes))
+            hidden = top.hidden or tag in HIDDEN or hides(attributes)
             self.open.append(Element(tag, hidden, top.keeps_space or tag in ("pre", "textarea")))
             self.names[tag] += 1
         elif tag == "hr":
@@ -134,6 +147,8 @@ class Page:
             table = next(e for e in reversed(self.open) if e.tag == "table")
             table.rows.append([cell for row in element.rows for cell in row])
             parent.parts += element.parts
+        elif tag == "tr":
+            parent.parts += [1, *element.parts, 1, aligned([[cell for row in element.rows for cell in row]]), 1]
         elif tag == "table":
             parent.parts += [2, *element.parts, 1, aligned(element.rows), 2]
         elif tag == "li":

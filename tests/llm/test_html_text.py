@@ -15,6 +15,10 @@ from opslake.llm.html_text import rendered_pages, visible_text
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("a <!-- <p>b --> c", "a c"), ("1 < 2 <b", "1 < 2 <b"),
     ("<div>" * 3000 + "deep", "deep"), ("</p>x</div><td>y", "xy"),
     ("<p title='a > b'>q</p  >r", "q\n\nr"), ("<script>never closed", ""),
+    ("<p title='a hidden gem'>a</p><div class=\"nav hidden md:block\">b</div><p data-x='display:none'>c", "a\n\nb\n\nc"),
+    ("<p class=x hidden>a</p><p HIDDEN=''>b</p><p style='color:red; Visibility : hidden'>c</p><i style=display:none>d</i>e", "e"),
+    ("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> then", "if x=2 then"),
+    ("<tr><td>a<td>b</tr>c", "a  b\nc"),
 ])
 def test_layout(html, text):
     assert visible_text(html) == text
