@@ -6,9 +6,11 @@ taking more of a cell than there is. A cell's rate is then the probability with
 which each of its documents is drawn.
 
 Targets flatten what the corpus has: a category's share is its token count to a power
-below one, so a source that holds a third of the corpus no longer does. Each margin
-keeps its ``CATEGORIES`` largest categories apart and treats the rest as one, which
-bounds the table that is fitted. Sums cover all documents.
+below one, so a source that holds a third of the corpus no longer does. Every category
+has its own target, however many there are: the table of cells stays in Spark, and each
+round of the fit is a grouped sum and a join per margin. A small table, with all but the
+``CATEGORIES`` largest categories of each margin merged, is fitted first to start from, so
+that few rounds are left for the full one. Sums cover all documents.
 
 The topic of a text is the sign pattern of its summed word hashes, one of eight: texts
 that share much of their vocabulary tend to share it.
@@ -24,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -68,27 +70,43 @@ def fitted_rates(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np
     return np.where(tokens > 0, drawn / np.maximum(tokens, 1), share)
 
 
-def cell_rates(cells: DataFrame, share: float = SHARE) -> tuple[dict[str, list[str]], pd.DataFrame]:
-    """The categories kept apart in each margin, and a rate for each cell of them.
-
-    ``cells`` has token sums by source, lang and topic.
-    """
-    kept = {m: [r[0] for r in cells.groupBy(m).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), m)
-                .limit(CATEGORIES).collect()] for m in POWERS}
-    table = (cells.groupBy(*(_category(F.col(m), names).alias(m) for m, names in kept.items()))
-             .agg(F.sum("n_tokens").alias("n_tokens")).toPandas())
-    margins, targets = [], []
+def cell_rates(cells: DataFrame, share: float = SHARE, rounds: int = 200) -> DataFrame:
+    """``cells`` (source, lang, topic, n_tokens) with the ``probability`` to draw each one's documents."""
+    wanted = share * (cells.agg(F.sum("n_tokens")).head()[0] or 0)
+    fitted, largest = cells, {}
     for name, power in POWERS.items():
-        margin, _ = pd.factorize(table[name])
-        size = np.bincount(margin, table["n_tokens"]) ** power
-        margins.append(margin)
-        targets.append(size / max(size.sum(), 1e-9))
-    table["rate"] = fitted_rates(table["n_tokens"].to_numpy(), margins, targets, share) if len(table) else 0.0
-    return kept, table
+        sizes = stored(cells.groupBy(name).agg(F.pow(F.sum("n_tokens"), F.lit(power)).alias("weight")))
+        whole = sizes.agg(F.sum("weight")).head()[0] or 1.0
+        largest[name] = {r[0]: r[1] / whole for r in sizes.orderBy(F.desc("weight"), name).limit(CATEGORIES).collect()}
+        fitted = fitted.join(sizes.select(name, (F.col("weight") * (wanted / whole)).alias(f"{name}_target")), name)
+    fitted = stored(_first_fit(fitted, largest, share))
+    for _ in range(rounds):
+        fitted = fitted.withColumn("before", F.col("drawn"))
+        for name in POWERS:
+            have = fitted.groupBy(name).agg(F.greatest(F.sum("drawn"), F.lit(1e-9)).alias("have"))
+            raked = F.least(F.col("n_tokens"), F.col("drawn") * F.col(f"{name}_target") / F.col("have"))
+            fitted = stored(fitted.join(have, name).withColumn("drawn", raked).drop("have"))
+        if (fitted.agg(F.sum(F.abs(F.col("drawn") - F.col("before")))).head()[0] or 0) <= 1e-6 * wanted:
+            break
+    return fitted.select(*POWERS, F.when(F.col("n_tokens") > 0, F.col("drawn") / F.col("n_tokens")).otherwise(share)
+                         .alias("probability"))
 
 
-def _category(value: Column, names: list[str]) -> Column:
-    return F.when(value.isin(names), value).otherwise(F.lit(OTHER))
+def _first_fit(cells: DataFrame, largest: dict[str, dict[str, float]], share: float) -> DataFrame:
+    """``cells`` with the tokens ``drawn`` of each when only the ``largest`` categories, given with their targets, are apart."""
+    merged = {m: F.when(F.col(m).isin(list(names)), F.col(m)).otherwise(OTHER).alias(f"in_{m}") for m, names in largest.items()}
+    table = cells.groupBy(*merged.values()).agg(F.sum("n_tokens").alias("n")).toPandas()
+    margins, targets = [], []
+    for name, shares in largest.items():
+        margin, names = pd.factorize(table[f"in_{name}"])
+        margins.append(margin)
+        targets.append(np.array([shares.get(n, max(0.0, 1 - sum(shares.values()))) for n in names]))
+    table["rate"] = fitted_rates(table["n"].to_numpy(), margins, targets, share, 10_000) if len(table) else 0.0
+    keys = [f"in_{m}" for m in largest]
+    rates = cells.sparkSession.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)),
+                                               ", ".join(f"{k} string" for k in keys) + ", rate double")
+    return (cells.select("*", *merged.values()).join(F.broadcast(rates), keys)
+            .withColumn("drawn", F.col("n_tokens") * F.col("rate")).drop(*keys, "rate"))
 
 
 def drawn_documents(documents: DataFrame, share: float = SHARE) -> DataFrame:
@@ -97,13 +115,10 @@ def drawn_documents(documents: DataFrame, share: float = SHARE) -> DataFrame:
     margin = {"source": F.coalesce("doc.source", F.lit("(none)")), "lang": F.coalesce("doc.lang", F.lit("(none)")),
               "topic": F.col("m.topic")}
     cells = stored(named.groupBy(*(c.alias(m) for m, c in margin.items())).agg(F.sum("m.n_tokens").alias("n_tokens")))
-    kept, table = cell_rates(cells, share)
-    rates = documents.sparkSession.createDataFrame(
-        list(table[[*POWERS, "rate"]].itertuples(index=False, name=None)),
-        "in_source string, in_lang string, in_topic string, probability double")
-    placed = named.select("doc", "m", *(_category(c, kept[m]).alias(f"in_{m}") for m, c in margin.items()))
+    rates = cell_rates(cells, share).withColumnsRenamed({m: f"in_{m}" for m in POWERS})
+    placed = named.select("doc", "m", *(c.alias(f"in_{m}") for m, c in margin.items()))
     chance = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "m.n_tokens", "m.topic"), 11) / float(1 << 53)
-    return placed.join(F.broadcast(rates), ["in_source", "in_lang", "in_topic"]).select(
+    return placed.join(rates, ["in_source", "in_lang", "in_topic"]).select(
         "doc", "m.n_tokens", "m.topic", "probability", (chance < F.col("probability")).alias("drawn"))
 
 

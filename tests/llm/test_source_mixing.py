@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from opslake.llm.source_mixing import corpus_mix, drawn_documents, fitted_rates
+from opslake.llm.source_mixing import POWERS, cell_rates, corpus_mix, drawn_documents, fitted_rates
 
 
 def test_rates_meet_all_margins():
@@ -30,3 +30,17 @@ def test_odd_rows_keep_their_columns(spark):
     got = drawn_documents(docs, 1.0)
     assert sorted(got.select("doc.topic").toPandas()["topic"]) == [1, 1, 2, 3]
     assert drawn_documents(docs.limit(0)).count() == 0
+
+
+def test_every_source_of_many_meets_its_own_target(spark):
+    rng = np.random.default_rng(7)
+    rows = [(f"s{i}", lang, topic, int(rng.integers(50, 100)) * (100 if i % 2 else 1) * (50 if i < 60 else 1))
+            for i in range(120) for lang in ("en", "de") for topic in "01"]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, n_tokens bigint")
+    got = cells.join(cell_rates(cells, 0.01), ["source", "lang", "topic"]).toPandas()
+    got["drawn"] = got["n_tokens"] * got["probability"]
+    assert len(got) == len(rows) and got["probability"].between(0, 1).all()
+    for name, power in POWERS.items():
+        sums = got.groupby(name)[["n_tokens", "drawn"]].sum()
+        target = sums["n_tokens"] ** power
+        assert np.allclose(sums["drawn"] / sums["drawn"].sum(), target / target.sum(), rtol=1e-2)
