@@ -68,15 +68,17 @@ ROLE_SCHEMA = (
 )
 
 
-def load_crm_roles(raw: DataFrame, target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def load_crm_roles(raw: DataFrame, target: DataFrame | None = None,
+                   landing: int = 0) -> tuple[DataFrame, DataFrame]:
     """Merge role records into ``dynamics_roles``; returns (table, rejects).
 
     Rows without a role id or name are rejected. On conflict the name, business
-    unit id and payload are updated and the rest kept.
+    unit id and payload are updated and the rest kept. A later landing wins, whatever
+    its modified time.
     """
     rows, rejects = conform_table(normalize_roles(raw), ROLE_SCHEMA,
                                   required=["role_id", "role_name"])
-    merged = upsert_columns(target, rows, ["role_id"], ["modified_on", "raw_payload"],
+    merged = upsert_columns(target, rows, ["role_id"], [landing_number(landing), "modified_on", "raw_payload"],
                             UPDATE_COLUMNS["dynamics_roles"])
     return merged, rejects
 

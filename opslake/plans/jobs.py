@@ -22,7 +22,7 @@ from opslake.plans import (assets, audits, checks, coverage, crm, directory, end
 from opslake.plans.estate import Estate
 from opslake.session import as_of_or_default, checkpoint_dir
 from opslake.sources.topics import to_topic_records
-from opslake.streaming.ingest import Route, drain_topics as _drain, table_counts
+from opslake.streaming.ingest import Route, drain, table_counts
 
 
 def _e(spark: SparkSession, path: str) -> Estate:
@@ -518,34 +518,50 @@ def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
     return audits.table_row_counts(_e(spark, path).tables())
 
 
+def without_key(normalize, *keys: str):
+    """What a load leaves out: normalised rows that lack a part of their key."""
+    missing = F.coalesce(*[F.when(F.col(k).isNull(), F.lit(f"missing {k}")) for k in keys])
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        return normalize(rows).withColumn("reject_reason", missing).where(F.col("reject_reason").isNotNull())
+    return rejected
+
+
 def drain_routes(spark: SparkSession, path: str) -> list[Route]:
     """The landed sources routed to their tables, each merge as in its batch load."""
     triggers = Estate(spark, path).raw("monitor_triggers")
+    entries = "directory_entries"
     return [
-        Route("ad_users", "directory_entries", lambda t, b, n: directory.load_directory_users(b, t, n)),
-        Route("ad_computers", "directory_entries",
-              lambda t, b, n: directory.load_directory_computers(b, t, n)),
-        Route("ad_groups", "directory_entries", lambda t, b, n: directory.load_directory_groups(b, t, n)),
-        Route("ad_ous", "directory_entries", lambda t, b, n: directory.load_org_units(b, t, n)),
-        Route("dynamics_roles", "crm_roles", lambda t, b, _: crm.load_crm_roles(b, t)[0]),
-        Route("dynamics_user_roles", "crm_user_roles", lambda t, b, n: crm.load_crm_user_roles(b, t, n)),
-        Route("zabbix_problems", "monitor_problems",
-              lambda t, b, _: monitoring.load_problems(b, triggers, t)),
-        Route("zabbix_hosts", "monitor_hosts", lambda t, b, _: monitoring.load_hosts(b, t)),
+        Route("ad_users", entries, lambda b, n: directory.load_directory_users(b, landing=n),
+              without_key(directory.normalize_directory_users, "sam_account")),
+        Route("ad_computers", entries, lambda b, n: directory.load_directory_computers(b, landing=n),
+              without_key(directory.normalize_directory_computers, "computer_name")),
+        Route("ad_groups", entries, lambda b, n: directory.load_directory_groups(b, landing=n),
+              without_key(directory.normalize_directory_groups, "group_name")),
+        Route("ad_ous", entries, lambda b, n: directory.load_org_units(b, landing=n),
+              without_key(directory.normalize_org_units, "distinguished_name")),
+        Route("dynamics_roles", "crm_roles", lambda b, n: crm.load_crm_roles(b, landing=n)[0],
+              lambda b: crm.load_crm_roles(b)[1]),
+        Route("dynamics_user_roles", "crm_user_roles", lambda b, n: crm.load_crm_user_roles(b, landing=n),
+              without_key(crm.normalize_user_roles, "user_id", "role_id")),
+        Route("zabbix_problems", "monitor_problems", lambda b, _: monitoring.load_problems(b, triggers),
+              without_key(monitoring.normalize_problems, "problem_id")),
+        Route("zabbix_hosts", "monitor_hosts", lambda b, _: monitoring.load_hosts(b),
+              without_key(monitoring.normalize_hosts, "host_id")),
     ]
 
 
-def drain_topics(spark: SparkSession, path: str, warehouse: str | None = None,
-                 checkpoints: str | None = None) -> DataFrame:
+def drain_topics(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Stream every routed landing into its table until caught up; row count per table.
 
     Without a ``warehouse`` the tables are written to a fresh folder in the
-    session's shared checkpoint folder.
+    session's shared checkpoint folder. ``streaming.ingest.table_counts`` also counts
+    the records that each route rejected.
     """
     base = scratch_folder(spark, "drain") if warehouse is None else warehouse
-    cps = checkpoints or f"{base}/_checkpoints"
-    tables = _drain(spark, path, drain_routes(spark, path), f"{base}/tables", cps)
-    return table_counts(spark, tables)
+    routes = drain_routes(Estate(spark, path).spark, path)
+    drain(spark, path, routes, base)
+    return table_counts(spark, base, routes).select("target", "row_count")
 
 
 def register_views(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.functions.messages import is_json_object
+from opslake.functions.messages import boxed_message, json_object
 from opslake.functions.clock import instant, utc_date
 from opslake.operators.merge import strip_order, upsert_columns
+from opslake.schemas import UPDATE_COLUMNS
+from opslake.sources.batches import append_batch, read_merged
 
 # Fields sent as a {name, display_value, id} object or as plain text.
 TEXT_FIELDS = ["status", "priority", "urgency", "impact", "category", "subcategory", "group",
@@ -38,8 +41,6 @@ CLOSED_STATUSES = ["Closed", "Resolved", "Cancelled"]
 # source sends several of them either as objects or as plain values.
 SNAPSHOT_FIELDS = ["id", "subject", *TEXT_FIELDS, *TIME_FIELDS.values(), "is_overdue",
                    "is_first_response_overdue"]
-SNAPSHOT_SCHEMA = ", ".join(f"`{f}` variant" for f in dict.fromkeys(SNAPSHOT_FIELDS)) + \
-    ", _corrupt string"
 
 
 def text_field(node: Column) -> Column:
@@ -64,22 +65,29 @@ def millis_field(node: Column) -> Column:
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots with their request decoded once and a flag for those that cannot be used.
 
-    A snapshot is bad when its request is not one JSON object (malformed text
-    lands in the corrupt-record field) or its ``id`` is missing or not all digits.
-    The decoded struct is produced through a one-element ``explode``: filters on
-    it then stay above the decode instead of being pushed below it, which would
-    parse every request again for each condition.
+    A snapshot is bad when its request is not one JSON object or its ``id`` is
+    missing or not all digits. The parsed request is produced through a
+    one-element ``explode``: filters on it then stay above the parser instead of
+    being pushed below it, which would parse every request again for each condition.
     """
-    decoded = F.from_json("request", SNAPSHOT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    rows = snapshots.select("*", F.explode(F.array(decoded)).alias("_j"))
-    ident = F.try_variant_get(F.col("_j.id"), "$", "string")
-    good = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-            & is_json_object(F.col("request"))
-            & F.coalesce(ident.rlike(r"^[0-9]+$"), F.lit(False))
-            & ident.try_cast("bigint").isNotNull())
+    request = F.col("request")
+    boxed = snapshots.select("*", F.explode(F.array(boxed_message(request))).alias("_boxed"))
+    found = boxed.select("*", F.explode(F.array(json_object(F.col("_boxed"), request))).alias("_object"))
+    fields = F.struct(*[F.try_variant_get("_object", f"$.{f}", "variant").alias(f)
+                        for f in dict.fromkeys(SNAPSHOT_FIELDS)])
+    rows = found.select(*snapshots.columns, "_object", F.explode(F.array(fields)).alias("_j"))
+    ident = F.try_variant_get("_object", "$.id", "string")
+    good = ident.rlike(r"^[0-9]+$") & ident.try_cast("bigint").isNotNull()
     return rows.withColumn("_good", F.coalesce(good, F.lit(False)))
 
 
+def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Bad snapshots with the reason why they can't be used."""
+    return parse_snapshots(snapshots).where(~F.col("_good")).select(
+        *snapshots.columns, F.when(F.col("_object").isNull(), "not one JSON object").otherwise(
+            "no numeric id").alias("reject_reason"))
+
+
 def quarantine_ticket_messages(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bad snapshots, one row per distinct seq, and a side table of good and bad counts."""
     parsed = parse_snapshots(snapshots)
@@ -117,8 +125,7 @@ def normalize_tickets(parsed: DataFrame) -> DataFrame:
 def merge_tickets(target: DataFrame | None, tickets: DataFrame) -> DataFrame:
     """Merge ticket records on ``ticket_id``: created time from the first snapshot by seq,
     every other column from the last, NULLs included."""
-    update = [c for c in TICKET_COLUMNS if c not in ("ticket_id", "created_time")]
-    return upsert_columns(target, tickets, ["ticket_id"], ["seq"], update, order_only=["seq"])
+    return upsert_columns(target, tickets, ["ticket_id"], ["seq"], UPDATE_COLUMNS["sdp_tickets"], order_only=["seq"])
 
 
 def load_tickets(snapshots: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -173,20 +180,15 @@ def open_tickets(tickets: DataFrame) -> DataFrame:
         F.count_if(F.col("is_overdue")).alias("overdue_count"))
 
 
-def apply_ticket_batches(table, batches) -> DataFrame:
-    """Merge ticket snapshot batches into a stored ticket table, one committed version each.
+def apply_ticket_batches(spark: SparkSession, path: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Add ticket snapshot batches to the ticket table stored at ``path`` and return it.
 
-    ``table`` is a ``VersionedTable``; ``batches`` is a sequence of
-    ``(batch_id, snapshots)``. A batch whose id is already committed is skipped,
-    so a retried run changes nothing; a replayed batch under a new id changes
-    nothing either, because the merge orders snapshots by seq.
+    Each batch is merged by itself and appended. Snapshots are ordered by seq when the
+    table is read, so a batch that is applied again changes nothing.
     """
-    for batch_id, snapshots in batches:
-        if batch_id in table.head()[1]:
-            continue
-        table.commit(load_tickets(snapshots, table.read()), batch_id)
-    return strip_order(table.read()).select(*TICKET_COLUMNS)
-
+    for snapshots in batches:
+        append_batch(load_tickets(snapshots), path)
+    return strip_order(read_merged(spark, path, "sdp_tickets")).select(*TICKET_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the landed snapshots, stating what the load and views return.

@@ -96,6 +96,12 @@ UPDATE_COLUMNS: dict[str, list[str] | None] = {
     "ad_ous": ["ou_name", "description"],
     "dynamics_roles": ["role_name", "business_unit_id", "raw_payload"],
     "dynamics_user_roles": None,
+    "sdp_tickets": [
+        "subject", "status", "priority", "urgency", "impact", "category", "subcategory", "group",
+        "technician", "requester", "requester_email", "site", "department", "mode", "due_by_time",
+        "resolved_time", "closed_time", "first_response_time", "is_overdue",
+        "is_first_response_overdue", "sla_violated", "source_raw",
+    ],
     "ms365_license_skus": None,
     "ms365_user_licenses": None,
     "zabbix_problems": [

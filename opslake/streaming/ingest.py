@@ -1,28 +1,42 @@
 """Structured Streaming ingestion: landed files to current-state tables.
 
-Each stream reads a landing from its earliest file and applies every
-micro-batch with ``foreachBatch``: the batch is merged with the table's last
-committed version and committed as a new version, tagged with the stream's
-batch id. Offsets are committed after the write, so delivery is at least once;
-a replayed batch finds its id already committed and changes nothing, and the
-merges themselves are idempotent because they order rows by a landing
-sequence, not by arrival.
+One query reads any number of landings from their earliest file, under one checkpoint.
+Each micro-batch fans out to its tables: a route takes the batch's rows of its landing,
+merges them and appends them to its table, which is merged when read. Offsets are
+committed after the writes, so delivery is at least once, and a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from opslake.operators.merge import strip_order
 from opslake.schemas import raw_schema
-from opslake.sources.store import VersionedTable
+from opslake.sources.batches import append_batch, read_batches, read_merged
 
-#: (stored table, changes, number of the micro-batch) to the new table.
-Merge = Callable[[DataFrame | None, DataFrame, int], DataFrame]
+REJECTED = "_rejected"
+CHECKPOINT = "_checkpoint"
+
+
+@dataclass(frozen=True)
+class Route:
+    """One landed source routed to one table.
+
+    ``load`` merges the rows of a batch, given a number that grows from batch to batch.
+    ``rejected`` returns the rows that can't be loaded, with a ``reject_reason``.
+    """
+
+    target: str
+    landing: str
+    load: Callable[[DataFrame, int], DataFrame]
+    rejected: Callable[[DataFrame], DataFrame]
 
 
 def read_landing_stream(spark: SparkSession, path: str, name: str,
@@ -38,81 +52,71 @@ def read_landing_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(pattern)
 
 
-def apply_batch(table: VersionedTable, merge: Merge, stream: str,
-                quarantine: Callable[[DataFrame], DataFrame] | None = None,
-                quarantine_path: str | None = None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function merging one micro-batch into ``table``."""
+def read_landing_streams(spark: SparkSession, path: str, names: Sequence[str],
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Several landings as one stream: ``landing`` names a row's source, whose column holds the row."""
+    streams = [read_landing_stream(spark, path, name, max_files_per_trigger).select(
+        F.lit(name).alias("landing"), F.struct("*").alias(name)) for name in names]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream}:{batch_id}"
-        if tag in table.head()[1]:
-            return
-        if quarantine is not None and quarantine_path:
-            bad = quarantine(batch).withColumn("_batch", F.lit(tag))
-            bad.write.mode("append").parquet(quarantine_path)
-        table.commit(merge(table.read(), batch, batch_id), tag)
 
-    return run
+def route_batch(batch: DataFrame, routes: Sequence[Route], warehouse: str) -> None:
+    """Append one micro-batch to the table of every route, and what it can't load to ``_rejected``.
 
-
-def stream_upsert(source: DataFrame, table: VersionedTable, merge: Merge, checkpoint: str,
-                  stream: str, available_now: bool = True,
-                  quarantine: Callable[[DataFrame], DataFrame] | None = None,
-                  quarantine_path: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps ``table`` current from ``source`` (a streaming DataFrame).
-
-    With ``available_now`` the query processes everything landed so far and
-    stops; started again with the same checkpoint it resumes after the last
-    committed batch.
+    Batches are numbered by the clock, so that later ones win even after a new
+    checkpoint was started on old tables.
     """
-    writer = (source.writeStream.queryName(stream)
-              .foreachBatch(apply_batch(table, merge, stream, quarantine, quarantine_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    number = time.time_ns() // 1000
+    rejected = []
+    for route in routes:
+        rows = batch.where(F.col("landing") == route.landing).select(f"{route.landing}.*")
+        append_batch(route.load(rows, number), f"{warehouse}/{route.target}")
+        bad = route.rejected(rows)
+        values = [F.col(c) for c in bad.columns if c != "reject_reason"]
+        rejected.append(bad.select(F.lit(route.target).alias("target"), "reject_reason",
+                                   F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("record")))
+    append_batch(reduce(DataFrame.unionByName, rejected), f"{warehouse}/{REJECTED}")
+
+
+def drain(spark: SparkSession, landing: str, routes: Sequence[Route], warehouse: str,
+          max_files_per_trigger: int | None = None) -> None:
+    """Stream the landings of all routes into their tables until caught up.
+
+    The tables, the rejected rows and the checkpoint lie under ``warehouse``. A run that
+    was stopped goes on after its last finished batch, and a run with nothing new
+    writes nothing.
+    """
+    base = warehouse.rstrip("/")
+    names = list(dict.fromkeys(route.landing for route in routes))
+    source = read_landing_streams(spark, landing, names, max_files_per_trigger)
+    query = (source.writeStream.foreachBatch(lambda batch, _: route_batch(batch, routes, base))
+             .option("checkpointLocation", f"{base}/{CHECKPOINT}").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-@dataclass(frozen=True)
-class Route:
-    """One landed source routed to one table."""
+def drained_table(spark: SparkSession, warehouse: str, target: str) -> DataFrame | None:
+    """A drained table as users see it; None before its first batch."""
+    rows = read_merged(spark, f"{warehouse.rstrip('/')}/{target}", target)
+    return None if rows is None else strip_order(rows)
 
-    target: str
-    landing: str
-    merge: Merge
 
+def rejected_records(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each row that could not be loaded, once: target, reject_reason, record."""
+    rows = read_batches(spark, f"{warehouse.rstrip('/')}/{REJECTED}")
+    if rows is None:
+        return spark.createDataFrame([], "target string, reject_reason string, record string")
+    return rows.distinct()
 
-def drain_topics(spark: SparkSession, landing: str, routes: list[Route], warehouse: str,
-                 checkpoints: str, max_files_per_trigger: int | None = None) -> dict[str, VersionedTable]:
-    """Run every route until it has caught up, all streams side by side, then stop.
 
-    Each route keeps its own checkpoint under ``checkpoints`` and its table
-    under ``warehouse``, so a second run resumes where the first stopped and a
-    run with nothing new commits nothing.
-    """
-    queries, tables = [], {}
-    for r in routes:
-        table = VersionedTable(spark, f"{warehouse.rstrip('/')}/{r.target}")
-        source = read_landing_stream(spark, landing, r.landing, max_files_per_trigger)
-        queries.append(stream_upsert(source, table, r.merge, f"{checkpoints.rstrip('/')}/{r.target}",
-                                     stream=r.target))
-        tables[r.target] = table
-    for q in queries:
-        q.awaitTermination()
-    return tables
-
-
-def table_counts(spark: SparkSession, tables: Mapping[str, VersionedTable]) -> DataFrame:
-    """Row count of each table's latest version, counted in one job."""
+def table_counts(spark: SparkSession, warehouse: str, routes: Sequence[Route]) -> DataFrame:
+    """Per route: its table's rows and the records it rejected, counted in one job."""
     parts = []
-    for name, t in tables.items():
-        df = t.read()
-        if df is None:
-            parts.append(spark.createDataFrame([(name, 0)], "target string, row_count bigint"))
-        else:
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("target"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for route in routes:
+        rows = drained_table(spark, warehouse, route.target)
+        parts.append(spark.createDataFrame([(route.target, 0)], "target string, row_count bigint") if rows is None
+                     else rows.select(F.lit(route.target).alias("target")).groupBy("target").agg(
+                         F.count(F.lit(1)).alias("row_count")))
+    bad = rejected_records(spark, warehouse).groupBy("target").agg(F.count(F.lit(1)).alias("rejected"))
+    targets = spark.createDataFrame([(route.target,) for route in routes], "target string")
+    return targets.join(reduce(DataFrame.unionByName, parts), "target", "left").join(bad, "target", "left").select(
+        "target", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.coalesce("rejected", F.lit(0)).alias("rejected"))

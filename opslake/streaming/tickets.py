@@ -4,36 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.operators.merge import strip_order
 from opslake.plans import tickets
-from opslake.sources.store import VersionedTable
-from opslake.streaming.ingest import read_landing_stream, stream_upsert
+from opslake.schemas import raw_schema
+from opslake.streaming.ingest import Route, drain, drained_table
 
+TICKETS = Route("sdp_tickets", "ticket_snapshots", lambda rows, _: tickets.load_tickets(rows),
+                tickets.rejected_snapshots)
 
-def stream_tickets(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                   quarantine_path: str | None = None,
+
+def stream_tickets(spark: SparkSession, landing: str, warehouse: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every landed ticket snapshot not yet processed and keep the table current.
+    """Consume every landed ticket snapshot not yet processed and return the current tickets.
 
-    Runs until caught up and stops; run again with the same checkpoint it
-    resumes after the last committed batch. Snapshots that cannot be decoded
-    go to ``quarantine_path`` and never stop the stream. Returns the table.
+    Runs until caught up and stops; run again with the same ``warehouse`` it resumes
+    after the last finished batch. Snapshots that cannot be decoded are set aside
+    (see ``rejected_records``) and never stop the stream.
     """
-    table = VersionedTable(spark, table_path)
-    source = read_landing_stream(spark, landing, "ticket_snapshots", max_files_per_trigger)
-    quarantine = (lambda batch: tickets.quarantine_ticket_messages(batch)[0]) \
-        if quarantine_path else None
-    query = stream_upsert(source, table, lambda t, b, _: tickets.load_tickets(b, t), checkpoint,
-                          stream="sdp_tickets", quarantine=quarantine,
-                          quarantine_path=quarantine_path)
-    query.awaitTermination()
-    current = table.read()
+    drain(spark, landing, [TICKETS], warehouse, max_files_per_trigger)
+    current = drained_table(spark, warehouse, TICKETS.target)
     if current is None:
-        return spark.createDataFrame([], tickets_schema(spark))
-    return strip_order(current).select(*tickets.TICKET_COLUMNS)
-
-
-def tickets_schema(spark: SparkSession):
-    """The schema of the ticket table."""
-    empty = spark.createDataFrame([], "seq bigint, fetched_at timestamp, page_no int, request string")
-    return tickets.tickets_table(empty).schema
+        current = tickets.tickets_table(spark.createDataFrame([], raw_schema("ticket_snapshots")))
+    return current.select(*tickets.TICKET_COLUMNS)

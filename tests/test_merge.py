@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from hypothesis import given, settings, strategies as st
 
 from opslake.operators.merge import (append_events, conform_table, insert_if_absent, strip_order,
                                      upsert_columns, upsert_latest)
-from opslake.sources.store import VersionedTable
+from opslake.schemas import UPDATE_COLUMNS
+from opslake.sources.batches import append_batch, read_merged
 
 SCHEMA = "k string, seq int, a string, b string"
 
@@ -76,11 +75,17 @@ def test_conform_table_adds_defaults_and_rejects(spark):
     assert sorted(r["reject_reason"] for r in bad.collect()) == ["bad id", "missing id"]
 
 
-def test_versioned_table_retry_is_a_no_op(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="opslake-vt-") + "/t")
-    df = spark.createDataFrame([(1,)], "x int")
-    assert table.read() is None
-    assert table.commit(df, "b1") == 1
-    assert table.commit(df, "b1") == 1
-    assert table.commit(df.union(df), "b2") == 2
-    assert table.read().count() == 2 and table.head()[1] == ["b1", "b2"]
+def test_stored_batches_merge_on_read_in_any_split_and_after_replays(spark, tmp_path):
+    """Made-up accounts: the title follows the last landing, the login's DN stays the first one."""
+    rows = [("ann", f"CN=Ann,OU={n}", f"title {n}", n) for n in range(1, 7)] + [("bob", "CN=Bob", None, 3)]
+    schema = "sam_account string, distinguished_name string, title string, n int"
+    whole = None
+    for split in ([rows], [rows[:2], rows[2:], rows[:2]], [[r] for r in reversed(rows)]):
+        path = f"{tmp_path}/{len(split)}"
+        assert read_merged(spark, path, "ad_users") is None
+        for batch in split:
+            changes = spark.createDataFrame(batch, schema)
+            append_batch(upsert_columns(None, changes, ["sam_account"], ["n"], UPDATE_COLUMNS["ad_users"]), path)
+        found = sorted(map(tuple, read_merged(spark, path, "ad_users").select(
+            "sam_account", "distinguished_name", "title").collect()))
+        assert found == [("ann", "CN=Ann,OU=1", "title 6"), ("bob", "CN=Bob", None)]

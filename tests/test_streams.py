@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
-from opslake.operators.merge import strip_order
 from opslake.plans import tickets
-from opslake.sources.store import VersionedTable
+from opslake.streaming.ingest import CHECKPOINT, rejected_records
 from opslake.streaming.tickets import stream_tickets
 
 DDL = "seq bigint, fetched_at timestamp, page_no int, request string"
@@ -58,22 +58,28 @@ def test_stream_with_restart_equals_batch(spark):
     for part in (ROWS[:3], ROWS[3:5], ROWS[5:]):
         spark.createDataFrame(part, DDL).write.mode("append").parquet(
             f"{landing}/ticket_snapshots.parquet")
-        result = stream_tickets(spark, landing, f"{base}/table", f"{base}/checkpoint",
-                                quarantine_path=f"{base}/bad", max_files_per_trigger=1)
+        result = stream_tickets(spark, landing, f"{base}/warehouse", max_files_per_trigger=1)
     assert table_rows(result) == table_rows(whole)
-    again = stream_tickets(spark, landing, f"{base}/table", f"{base}/checkpoint")
+    again = stream_tickets(spark, landing, f"{base}/warehouse")
     assert table_rows(again) == table_rows(whole)
-    assert spark.read.parquet(f"{base}/bad").select("seq").distinct().count() == 2
+    bad = rejected_records(spark, f"{base}/warehouse").collect()
+    assert sorted((json.loads(r.record)["seq"], r.reject_reason) for r in bad) == [
+        (3, "not one JSON object"), (6, "no numeric id")]
+
+
+def test_new_checkpoint_on_old_tables_keeps_loading(spark, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    for number, part in enumerate((ROWS[:5], ROWS[5:])):
+        landing = f"{tmp_path}/landing{number}"
+        spark.createDataFrame(part, DDL).write.parquet(f"{landing}/ticket_snapshots.parquet")
+        stream_tickets(spark, landing, warehouse)
+        os.rename(f"{warehouse}/{CHECKPOINT}", f"{tmp_path}/old{number}")
+    result = stream_tickets(spark, landing, warehouse)
+    assert table_rows(result) == table_rows(tickets.tickets_table(spark.createDataFrame(ROWS, DDL)))
 
 
 def test_batches_replayed_in_any_order_equal_one_load(spark):
     whole = tickets.tickets_table(spark.createDataFrame(ROWS, DDL))
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="opslake-batches-") + "/t")
-    late_first = [("b2", spark.createDataFrame(ROWS[4:], DDL)),
-                  ("b1", spark.createDataFrame(ROWS[:4], DDL)),
-                  ("b2", spark.createDataFrame(ROWS[4:], DDL)),
-                  ("b2-replay", spark.createDataFrame(ROWS[4:], DDL))]
-    result = tickets.apply_ticket_batches(table, late_first)
+    late_first = [spark.createDataFrame(part, DDL) for part in (ROWS[4:], ROWS[:4], ROWS[4:])]
+    result = tickets.apply_ticket_batches(spark, tempfile.mkdtemp(prefix="opslake-batches-") + "/t", late_first)
     assert table_rows(result) == table_rows(whole)
-    assert table.head()[0] == 3
-    assert table_rows(strip_order(table.read())) == table_rows(whole)
