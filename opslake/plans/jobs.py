@@ -14,15 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.functions.clock import instant
+from opslake.functions.clock import instant, utc_date
 from opslake.operators.dimension import slice_by_dimension as _slice
 from opslake.operators.ranking import global_rank, top_k
 from opslake.plans import (assets, audits, checks, coverage, crm, directory, endpoints, identity, kpis,
-                           licenses, membership, monitoring, reports, tickets)
+                           licenses, membership, monitoring, reports, tickets, topic_log)
 from opslake.plans.estate import Estate
 from opslake.session import as_of_or_default, checkpoint_dir
 from opslake.sources.topics import to_topic_records
+from opslake.streaming.alerts import alert_table, stream_alerts
 from opslake.streaming.ingest import Route, drain, table_counts
+from opslake.streaming.topics import stream_topics
 
 
 def _e(spark: SparkSession, path: str) -> Estate:
@@ -564,6 +566,33 @@ def drain_topics(spark: SparkSession, path: str, warehouse: str | None = None) -
     return table_counts(spark, base, routes).select("target", "row_count")
 
 
+def load_history_merge(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the message log's landings day by day and return the current row of every key.
+
+    Messages are appended to the records under ``warehouse``, by default a fresh folder in
+    the session's shared checkpoint folder. Applying a day again changes nothing.
+    """
+    messages = _e(spark, path).raw("topic_messages")
+    records = f"{scratch_folder(spark, 'history') if warehouse is None else warehouse}/records"
+    day = utc_date(F.col("sent_at"))
+    for landing in messages.select(day.alias("day")).distinct().orderBy("day").collect():
+        topic_log.append_messages(messages.where(day == F.lit(landing.day)), records)
+    return topic_log.current_records(topic_log.stored_records(spark, records))
+
+
+def topic_load_report(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Stream the message log into its tables until caught up and report per topic what was loaded."""
+    base = scratch_folder(spark, "topics") if warehouse is None else warehouse
+    return topic_log.load_report(stream_topics(_e(spark, path).spark, path, base))
+
+
+def stream_disaster_alerts(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Stream the monitoring pulls until caught up and return the alert of every Disaster problem."""
+    base = scratch_folder(spark, "alerts") if warehouse is None else warehouse
+    stream_alerts(_e(spark, path).spark, path, base)
+    return alert_table(spark, base)
+
+
 def register_views(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Register every table and view as a temporary view; row count per registered name."""
     from opslake.plans.catalog import register_views as _register

@@ -342,3 +342,13 @@ SELECT host_id, min(clock) AS started_at, max(recovered_at) AS ended_at,
        CAST(epoch(max(recovered_at)) - epoch(min(clock)) AS BIGINT) AS duration_seconds, count(*) AS problem_count
 FROM n GROUP BY host_id, outage
 """
+
+# One row per Disaster problem that any pull showed open, as its earliest such pull had it.
+DISASTER_ALERTS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY eventid ORDER BY pulled_at) AS place
+           FROM monitor_problems WHERE severity = '5' AND r_eventid IN ('', '0'))
+SELECT CAST(p.eventid AS BIGINT) AS problem_id, t.hosts[1].name AS host_name, t.groups[1].name AS host_group,
+       coalesce(nullif(t.description, ''), p.name) AS problem_name,
+       CAST(to_timestamp(CAST(p.clock AS BIGINT)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS started_at, p.pulled_at AS first_pulled_at
+FROM p LEFT JOIN monitor_triggers t ON t.triggerid = p.objectid WHERE p.place = 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 RAW_SCHEMAS: dict[str, str] = {
     "directory_entries": "dn string, attributes map<string, array<string>>",
+    "topic_messages": "seq bigint, topic string, sent_at timestamp, key string, value string",
     "crm_roles": (
         "roleid string, name string, businessunitid string, businessunit_label string, "
         "parentroleid string, ismanaged boolean, iscustomizable string, createdon timestamp, "

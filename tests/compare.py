@@ -12,7 +12,7 @@ import duckdb
 LANDING_TABLES = [
     "directory_entries", "crm_roles", "crm_user_roles", "cloud_skus", "cloud_users",
     "ticket_snapshots", "monitor_problems", "monitor_triggers", "monitor_hosts",
-    "endpoint_devices", "sheet_rows",
+    "endpoint_devices", "sheet_rows", "topic_messages",
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opslake.operators.ranking import global_rank
 from opslake.plans import crm, monitoring, tickets
-from opslake.sources.store import write_table
+from opslake.sources.batches import append_batch
 from opslake.sources.topics import from_topic_records
 
 
@@ -47,4 +47,4 @@ def test_role_counts_columns(spark):
 
 def test_a_table_that_cannot_be_written_raises(spark, tmp_path):
     with pytest.raises(PySparkException):
-        write_table(spark.range(1).select(F.expr("interval 1 month").alias("i"), F.expr("parse_json('1')").alias("i")), str(tmp_path / "t"), "b")
+        append_batch(spark.range(1).select(F.expr("interval 1 month").alias("i"), F.expr("parse_json('1')").alias("i")), str(tmp_path / "t"))

@@ -9,9 +9,12 @@ import pytest
 from compare import diff, duck
 from opslake.plans import (assets, audits, checks, correlation, coverage, crm, directory, endpoints,
                            identity, jobs, kpis, licenses, membership, monitoring, reports,
-                           threats, tickets)
+                           threats, tickets, topic_log)
 
 CASES = {
+    "topic_load_report": (jobs.topic_load_report, topic_log.TOPIC_LOAD_REPORT_SQL),
+    "load_history_merge": (jobs.load_history_merge, topic_log.LOAD_HISTORY_MERGE_SQL),
+    "stream_disaster_alerts": (jobs.stream_disaster_alerts, monitoring.DISASTER_ALERTS_SQL),
     "load_directory_users": (jobs.load_directory_users, directory.LOAD_DIRECTORY_USERS_SQL),
     "load_directory_computers": (jobs.load_directory_computers,
                                  directory.LOAD_DIRECTORY_COMPUTERS_SQL),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
-from opslake.plans import tickets
+from opslake.plans import tickets, topic_log
+from opslake.schemas import raw_schema
+from opslake.streaming.alerts import alert_table, notifications, stream_alerts
 from opslake.streaming.ingest import CHECKPOINT, rejected_records
 from opslake.streaming.tickets import stream_tickets
+from opslake.streaming.topics import stream_topics
 
 DDL = "seq bigint, fetched_at timestamp, page_no int, request string"
 
@@ -83,3 +87,54 @@ def test_batches_replayed_in_any_order_equal_one_load(spark):
     late_first = [spark.createDataFrame(part, DDL) for part in (ROWS[4:], ROWS[:4], ROWS[4:])]
     result = tickets.apply_ticket_batches(spark, tempfile.mkdtemp(prefix="opslake-batches-") + "/t", late_first)
     assert table_rows(result) == table_rows(whole)
+
+
+def topic_rows():
+    """Made-up messages of two topics: changes, repeats, a late one, and every kind of bad value."""
+    user = lambda seq, **fields: (seq, "ad.users.raw", None, "ann", json.dumps({"sam_account": "ann"} | fields))
+    return [
+        user(1, title="Clerk", upn="ann@old", created="2024-01-02T03:04:05+00:00"), user(2, title=None, upn="ann@new"),
+        user(4, title="Manager", enabled=True), user(4, title="Manager", enabled=True),
+        (3, "ad.users.raw", None, "bob", '{"sam_account": "bob"} retry'), (5, "ad.users.raw", None, "bob", None),
+        (6, "ad.users.raw", None, "bob", '{"sam_account": null, "title": "x"}'),
+        (7, "dynamics.roles.raw", None, "r1", '{"role_id": "r1"}'), (8, "dynamics.roles.raw", None, "r2", "[1]"),
+    ]
+
+
+TOPIC_DDL = "seq bigint, topic string, sent_at timestamp, key string, value string"
+
+
+def test_topic_report_is_the_same_after_restarts_and_replays(spark, tmp_path):
+    rows = topic_rows()
+    landing, warehouse = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
+    for part in (rows[4:], rows[:4], rows[:2]):
+        spark.createDataFrame(part, TOPIC_DDL).write.mode("append").parquet(f"{landing}/topic_messages.parquet")
+        records = stream_topics(spark, landing, warehouse, max_files_per_trigger=1)
+    for found in (records, stream_topics(spark, landing, warehouse)):
+        assert sorted(map(tuple, topic_log.load_report(found).collect())) == [
+            ("ad.users.raw", 6, 2, 1, 3, 1), ("dynamics.roles.raw", 2, 1, 1, 0, 0)]
+        bad = topic_log.rejected_messages(found).collect()
+        assert sorted((r.seq, r.reason) for r in bad) == [
+            (3, "malformed"), (5, "malformed"), (6, "incomplete"), (7, "incomplete"), (8, "malformed")]
+        ann = topic_log.current_records(found).collect()
+        assert [(r.key, r.title, r.upn, r.enabled, r.created.year) for r in ann] == [("ann", "Manager", "ann@old", True, 2024)]
+
+
+def test_each_disaster_notifies_once(spark, tmp_path):
+    """Made-up pulls: a late pull that is earlier, a recovery, a lower severity and an unknown trigger."""
+    at = lambda day: dt.datetime(2025, 11, day)
+    pull = lambda event, day, severity="5", recovery="0": (
+        event, "t1" if event == "1" else "?", f"problem {event}", severity, "1700000000", "0", recovery, "0", "0", [], [], at(day))
+    drops = [[pull("1", 5), pull("1", 6), pull("2", 5, "4")], [pull("1", 4), pull("1", 7, recovery="9"), pull("3", 7)],
+             [pull("1", 8), pull("2", 8), pull("3", 6, "3")]]
+    landing, warehouse = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
+    spark.createDataFrame([("t1", "Disk full", "5", "0", [("h1", "Server", "srv")], [("Core",)])],
+                          raw_schema("monitor_triggers")).write.parquet(f"{landing}/monitor_triggers.parquet")
+    for drop in drops:
+        spark.createDataFrame(drop, raw_schema("monitor_problems")).write.mode("append").parquet(
+            f"{landing}/monitor_problems.parquet")
+        stream_alerts(spark, landing, warehouse)
+    stream_alerts(spark, landing, warehouse)
+    assert sorted(r.problem_id for r in notifications(spark, warehouse).collect()) == [1, 2, 3]
+    found = {r.problem_id: (r.host_name, r.problem_name, r.first_pulled_at) for r in alert_table(spark, warehouse).collect()}
+    assert found == {1: ("Server", "Disk full", at(4)), 2: (None, "problem 2", at(8)), 3: (None, "problem 3", at(7))}
