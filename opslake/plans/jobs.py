@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from opslake.functions.clock import instant, utc_date
 from opslake.operators.dimension import slice_by_dimension as _slice
 from opslake.operators.ranking import global_rank, top_k
 from opslake.plans import (assets, audits, checks, coverage, crm, directory, endpoints, identity, kpis,
-                           licenses, membership, monitoring, reports, tickets, topic_log)
+                           licenses, membership, monitoring, relationships, reports, tickets, topic_log)
 from opslake.plans.estate import Estate
 from opslake.session import as_of_or_default, checkpoint_dir
 from opslake.sources.topics import to_topic_records
@@ -270,10 +271,31 @@ def report_helpdesk(spark: SparkSession, path: str, as_of: dt.datetime | None =
 def slice_by_dimension(spark: SparkSession, path: str) -> DataFrame:
     """Tickets per requester department along the ticket-to-employee relationship."""
     e = _e(spark, path)
-    return _slice(e.tickets, F.lower("requester_email"), e.master, "canonical_email",
+    return _slice(e.tickets, F.col("requester_email"), e.master, "canonical_email",
                   ["department"], ["sam_account"], "ticket_count")
 
 
+def slice_relationships(spark: SparkSession, path: str, filters: dict[str, str] | None = None) -> DataFrame:
+    """Licences, roles, laptops, devices, problems and accounts by what they relate to."""
+    return relationships.slice_relationships(_e(spark, path).materialized("users", "licenses", "computers", "master"), filters)
+
+
+def kpis_by_group(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Monitoring, licence, directory and role measures per host group, product, department and unit."""
+    e = _e(spark, path).materialized("users", "licenses", "master")
+    a = as_of_or_default(as_of)
+    department, unit = ["department"], ["business_unit"]
+    grouped = [
+        (kpis.monitoring_kpis(e.problems, e.hosts, a, ["host_group"]), "host_group"),
+        (kpis.product_kpis(e.skus, ["friendly_name"]), "friendly_name"),
+        (kpis.unlicensed_kpis(e.master, department), "department"),
+        (kpis.directory_kpis(e.users, identity.identity_sync_status(e.users, e.licenses),
+                             identity.users_no_laptop(e.master), a, department), "department"),
+        (kpis.governance_kpis(crm.orphan_roles(e.roles, e.user_roles), e.user_roles, by=unit), "business_unit"),
+    ]
+    return reduce(DataFrame.unionByName, [kpis.by_group(frame, group) for frame, group in grouped])
+
+
 # Monitoring --------------------------------------------------------------
 
 def load_problems(spark: SparkSession, path: str) -> DataFrame:

@@ -92,20 +92,32 @@ def endpoint_kpis(devices: DataFrame, as_of: dt.datetime,
                       "total_vulnerabilities", "rtp_disabled")
 
 
-def _combine(parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    """One row from one-row partial aggregates that each fill some of ``columns``."""
+def _combine(parts: list[DataFrame], columns: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group of ``by``, from partial aggregates that each fill some of ``columns``."""
     out = None
     for p in parts:
-        full = p.select(*[(F.col(c) if c in p.columns else F.lit(None)).alias(c) for c in columns])
+        full = p.select(*by, *[(F.col(c) if c in p.columns else F.lit(None)).alias(c) for c in columns])
         out = full if out is None else out.unionByName(full, allowMissingColumns=True)
-    return out.agg(*[F.max(c).alias(c) for c in columns])
+    return out.groupBy(*by).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def monitoring_kpis(problems: DataFrame, hosts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Active alerts by level and acknowledgement, host availability and mean alert age."""
+def by_group(kpis: DataFrame, group: str) -> DataFrame:
+    """Grouped measures as rows: measure, group_value, value; zero and NULL values are left out."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                                 for c in kpis.columns if c != group])).alias("_m")
+    return kpis.select(F.col(group).alias("group_value"), values).where(F.col("_m.value") != 0).select(
+        "_m.measure", "group_value", "_m.value")
+
+
+def monitoring_kpis(problems: DataFrame, hosts: DataFrame, as_of: dt.datetime,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Active alerts by level and acknowledgement, host availability and mean alert age.
+
+    Both tables hold the columns of ``by``, such as ``host_group``.
+    """
     active = _is("status", "PROBLEM")
     level = F.col("severity_level")
-    p = problems.agg(
+    p = problems.groupBy(*by).agg(
         _count(active).alias("active_alerts"),
         _count(active & (level == 5)).alias("disaster_alerts"),
         _count(active & (level == 4)).alias("high_alerts"),
@@ -113,28 +125,48 @@ def monitoring_kpis(problems: DataFrame, hosts: DataFrame, as_of: dt.datetime) -
         F.avg(F.when(active, hour_boundaries(F.col("clock"), instant(as_of))))
         .alias("avg_alert_age_hours"),
     )
-    h = hosts.agg(
+    h = hosts.groupBy(*by).agg(
         _count(_is("available", "Available")).alias("hosts_available"),
         _count(_is("available", "Unavailable")).alias("hosts_unavailable"),
         F.count(F.lit(1)).alias("_hosts"),
     )
     cols = ["active_alerts", "disaster_alerts", "high_alerts", "unacknowledged_alerts",
             "hosts_available", "hosts_unavailable", "_hosts", "avg_alert_age_hours"]
-    one = _combine([p, h], cols)
+    one = _combine([p, h], cols, by)
     return one.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols[:6]],
+        *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols[:6]],
         _ratio(F.col("hosts_available"), F.coalesce(F.col("_hosts"), F.lit(0)))
         .alias("host_availability_pct"),
         F.col("avg_alert_age_hours").cast("double"))
 
 
+def _unit_kpis(skus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return skus.groupBy(*by).agg(F.sum("enabled_units").cast("bigint").alias("total_licenses_purchased"),
+                                 F.sum("consumed_units").cast("bigint").alias("total_licenses_consumed"),
+                                 F.sum("available_units").cast("bigint").alias("available_licenses"))
+
+
+def _unit_shares() -> tuple[Column, Column]:
+    """Utilisation and waste, from the summed units."""
+    purchased = F.col("total_licenses_purchased")
+    return (_ratio(F.col("total_licenses_consumed"), purchased).alias("license_utilization_pct"),
+            _ratio(F.col("available_licenses"), purchased).alias("license_waste_pct"))
+
+
+def product_kpis(skus: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The unit measures of ``license_kpis`` per group of products."""
+    return _unit_kpis(skus, by).select("*", *_unit_shares())
+
+
+def unlicensed_kpis(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Employees with an active cloud account and no licence, per group of employees."""
+    unlicensed = (F.col("license_count") == 0) & (F.col("entra_enabled") == F.lit(True))
+    return master.groupBy(*by).agg(_count(unlicensed).alias("unlicensed_active_users"))
+
+
 def license_kpis(skus: DataFrame, licenses: DataFrame, master: DataFrame) -> DataFrame:
     """Purchased, consumed and available units, utilisation, waste and user counts."""
-    s = skus.agg(F.sum("enabled_units").cast("bigint").alias("total_licenses_purchased"),
-                 F.sum("consumed_units").cast("bigint").alias("total_licenses_consumed"),
-                 F.sum("available_units").cast("bigint").alias("available_licenses"))
-    m = master.agg(_count((F.col("license_count") == 0) & (F.col("entra_enabled") == F.lit(True)))
-                   .alias("unlicensed_active_users"))
+    s, m = _unit_kpis(skus), unlicensed_kpis(master)
     multi = (licenses.where(F.col("sku_id").isNotNull()).groupBy("email")
              .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
              .agg(F.count(F.lit(1)).alias("users_multi_licensed")))
@@ -142,21 +174,22 @@ def license_kpis(skus: DataFrame, licenses: DataFrame, master: DataFrame) -> Dat
             "unlicensed_active_users", "users_multi_licensed"]
     one = _combine([s, m, multi], cols).select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-    purchased = F.col("total_licenses_purchased")
+    utilization, waste = _unit_shares()
     return one.select(
-        "total_licenses_purchased", "total_licenses_consumed", "available_licenses",
-        _ratio(F.col("total_licenses_consumed"), purchased).alias("license_utilization_pct"),
-        "unlicensed_active_users", "users_multi_licensed",
-        _ratio(F.col("available_licenses"), purchased).alias("license_waste_pct"))
+        "total_licenses_purchased", "total_licenses_consumed", "available_licenses", utilization,
+        "unlicensed_active_users", "users_multi_licensed", waste)
 
 
 def directory_kpis(users: DataFrame, sync: DataFrame, no_laptop: DataFrame,
-                   as_of: dt.datetime) -> DataFrame:
-    """Active employees, service, disabled and stale accounts, password exceptions and gaps."""
+                   as_of: dt.datetime, by: Sequence[str] = ()) -> DataFrame:
+    """Active employees, service, disabled and stale accounts, password exceptions and gaps.
+
+    All three tables hold the columns of ``by``, such as ``department``.
+    """
     stale_before = instant(_today(as_of) - dt.timedelta(days=90))
     enabled = F.coalesce(F.col("enabled"), F.lit(False))
     service = F.coalesce(F.col("is_service_account"), F.lit(False))
-    u = users.agg(
+    u = users.groupBy(*by).agg(
         _count(enabled & ~service).alias("active_employees"),
         _count(service).alias("service_accounts"),
         _count(~enabled).alias("disabled_accounts"),
@@ -164,12 +197,12 @@ def directory_kpis(users: DataFrame, sync: DataFrame, no_laptop: DataFrame,
                                      | (F.col("last_logon") < stale_before))).alias("stale_accounts"),
         _count(F.coalesce(F.col("pwd_no_expire"), F.lit(False)) & ~service).alias("pwd_never_expires"),
     )
-    g = sync.agg(_count(F.col("sync_status") != "Synced").alias("ad_entra_gap"))
-    n = no_laptop.agg(F.count(F.lit(1)).alias("users_without_laptop"))
+    g = sync.groupBy(*by).agg(_count(F.col("sync_status") != "Synced").alias("ad_entra_gap"))
+    n = no_laptop.groupBy(*by).agg(F.count(F.lit(1)).alias("users_without_laptop"))
     cols = ["active_employees", "service_accounts", "disabled_accounts", "stale_accounts",
             "pwd_never_expires", "ad_entra_gap", "users_without_laptop"]
-    return _combine([u, g, n], cols).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return _combine([u, g, n], cols, by).select(
+        *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def ticket_kpis(tickets: DataFrame, as_of: dt.datetime,
@@ -195,14 +228,15 @@ def ticket_kpis(tickets: DataFrame, as_of: dt.datetime,
                       "avg_resolution_hours", "tickets_this_month")
 
 
-def governance_kpis(orphans: DataFrame, user_roles: DataFrame, max_roles: int = 5) -> DataFrame:
-    """Orphan roles and users holding more than ``max_roles`` links in total."""
-    o = orphans.agg(F.count(F.lit(1)).alias("orphan_roles"))
-    x = (user_roles.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-         .where(F.col("_n") > max_roles).agg(F.count(F.lit(1)).alias("users_excessive_roles")))
+def governance_kpis(orphans: DataFrame, user_roles: DataFrame, max_roles: int = 5,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Orphan roles and users holding more than ``max_roles`` links, in total or per group."""
+    o = orphans.groupBy(*by).agg(F.count(F.lit(1)).alias("orphan_roles"))
+    x = (user_roles.groupBy("user_id", *by).agg(F.count(F.lit(1)).alias("_n"))
+         .where(F.col("_n") > max_roles).groupBy(*by).agg(F.count(F.lit(1)).alias("users_excessive_roles")))
     cols = ["orphan_roles", "users_excessive_roles"]
-    return _combine([o, x], cols).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return _combine([o, x], cols, by).select(
+        *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 # Traffic-light bands: (yellow low, yellow high, higher is better). Yellow
