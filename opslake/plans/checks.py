@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators.ranking import global_rank, top_k
@@ -77,28 +77,31 @@ CHECK_NAMES = ["license_gap", "identity_gap", "no_laptop", "shadow_devices",
                "unknown_requesters", "active_alerts", "service_accounts", "endpoint_gap"]
 
 
-def run_checks(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
-               check: str = "all", sample: int = 20) -> tuple[DataFrame, dict[str, DataFrame]]:
+def run_checks(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]], folder: str,
+               check: str = "all") -> DataFrame:
     """Run one or all checks; a failing check reports -1 and never stops the others.
 
-    Returns the summary (check_name, finding_count, status) and, per check that
-    ran, its first ``sample`` findings in rank order as a side output.
+    Each check's findings are counted while they are written below ``folder``. Returns
+    the summary: check_name, finding_count, status.
     """
     names = list(checks) if check == "all" else [check]
-    rows, samples = [], {}
+    rows = []
     for name in names:
         try:
-            findings = checks[name]()
-            count = findings.count()
-            order = [F.col("rank")] if "rank" in findings.columns else []
-            head = findings.orderBy(*order) if order else findings
-            samples[name] = head.limit(sample)
+            seen = Observation()
+            checks[name]().observe(seen, F.count(F.lit(1)).alias("findings")).write.parquet(f"{folder}/{name}")
+            count = seen.get["findings"]
         except Exception:
             count = -1
         status = "error" if count < 0 else ("pass" if count == 0 else "warn")
         rows.append((name, int(count), status))
-    summary = spark.createDataFrame(rows, "check_name string, finding_count bigint, status string")
-    return summary, samples
+    return spark.createDataFrame(rows, "check_name string, finding_count bigint, status string")
+
+
+def first_findings(spark: SparkSession, folder: str, check: str, limit: int = 20) -> DataFrame:
+    """The first findings of a check that ``run_checks`` wrote below ``folder``, in rank order."""
+    findings = spark.read.parquet(f"{folder}/{check}")
+    return (findings.orderBy("rank") if "rank" in findings.columns else findings).limit(limit)
 
 
 def default_checks(estate, as_of: dt.datetime) -> dict[str, Callable[[], DataFrame]]:

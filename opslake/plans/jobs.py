@@ -21,8 +21,10 @@ from opslake.operators.ranking import global_rank, top_k
 from opslake.plans import (assets, audits, checks, coverage, crm, directory, endpoints, identity, kpis,
                            licenses, membership, monitoring, relationships, reports, tickets, topic_log)
 from opslake.plans.estate import Estate
+from opslake.schemas import TABLE_KEYS
 from opslake.session import as_of_or_default, checkpoint_dir
-from opslake.sources.topics import to_topic_records
+from opslake.sources.batches import append_new_events
+from opslake.sources.topics import read_topics, to_topic_records, write_topic
 from opslake.streaming.alerts import alert_table, stream_alerts
 from opslake.streaming.ingest import Route, drain, table_counts
 from opslake.streaming.topics import stream_topics
@@ -238,9 +240,29 @@ def extract_recent_tickets(spark: SparkSession, path: str, as_of: dt.datetime |
     return global_rank(rows, [F.col("created_time").desc(), F.col("ticket_id").desc()])
 
 
-def publish_ticket_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The ticket table as keyed JSON messages."""
-    return to_topic_records(_e(spark, path).tickets, "sdp.tickets.raw")
+def publish_ticket_messages(spark: SparkSession, path: str, sink: str | None = None) -> DataFrame:
+    """Publish the ticket table as keyed JSON messages and return what the sink holds.
+
+    ``sink`` is the folder to append to, by default a fresh one in the session's shared
+    checkpoint folder.
+    """
+    target = sink or scratch_folder(spark, "messages")
+    write_topic(to_topic_records(_e(spark, path).tickets, "sdp.tickets.raw"), target)
+    return read_topics(spark, target)
+
+
+def publish_source_messages(spark: SparkSession, path: str, sink: str | None = None) -> DataFrame:
+    """Publish the directory, role, monitoring and licence tables as keyed JSON messages
+    and return what the sink holds."""
+    e = _e(spark, path)
+    tables = {
+        "ad.users.raw": e.users, "ad.computers.raw": e.computers, "ad.groups.raw": e.groups, "ad.ous.raw": e.ous,
+        "dynamics.roles.raw": e.roles, "dynamics.userroles.raw": e.user_roles, "zabbix.problems.raw": e.problems,
+        "zabbix.hosts.raw": e.hosts, "ms365.licenses.skus.raw": e.skus, "ms365.licenses.users.raw": e.licenses,
+    }
+    target = sink or scratch_folder(spark, "messages")
+    write_topic(reduce(DataFrame.unionByName, [to_topic_records(table, topic) for topic, table in tables.items()]), target)
+    return read_topics(spark, target)
 
 
 def ticket_daily_volume(spark: SparkSession, path: str) -> DataFrame:
@@ -436,9 +458,14 @@ def load_threat_summary(spark: SparkSession, path: str) -> DataFrame:
     return _e(spark, path).threat_summary
 
 
-def load_threat_events(spark: SparkSession, path: str) -> DataFrame:
-    """Detection events from the report Details sheets."""
-    return _e(spark, path).threat_events
+def load_threat_events(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Append the detection events of the report Details sheets to the event table and return it.
+
+    Reports that are loaded again add nothing. ``table`` is the event table's folder, by
+    default a fresh one in the session's shared checkpoint folder.
+    """
+    stored = table or scratch_folder(spark, "threat-events")
+    return append_new_events(_e(spark, path).threat_events, stored, TABLE_KEYS["kaspersky_threat_events"], "file")
 
 
 # Checks and KPI grades ---------------------------------------------------
@@ -491,12 +518,16 @@ def check_endpoint_gap(spark: SparkSession, path: str, as_of: dt.datetime | None
 
 
 def check_summary(spark: SparkSession, path: str, check: str = "all",
-                  as_of: dt.datetime | None = None) -> DataFrame:
-    """Finding count and status per audit check."""
+                  as_of: dt.datetime | None = None, findings: str | None = None) -> DataFrame:
+    """Finding count and status per audit check.
+
+    The findings of each check are written to ``findings``, by default a fresh folder in
+    the session's shared checkpoint folder; ``plans.checks.first_findings`` reads the first ones.
+    """
     e = _e(spark, path).materialized("users", "computers", "licenses", "laptops", "master",
                                      "tickets", "problems", "hosts", keep_going=True)
-    summary, _ = checks.run_checks(spark, checks.default_checks(e, as_of_or_default(as_of)), check)
-    return summary
+    return checks.run_checks(spark, checks.default_checks(e, as_of_or_default(as_of)),
+                             findings or scratch_folder(spark, "findings"), check)
 
 
 def kpi_status(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -49,10 +49,8 @@ def weekly_refresh(estate, warehouse: str, as_of: dt.datetime) -> DataFrame:
     served = estate.with_tables(stored)
     for name, build in catalog.views(served, as_of).items():
         step("views", name, build)
-    summary, samples = checks.run_checks(spark, checks.default_checks(served, as_of))
+    summary = checks.run_checks(spark, checks.default_checks(served, as_of), f"{base}/findings")
     step("checks", "check_summary", lambda: summary)
-    for name, sample in samples.items():
-        step("check_samples", name, lambda sample=sample: sample)
     measures: dict[str, Callable[[], DataFrame]] = {
         "asset_kpis": lambda: kpis.asset_kpis(served.laptops),
         "endpoint_kpis": lambda: kpis.endpoint_kpis(served.devices, as_of),

@@ -8,6 +8,8 @@ twice after a failure, or in any other split, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,21 @@ def read_merged(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     return None if rows is None else merge_ordered(None, rows, TABLE_KEYS[table], UPDATE_COLUMNS[table])
 
 
+def append_new_events(events: DataFrame, path: str, identity: Sequence[str], source: str) -> DataFrame:
+    """Append the events whose identity is not stored at ``path`` yet, and return all stored ones.
+
+    Events lie in a folder per value of ``source``, one of the identity columns, so a load
+    reads only what came from its own sources before.
+    """
+    stored = events.sparkSession.read.schema(events.schema)
+    fresh = events
+    if read_batches(events.sparkSession, path) is not None:
+        known = stored.parquet(path).join(events.select(source).distinct(), source, "left_semi")
+        fresh = events.join(known.select(*identity), list(identity), "left_anti").select(*events.columns)
+    fresh.write.mode("append").partitionBy(source).parquet(path)
+    return stored.parquet(path).select(*events.columns)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                batch_size: int = 1000, mode: str = "append") -> None:
     """Bulk-load rows into a relational serving database through Spark's JDBC writer."""

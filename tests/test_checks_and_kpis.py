@@ -11,18 +11,19 @@ from opslake.operators.ranking import global_rank
 from opslake.plans import checks, jobs, kpis
 
 
-def test_failing_check_reports_minus_one_and_others_run(spark):
+def test_failing_check_reports_minus_one_and_others_run(spark, tmp_path):
     def broken():
         raise RuntimeError("made-up failure")
 
-    summary, samples = checks.run_checks(spark, {
+    summary = checks.run_checks(spark, {
         "empty": lambda: spark.range(0).withColumn("rank", F.lit(1)),
         "broken": broken,
-        "some": lambda: spark.range(30).withColumn("rank", F.col("id") + 1),
-    })
+        "some": lambda: spark.range(30).withColumn("rank", 30 - F.col("id")).repartition(3),
+    }, str(tmp_path))
     got = {r["check_name"]: (r["finding_count"], r["status"]) for r in summary.collect()}
     assert got == {"empty": (0, "pass"), "broken": (-1, "error"), "some": (30, "warn")}
-    assert samples["some"].count() == 20
+    assert [r.id for r in checks.first_findings(spark, str(tmp_path), "some").collect()] == list(range(29, 9, -1))
+    assert checks.first_findings(spark, str(tmp_path), "empty").count() == 0
 
 
 @pytest.mark.parametrize("kpi,value,status", [

@@ -54,5 +54,6 @@ def test_pages_give_records_or_a_reason(spark):
 
 def test_a_missing_source_fails_its_own_checks_only(spark, tmp_path):
     estate = Estate(spark, str(tmp_path)).materialized("problems", keep_going=True)
-    summary, _ = checks.run_checks(spark, {"alerts": lambda: estate.problems, "other": lambda: spark.range(2)})
+    summary = checks.run_checks(spark, {"alerts": lambda: estate.problems, "other": lambda: spark.range(2)},
+                                f"{tmp_path}/findings")
     assert {tuple(r) for r in summary.collect()} == {("alerts", -1, "error"), ("other", 2, "warn")}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff, duck, spark_rows
 from opslake.plans import crm, jobs, tickets
 from opslake.plans.estate import Estate
+from opslake.sources.batches import append_new_events
 from opslake.sources.topics import from_topic_records
 
 
@@ -30,6 +31,32 @@ def test_published_messages_decode_back_to_the_ticket_table(spark, small):
     assert set(one) == set(table.columns)
 
 
+def test_source_messages_decode_back_to_their_tables(spark, small, tmp_path):
+    e = Estate(spark, small)
+    messages = jobs.publish_source_messages(spark, small, str(tmp_path / "sink"))
+    tables = {"ad.users.raw": e.users, "dynamics.roles.raw": e.roles, "zabbix.problems.raw": e.problems,
+              "ms365.licenses.users.raw": e.licenses}
+    for topic, table in tables.items():
+        sent = messages.where(F.col("topic") == topic)
+        decoded = from_topic_records(sent, table.schema).drop("raw_payload") if topic != "dynamics.roles.raw" else \
+            from_topic_records(sent, table.drop("raw_payload").schema).drop("raw_payload")
+        wanted = table.drop("raw_payload")
+        assert sorted(map(str, spark_rows(decoded))) == sorted(map(str, spark_rows(wanted))), topic
+        assert sent.select("key").distinct().count() == sent.count()
+    assert messages.select("topic").distinct().count() == 10
+
+
+def test_reloaded_reports_add_no_events(spark, small, tmp_path):
+    table = str(tmp_path / "events")
+    events = Estate(spark, small).threat_events
+    some = events.where(F.col("file") == events.agg(F.min("file")).head()[0])
+    append_new_events(some, table, ["file", "sheet", "row_no"], "file")
+    for _ in range(2):
+        stored = jobs.load_threat_events(spark, small, table)
+        assert stored.columns == events.columns
+        assert sorted(map(str, spark_rows(stored))) == sorted(map(str, spark_rows(events)))
+
+
 def test_drain_topics_matches_the_batch_loads_and_a_second_run_is_a_no_op(spark, small, tmp_path):
     base = str(tmp_path)
     first = {r["target"]: r["row_count"] for r in jobs.drain_topics(spark, small, base).collect()}
