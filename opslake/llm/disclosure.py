@@ -77,7 +77,7 @@ def personal_data(text: str) -> dict[str, list[Span]]:
         found["email"] = list(emails(text))
     if _DIGIT.search(text):
         found["ip"] = [m.span() for m in _IP.finditer(text)
-                       if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                       if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
             if 13 <= len(digits) <= 19 and luhn(digits):

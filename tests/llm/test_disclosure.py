@@ -25,6 +25,7 @@ def test_spans_match_the_plain_patterns():
     for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
         assert personal_data(text) == plain(text), text
+    assert personal_data("1.2.3." + "0" * 5_000 + "7 and 1.2.3." + "9" * 5_000)["ip"] == [(0, 5_007)]
     assert luhn("4111111111111111") and not luhn("4111111111111112")
 
 
