@@ -44,14 +44,14 @@ class Model(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Whether each code point of the basic plane is a letter; later ones count as letters."""
-    return np.array([chr(i).isalpha() for i in range(1 << 16)] + [True])
+    """Whether each code point is a letter."""
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """For each character, the ids of the n-grams of each length that start there; and which are letters."""
     code = np.frombuffer((text.lower() + GAP).encode("utf-32-le", "replace"), np.uint32)
-    letter = _letters()[np.minimum(code, 1 << 16)]
+    letter = _letters()[code]
     code = np.where(letter, code, np.uint32(32))
     ids, total = [], np.zeros(len(code) - 2, np.uint32)
     for n in range(3):
