@@ -162,7 +162,9 @@ def similar_sets(documents: DataFrame, nodes: DataFrame, size: int = WORDS, perc
     """
     members = stored(_members(documents, nodes, size, percent))
     wanted = members.select("m.key").distinct().join(nodes, "key").select("doc_id")
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id").select("text")
+    # A semi join, since ids may repeat or be null.
+    sets = stored(documents.select("doc_id", "text").join(
+        wanted, documents.doc_id.eqNullSafe(wanted.doc_id), "left_semi").select("text")
                   .mapInArrow(_sets(size), "key bigint, grams array<bigint>"))
     members = stored(_with_known(members, sets, percent))
     links = members.sparkSession.createDataFrame([], "a bigint, b bigint")

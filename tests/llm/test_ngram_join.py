@@ -52,6 +52,16 @@ def test_components_match_all_pairs(spark):
     assert linked_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_link_with_others(spark):
+    """Made-up near copies, some without an id and some under one id."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (5, text + " end"), (7, text + " other end"), (7, "something else that links with nothing at all"),
+            (None, "a b c d e f"), (9, " ".join(f"v{i}" for i in range(40)))]
+    found = linked_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 56, 5), (5, 57, 5), (7, 58, 5), (7, 4, 7), (None, 2, None), (9, 36, 9)], key=str)
+
+
 def test_words_of_long_texts_are_cut_at_white_space(monkeypatch):
     texts = ["one two  three", None, "x" * 70 + " tail", "", "a " * 90, "end"]
     whole = [w[o[i]:o[i + 1]].tolist() for _, w, o in words.word_hashes(pa.array(texts)) for i in range(len(o) - 1)]
