@@ -4,10 +4,12 @@ A tree builder reads the tags and adds the end tags that HTML lets authors leave
 Each element's text is finished when it closes: blocks stand on their own lines,
 paragraphs and headings have an empty line around them, list items have a bullet or
 their number, and the cells of a table are padded to straight columns. Scripts,
-styles, the head and elements hidden by attribute or inline style show nothing.
+styles, the head and elements hidden by attribute or inline style show nothing. The head
+ends where anything comes that may not stand in it, with or without its end tag.
 
 Odd input: null and empty pages give an empty text. Unclosed and misnested tags are
-closed where a parent ends. Repeated rows are rendered one by one. Other columns are
+closed where a parent ends. After a tag whose quotes never close, tags end at the next
+``>``; what follows the last ``>`` of a page is text. Repeated rows are rendered one by one. Other columns are
 ignored.
 """
 
@@ -27,6 +29,7 @@ RAW = {"script", "style", "iframe", "noscript", "title"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 BLOCKS = SPACED | set("address article aside body caption dd details div dt fieldset figcaption footer form header hgroup "
                       "hr html legend li main menu nav option section summary tr".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 CELLS, ROWS = {"td", "th"}, {"thead", "tbody", "tfoot"}
 #: The open elements that a start tag ends, and the parents that such an end doesn't reach beyond.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -39,32 +42,39 @@ ENDS |= {tag: ({"p"}, {"table", "td", "th", "li", "button"}) for tag in BLOCKS -
 KEPT = "\ue000"
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
+_LOOSE_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|[^<]+|<""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
-_HIDES = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_REMOVES = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible)\s*(?:!\s*important\s*)?(?=;|$)", re.I)
 _MAY_HIDE = re.compile("hidden|style", re.I)
 
 
 class Element:
-    """An open element; ``parts`` holds text, and numbers for the least line breaks there."""
+    """An open element; ``parts`` holds text, and numbers for the least line breaks there.
 
-    __slots__ = ("tag", "hidden", "keeps_space", "parts", "rows", "items")
+    ``hidden`` takes all that it holds away. ``unseen`` only blanks its text, and an inner
+    element can be visible again.
+    """
 
-    def __init__(self, tag: str, hidden: bool, keeps_space: bool):
-        self.tag, self.hidden, self.keeps_space = tag, hidden, keeps_space
+    __slots__ = ("tag", "hidden", "unseen", "keeps_space", "parts", "rows", "items")
+
+    def __init__(self, tag: str, hidden: bool, unseen: bool, keeps_space: bool):
+        self.tag, self.hidden, self.unseen, self.keeps_space = tag, hidden, unseen, keeps_space
         self.parts: list[str | int] = []
         self.rows: list[list[str]] = []
         self.items = 0
 
 
-def hides(attributes: str) -> bool:
-    """Whether an element's attributes hide it: ``hidden``, or a style that shows nothing."""
+def visibility(attributes: str) -> tuple[bool, bool | None]:
+    """Whether attributes take an element away, and whether they blank it; None leaves that as it is."""
     if not _MAY_HIDE.search(attributes):
-        return False
+        return False, None
     given: dict[str, str] = {}
     for name, value in _ATTRIBUTE.findall(attributes):
         given.setdefault(name.lower(), value)
     style = re.sub(r"/\*.*?\*/", "", unescape(given.get("style", "").strip("\"'")), flags=re.S)
-    return "hidden" in given or bool(_HIDES.search(style))
+    said = _VISIBILITY.findall(style)
+    return "hidden" in given or bool(_REMOVES.search(style)), said[-1].lower() != "visible" if said else None
 
 
 def laid_out(parts: list[str | int]) -> str:
@@ -96,10 +106,12 @@ class Page:
     """The open elements of a page, innermost last."""
 
     def __init__(self):
-        self.open = [Element("", False, False)]
+        self.open = [Element("", False, False, False)]
         self.names: Counter[str] = Counter()
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close(self.open[-1])
         ended, bounds = ENDS.get(tag, ((), ()))
         if any(self.names[t] for t in ended):
             for element in reversed(self.open):
@@ -114,8 +126,9 @@ class Page:
         if tag == "br":
             top.parts.append("\n")
         elif tag not in VOID:
-            hidden = top.hidden or tag in HIDDEN or hides(attributes)
-            self.open.append(Element(tag, hidden, top.keeps_space or tag in ("pre", "textarea")))
+            gone, unseen = visibility(attributes)
+            self.open.append(Element(tag, top.hidden or tag in HIDDEN or gone, top.unseen if unseen is None else unseen,
+                                     top.keeps_space or tag in ("pre", "textarea")))
             self.names[tag] += 1
         elif tag == "hr":
             top.parts.append(1)
@@ -153,6 +166,8 @@ class Page:
             parent.parts += [2, *element.parts, 1, aligned(element.rows), 2]
         elif tag == "li":
             parent.items += 1
+            if element.unseen and not laid_out(element.parts):
+                return
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
             parent.parts += [1, mark + laid_out(element.parts), 1]
         elif tag in BLOCKS:
@@ -162,8 +177,10 @@ class Page:
             parent.parts += element.parts
 
     def text(self, raw: str) -> None:
+        if self.open[-1].tag == "head" and raw.strip():
+            self.close(self.open[-1])
         top = self.open[-1]
-        if not top.hidden:
+        if not top.hidden and not top.unseen:
             text = unescape(raw) if "&" in raw else raw
             top.parts.append(text.replace(" ", KEPT).replace("\t", KEPT * 4) if top.keeps_space
                              else re.sub(r"[ \t\n\r\f]+", " ", text))
@@ -172,8 +189,14 @@ class Page:
 def visible_text(html: str | None) -> str:
     """The text that a page shows."""
     page, at, html = Page(), 0, html or ""
+    last, tokens = html.rfind(">"), _TOKEN
     while at < len(html):
-        token = _TOKEN.match(html, at)
+        if at > last:
+            page.text(html[at:])
+            break
+        token = tokens.match(html, at)
+        if token[0] == "<" and tokens is _TOKEN and (broken := _LOOSE_TOKEN.match(html, at))[2]:
+            token, tokens = broken, _LOOSE_TOKEN
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:

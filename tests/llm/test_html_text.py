@@ -1,5 +1,7 @@
 """Rendered pages against their expected text."""
 
+import time
+
 import pytest
 
 from opslake.llm.html_text import rendered_pages, visible_text
@@ -19,11 +21,24 @@ from opslake.llm.html_text import rendered_pages, visible_text
     ("<p class=x hidden>a</p><p HIDDEN=''>b</p><p style='color:red; Visibility : hidden'>c</p><i style=display:none>d</i>e", "e"),
     ("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> then", "if x=2 then"),
     ("<tr><td>a<td>b</tr>c", "a  b\nc"),
+    ("<head><title>Hi</title><p>Hello", "Hello"), ("<html><head><meta charset=x>Hello <b>you</b>", "Hello you"),
+    ("<head><script>x</script>\n<link rel=y></head><body>a", "a"),
+    ("<div style='visibility:hidden'>a<p style='visibility: visible'>b</p>c</div>d", "b\n\nd"),
+    ("<div style='display:none'>a<p style='visibility:visible'>b</p></div>c", "c"),
+    ("<ul><li style='visibility:hidden'>a<li>b</ul>", "- b"),
+    ("<p>a<a href=\"x>b</a><p>c", "ab\n\nc"), ("<p>one</p> 2 < 3", "one\n\n2 < 3"),
 ])
 def test_layout(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<a \"", "<a '>\"", "<!x ", "</a "])
+def test_long_broken_pages_take_time_in_proportion(broken):
+    started = time.process_time()
+    assert visible_text("<p>start</p>" + broken * (1_000_000 // len(broken))).startswith("start")
+    assert time.process_time() - started < 20
+
+
 def test_every_page_gives_one_row(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     rows = rendered_pages(pages).collect()
