@@ -24,7 +24,6 @@ ignored.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -42,7 +41,9 @@ SIZE = 50
 ANCHOR = 12
 PIECE = 1 << 19
 RUN = 1 << 23
-CHUNK = 50_000
+CHUNK = 20_000
+SHARD = 1 << 23
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NO_ID = np.iinfo(np.int64).max
 
 DEALT_SCHEMA = "shard int, texts binary, sizes binary, contexts binary, places binary, docs binary, names binary"
@@ -228,8 +229,9 @@ class SuffixArray:
         text = np.searchsorted(ends, at, "right")
         left = np.where(at == begins[text], -1, data[at - 1].astype(np.int16))
         # A window that occurs once, or always after the same byte, begins no maximal repeat.
-        order = np.argsort(run_hashes(data, SIZE)[at])
-        key = run_hashes(data, SIZE)[at[order]]
+        key = run_hashes(data, SIZE)[at]
+        order = np.argsort(key)
+        key = key[order]
         group = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         sizes = np.diff(np.append(group, len(key)))
         low, high = np.minimum.reduceat(left[order], group), np.maximum.reduceat(left[order], group)
@@ -262,7 +264,7 @@ class Shard:
         self.settled: list[tuple[np.ndarray, ...]] = []
         self.settled_names: list[np.ndarray] = []
         self.texts: list[bytes] = []
-        anchors: list[bytes] = []
+        anchors: list[bytes] = []  # one value per run of documents
         known: dict[bytes, int] = {}
         found = [(np.empty(0, np.int64), np.empty(0, DOC), np.empty(0, np.int64))]
         for batch in batches:
@@ -278,32 +280,34 @@ class Shard:
                 data = zstandard.decompress(row["texts"])
                 sizes, anchor = _unpacked(row["sizes"], np.uint8).reshape(2, -1)
                 ends = np.cumsum(sizes, dtype=np.int64)
-                number = []
+                number, fresh = [], []
                 for begin, end, at in zip((ends - sizes).tolist(), ends.tolist(), anchor.tolist(), strict=True):
                     text = data[begin:end]
                     number.append(known.setdefault(text, len(known)))
                     if len(known) > len(self.texts):
                         self.texts.append(text)
-                        anchors.append(text[at:at + ANCHOR])
+                        fresh.append(text[at:at + ANCHOR])
+                anchors.append(b"".join(fresh))
                 found.append((np.array(number, np.int64)[context], doc, place - doc["begin"]))
         self.context, self.doc, self.start = (np.concatenate(x) for x in zip(*found, strict=True))
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.first = np.full(len(self.texts), NO_ID)
         np.minimum.at(self.first, self.context, self.doc["id"])
-        self.anchors = anchors
+        self.anchors = np.frombuffer(b"".join(anchors), f"S{ANCHOR}")
 
     def related(self) -> Iterator[np.ndarray]:
         """Stretches that share their anchor with another one, in runs of whole groups."""
-        times = Counter(self.anchors)
-        shared = sorted((a, i) for i, a in enumerate(self.anchors) if times[a] > 1)
-        run: list[int] = []
-        for at, (anchor, i) in enumerate(shared):
-            if len(run) >= CHUNK and anchor != shared[at - 1][0]:
-                yield np.array(run)
-                run = []
-            run.append(i)
-        if run:
-            yield np.array(run)
+        order = np.argsort(self.anchors, kind="stable")
+        ordered = self.anchors[order]
+        groups = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(order)])
+        sizes = np.diff(np.append(groups, len(order)))
+        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        ends = np.cumsum(sizes)
+        begin = 0
+        while begin < len(order):
+            end = int(ends[min(np.searchsorted(ends, begin + CHUNK), len(ends) - 1)])
+            yield order[begin:end]
+            begin = end
 
     def later_spans(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(documents, starts, lengths) of text that also stands in a document with a smaller id."""
@@ -362,21 +366,21 @@ def _grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _later_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document of a shard, its repeated spans as pairs of start and end."""
-    spans = list(Shard(batches).later_spans())
-    doc, start, size = (np.concatenate(x) for x in zip(*spans, strict=True))
-    order = np.lexsort((start, doc["tag"], doc["id"]))
-    doc, pairs = doc[order], np.stack([start, start + size], axis=1)[order].astype("<i8")
-    new = np.flatnonzero((np.diff(doc["id"], prepend=-1) != 0) | (np.diff(doc["tag"].astype(np.int64), prepend=-1) != 0))
-    for at in range(0, len(new), 10_000):
-        begins = new[at:at + 10_000]
-        ends = np.append(new[at + 1:at + 10_001], len(doc))[:len(begins)]
-        ids = doc["id"][begins]
-        yield pa.record_batch([
-            pa.array(ids, pa.int64(), mask=ids == NO_ID), pa.array(doc["tag"][begins].astype(np.int64)),
-            pa.array([np.stack(merged(*pairs[a:b].T), axis=1).tobytes()
-                      for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], pa.binary())],
-            names=["doc_id", "tag", "places"])
+    """A shard's repeated spans, each with its start and end in one value."""
+    doc, start, size = (np.concatenate(x) for x in zip(*Shard(batches).later_spans(), strict=True))
+    order = np.lexsort((doc["tag"], doc["id"]))
+    doc, start, size = doc[order], start[order], size[order]
+    new = np.append(True, (doc["id"][1:] != doc["id"][:-1]) | (doc["tag"][1:] != doc["tag"][:-1]))[:len(doc)]
+    documents, shift = doc[new], np.cumsum(new) - 1 << 40
+    start, end = merged(start + shift, start + size + shift)
+    doc, inner = documents[start >> 40], (1 << 40) - 1
+    pairs = np.stack([start & inner, end & inner], axis=1).astype("<i8")
+    for at in range(0, len(doc), 50_000):
+        ids, part = doc["id"][at:at + 50_000], pairs[at:at + 50_000]
+        places = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(part), [None, pa.py_buffer(part.tobytes())])
+        yield pa.record_batch([pa.array(ids, pa.int64(), mask=ids == NO_ID),
+                               pa.array(doc["tag"][at:at + 50_000].astype(np.int64)), places.cast(pa.binary())],
+                              names=["doc_id", "tag", "places"])
 
 
 def _tagged(documents: DataFrame) -> DataFrame:
@@ -386,7 +390,8 @@ def _tagged(documents: DataFrame) -> DataFrame:
 
 
 def _dealt(documents: DataFrame, named: bool = False) -> DataFrame:
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(size // SHARD + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return _tagged(documents).mapInArrow(_dealer(shards, named), DEALT_SCHEMA).repartitionById(shards, "shard")
 
 
@@ -409,9 +414,9 @@ def repeat_groups(documents: DataFrame) -> DataFrame:
 def later_repeats(documents: DataFrame) -> DataFrame:
     """Text that also stands in a document with a smaller doc_id.
 
-    Returns (doc_id, tag, places): for each document and shard that found any, the
-    spans as little-endian 64-bit pairs of start and end in UTF-8 bytes. ``tag`` is the
-    CRC-32 of the text.
+    Returns (doc_id, tag, places), one row per span that a shard found; spans may
+    overlap. ``places`` holds start and end in UTF-8 bytes as two little-endian 64-bit
+    numbers, ``tag`` is the CRC-32 of the text.
     """
     return _dealt(documents).mapInArrow(_later_places, PLACES_SCHEMA)
 
@@ -442,10 +447,19 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs)
     and kept_sha256, the digest of the remaining bytes.
     """
-    spans = stored(later_repeats(documents)).groupBy("doc_id", "tag").agg(F.collect_list("places").alias("places"))
+    # The stretches take more disk than the texts. Spark drops them once the spans are
+    # stored, before the texts are shuffled.
+    conf = documents.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        found = stored(later_repeats(documents))
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    spans = found.groupBy("doc_id", "tag").agg(F.collect_list("places").alias("places"))
     texts = _tagged(documents).withColumn("text", F.col("text").cast("binary"))
-    found = texts.join(spans, texts.doc_id.eqNullSafe(spans.doc_id) & (texts.tag == spans.tag), "left")
-    return found.select(texts.doc_id, "text", "places").mapInArrow(_cut, RESULT_SCHEMA)
+    texts_with_spans = texts.join(spans, texts.doc_id.eqNullSafe(spans.doc_id) & (texts.tag == spans.tag), "left")
+    return texts_with_spans.select(texts.doc_id, "text", "places").mapInArrow(_cut, RESULT_SCHEMA)
 
 
 def corpus_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
