@@ -442,8 +442,7 @@ def report_assets(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
 
 def report_executive(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Executive page data."""
-    e = _e(spark, path).materialized("users", "licenses", "laptops", "master", "tickets",
-                                     "problems")
+    e = _e(spark, path).materialized("users", "licenses", "laptops", "master")
     a = as_of_or_default(as_of)
     frames = [_directory_kpis(e, a), kpis.ticket_kpis(e.tickets, a), kpis.endpoint_kpis(e.devices, a),
               kpis.monitoring_kpis(e.problems, e.hosts, a),
@@ -532,8 +531,7 @@ def check_summary(spark: SparkSession, path: str, check: str = "all",
 
 def kpi_status(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Green, yellow or red grades of the nine headline KPIs."""
-    e = _e(spark, path).materialized("users", "licenses", "laptops", "master", "tickets",
-                                     "problems")
+    e = _e(spark, path).materialized("users", "licenses", "laptops", "master")
     a = as_of_or_default(as_of)
     frames = [kpis.license_kpis(e.skus, e.licenses, e.master), kpis.endpoint_kpis(e.devices, a),
               kpis.monitoring_kpis(e.problems, e.hosts, a), kpis.ticket_kpis(e.tickets, a),

@@ -43,35 +43,36 @@ def group_transitive_members(spark: SparkSession, edges: DataFrame,
                              checkpoint_every: int = 3) -> DataFrame:
     """All (group, member) pairs reachable through nested groups, with the fewest hops.
 
-    A frontier search: each round joins the newest pairs to the edges once,
-    keeps pairs not seen before (anti join), and stops when no pair is new, so
-    cycles of any length terminate. Each round's new pairs are checkpointed to
-    the session's shared checkpoint folder, which cuts the lineage and lets a
-    lost executor's work be re-read rather than recomputed; the accumulated
-    pairs are compacted every ``checkpoint_every`` rounds.
+    Only groups can lead further, so the search runs over the links between groups, and
+    their members are joined once at its end. Each round joins the newest pairs to those
+    links, keeps pairs not seen before (anti join), and stops when no pair is new, so
+    cycles of any length terminate. New pairs are checkpointed to the session's shared
+    checkpoint folder, which cuts the lineage and lets a lost executor's work be re-read
+    rather than recomputed; the accumulated pairs are compacted every
+    ``checkpoint_every`` rounds.
     """
     checkpoint_dir(spark)
-    e = edges.select("group_dn", "member_dn").distinct()
-    seen = e.withColumn("depth", F.lit(1)).checkpoint(eager=True)
+    e = edges.select("group_dn", "member_dn").distinct().checkpoint(eager=True)
+    nested = e.join(e.select(F.col("group_dn").alias("member_dn")).distinct(), "member_dn", "left_semi").select(
+        "group_dn", "member_dn")
+    seen = nested.withColumn("depth", F.lit(1)).checkpoint(eager=True)
+    links = seen.select(F.col("group_dn").alias("_via"), F.col("member_dn").alias("_to"))
     frontier = seen
     rounds = 0
-    while True:
+    while not frontier.isEmpty():
         rounds += 1
-        step = (frontier.select("group_dn", F.col("member_dn").alias("_via"), "depth")
-                .join(e.select(F.col("group_dn").alias("_via"), F.col("member_dn").alias("_to")),
-                      "_via", "inner")
-                .select("group_dn", F.col("_to").alias("member_dn"), (F.col("depth") + 1).alias("depth"))
-                .groupBy("group_dn", "member_dn").agg(F.min("depth").alias("depth")))
-        fresh = step.join(seen.select("group_dn", "member_dn"), ["group_dn", "member_dn"],
-                          "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        if fresh.isEmpty():
-            break
-        seen = seen.unionByName(fresh)
+        step = (frontier.select("group_dn", F.col("member_dn").alias("_via"), "depth").join(links, "_via")
+                .groupBy("group_dn", F.col("_to").alias("member_dn")).agg((F.min("depth") + 1).alias("depth")))
+        frontier = step.join(seen.select("group_dn", "member_dn"), ["group_dn", "member_dn"],
+                             "left_anti").checkpoint(eager=True)
+        seen = seen.unionByName(frontier)
         if rounds % checkpoint_every == 0:
             seen = seen.checkpoint(eager=True)
-        frontier = fresh
-    return seen
+    through = seen.select("group_dn", F.col("member_dn").alias("_via"), "depth").join(
+        e.select(F.col("group_dn").alias("_via"), "member_dn"), "_via").select(
+        "group_dn", "member_dn", (F.col("depth") + 1).alias("depth"))
+    return e.withColumn("depth", F.lit(1)).unionByName(through).groupBy("group_dn", "member_dn").agg(
+        F.min("depth").alias("depth"))
 
 
 # Reference SQL (DuckDB) over the landed entries, stating what the membership views return.
