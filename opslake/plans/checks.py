@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators.ranking import global_rank, top_k
@@ -81,16 +81,16 @@ def run_checks(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
                check: str = "all") -> DataFrame:
     """Run one or all checks; a failing check reports -1 and never stops the others.
 
-    Each check's findings are counted while they are written below ``folder``. Returns
-    the summary: check_name, finding_count, status.
+    Each check's findings are computed once, written below ``folder`` and counted from
+    the files' footers. Returns the summary: check_name, finding_count, status.
     """
     names = list(checks) if check == "all" else [check]
     rows = []
     for name in names:
         try:
-            seen = Observation()
-            checks[name]().observe(seen, F.count(F.lit(1)).alias("findings")).write.parquet(f"{folder}/{name}")
-            count = seen.get["findings"]
+            findings = checks[name]()
+            findings.write.parquet(f"{folder}/{name}")
+            count = spark.read.schema(findings.schema).parquet(f"{folder}/{name}").count()
         except Exception:
             count = -1
         status = "error" if count < 0 else ("pass" if count == 0 else "warn")
