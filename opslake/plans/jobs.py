@@ -270,6 +270,13 @@ def ticket_daily_volume(spark: SparkSession, path: str) -> DataFrame:
     return tickets.ticket_daily_volume(_e(spark, path).tickets)
 
 
+def ticket_backlog(spark: SparkSession, path: str, first_day: dt.date = dt.date(2025, 9, 1),
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Open and overdue tickets of each support group at the end of every day before ``as_of``."""
+    last_day = as_of_or_default(as_of).astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)
+    return tickets.ticket_backlog(_e(spark, path).tickets, first_day, last_day)
+
+
 def sla_by_technician(spark: SparkSession, path: str) -> DataFrame:
     """SLA compliance and resolution time per technician and group."""
     return tickets.sla_by_technician(_e(spark, path).tickets)

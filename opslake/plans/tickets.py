@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.messages import boxed_message, json_object
@@ -180,6 +180,39 @@ def open_tickets(tickets: DataFrame) -> DataFrame:
         F.count_if(F.col("is_overdue")).alias("overdue_count"))
 
 
+def ticket_backlog(tickets: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per group and UTC day: tickets created and ended, and those open and overdue at the day's end.
+
+    A closed ticket ended when it was resolved or closed, whichever came first; without such
+    a time, or with one before its creation, it is left out. Tickets become a few changes
+    per group and day before the running totals, so a total sees one row a day.
+    """
+    closed = F.col("status").isin(CLOSED_STATUSES)
+    end = F.when(closed, F.least("resolved_time", "closed_time"))
+    taken = tickets.where(F.col("created_time").isNotNull() & F.col("status").isNotNull()
+                          & (~closed | (end >= F.col("created_time")))).select(
+        "group", utc_date(F.col("created_time")).alias("created"), utc_date(end).alias("ended"),
+        utc_date(F.col("due_by_time")).alias("due"))
+    late = F.when(F.col("due").isNotNull(), F.greatest("created", "due"))
+    was_late = late.isNotNull() & (F.col("ended").isNull() | (F.col("ended") > late))
+    names = ["created_count", "ended_count", "open_count", "overdue_count"]
+    change = lambda day, *counts: F.struct(day.alias("day"), *[F.lit(c).alias(n) for c, n in zip(counts, names, strict=True)])
+    changes = F.array(change(F.col("created"), 1, 0, 1, 0), change(F.col("ended"), 0, 1, -1, 0),
+                      change(F.when(was_late, late), 0, 0, 0, 1), change(F.when(was_late, F.col("ended")), 0, 0, 0, -1))
+    # What happened before the first day counts as one day of its own.
+    before = first_day - dt.timedelta(days=1)
+    daily = (taken.select("group", F.explode(changes).alias("c")).where(F.col("c.day") <= F.lit(last_day))
+             .groupBy("group", F.greatest("c.day", F.lit(before)).alias("day")).agg(*[F.sum(f"c.{n}").alias(n) for n in names]))
+    days = taken.select(F.col("group").alias("_group")).distinct().select(
+        "_group", F.explode(F.sequence(F.lit(before), F.lit(last_day))).alias("_day"))
+    every = days.join(daily, F.col("_group").eqNullSafe(F.col("group")) & (F.col("_day") == F.col("day")), "left")
+    total = Window.partitionBy("_group").orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return every.select(F.col("_day").alias("day"), F.col("_group").alias("group"),
+                        *[count(n).alias(n) for n in names[:2]],
+                        *[F.sum(count(n)).over(total).alias(n) for n in names[2:]]).where(F.col("day") >= F.lit(first_day))
+
+
 def apply_ticket_batches(spark: SparkSession, path: str, batches: Iterable[DataFrame]) -> DataFrame:
     """Add ticket snapshot batches to the ticket table stored at ``path`` and return it.
 
@@ -277,3 +310,18 @@ SELECT count(*) FILTER (WHERE lower(status) = 'open') AS open_tickets,
          AS tickets_this_month
 FROM ({LOAD_TICKETS_SQL})
 """
+
+# Every ticket taken, held against every day.
+TICKET_BACKLOG_SQL = f"""
+WITH t AS (SELECT "group" AS g, timezone('UTC', created_time) AS c, timezone('UTC', due_by_time) AS due,
+                  CASE WHEN status IN ('Closed', 'Resolved', 'Cancelled') THEN timezone('UTC', least(resolved_time, closed_time)) END AS e,
+                  status IN ('Closed', 'Resolved', 'Cancelled') AS closed
+           FROM ({LOAD_TICKETS_SQL}) WHERE created_time IS NOT NULL AND status IS NOT NULL),
+taken AS (SELECT * FROM t WHERE NOT closed OR e >= c),
+days AS (SELECT CAST(unnest(range(DATE '2025-09-01', DATE '2025-12-01', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, g AS "group", count(*) FILTER (c >= day AND c < day + 1) AS created_count,
+       count(*) FILTER (e >= day AND e < day + 1) AS ended_count,
+       count(*) FILTER (c < day + 1 AND (e IS NULL OR e >= day + 1)) AS open_count,
+       count(*) FILTER (c < day + 1 AND (e IS NULL OR e >= day + 1) AND due < day + 1) AS overdue_count
+FROM days CROSS JOIN taken GROUP BY day, g
+"""

@@ -12,6 +12,7 @@ from opslake.plans import (assets, audits, checks, correlation, coverage, crm, d
                            threats, tickets, topic_log)
 
 CASES = {
+    "ticket_backlog": (jobs.ticket_backlog, tickets.TICKET_BACKLOG_SQL),
     "topic_load_report": (jobs.topic_load_report, topic_log.TOPIC_LOAD_REPORT_SQL),
     "load_history_merge": (jobs.load_history_merge, topic_log.LOAD_HISTORY_MERGE_SQL),
     "stream_disaster_alerts": (jobs.stream_disaster_alerts, monitoring.DISASTER_ALERTS_SQL),
