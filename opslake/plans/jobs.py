@@ -9,6 +9,7 @@ landed period.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from functools import reduce
 
@@ -19,7 +20,8 @@ from opslake.functions.clock import instant, utc_date
 from opslake.operators.dimension import slice_by_dimension as _slice
 from opslake.operators.ranking import global_rank, top_k
 from opslake.plans import (assets, audits, checks, coverage, crm, directory, endpoints, identity, kpis,
-                           licenses, membership, monitoring, relationships, reports, tickets, topic_log)
+                           licenses, membership, monitoring, people, relationships, reports, sharing, tickets,
+                           topic_log)
 from opslake.plans.estate import Estate
 from opslake.schemas import TABLE_KEYS
 from opslake.session import as_of_or_default, checkpoint_dir
@@ -356,6 +358,11 @@ def active_problems(spark: SparkSession, path: str, as_of: dt.datetime | None =
     return monitoring.active_problems(e.problems, e.hosts, as_of_or_default(as_of))
 
 
+def trigger_followers(spark: SparkSession, path: str, window: int = 600) -> DataFrame:
+    """Triggers that tend to start shortly after another one on the same host."""
+    return monitoring.trigger_followers(_e(spark, path).problems, window)
+
+
 def host_outages(spark: SparkSession, path: str) -> DataFrame:
     """Outages of each host with their length."""
     return monitoring.host_outages(_e(spark, path).problems)
@@ -554,6 +561,31 @@ def device_coverage(spark: SparkSession, path: str) -> DataFrame:
     return coverage.device_coverage(e.laptops, e.computers, e.hosts, e.devices)
 
 
+def person_identities(spark: SparkSession, path: str) -> DataFrame:
+    """Every directory, cloud, CRM and helpdesk record with the person it belongs to."""
+    e = _e(spark, path)
+    return people.person_identities(e.users, e.raw("cloud_users"), e.user_roles, e.tickets)
+
+
+def laptop_owners(spark: SparkSession, path: str, max_distance: int = 2) -> DataFrame:
+    """The directory account whose name is nearest to the one typed as a laptop's holder."""
+    e = _e(spark, path)
+    return people.laptop_owners(e.laptops, e.users, max_distance)
+
+
+def anonymized_dataset(spark: SparkSession, path: str, secret: bytes | None = None, copy: str | None = None) -> DataFrame:
+    """Write a copy of the estate with stand-ins for people and devices, and return its rows.
+
+    Without a ``secret`` a random one is used and forgotten, so the stand-ins are good for
+    this copy only. It goes to the folder ``copy``, by default a fresh one in the session's
+    shared checkpoint folder.
+    """
+    e = _e(spark, path)
+    tables = {"load_directory_users": e.users, "load_directory_computers": e.computers, "load_user_licenses": e.licenses,
+              "load_crm_user_roles": e.user_roles, "load_tickets": e.tickets, "load_laptops": e.laptops}
+    return sharing.write_shared_copy(spark, tables, secret or secrets.token_bytes(32), copy or scratch_folder(spark, "shared-copy"))
+
+
 def leaver_access(spark: SparkSession, path: str) -> DataFrame:
     """Disabled accounts that still hold cloud access, licences, roles, groups or laptops."""
     e = _e(spark, path)
@@ -638,6 +670,15 @@ def load_history_merge(spark: SparkSession, path: str, warehouse: str | None = N
     return topic_log.current_records(topic_log.stored_records(spark, records))
 
 
+def field_history(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
+    """From when to when each field of the logged records held which value.
+
+    Bad messages are written to the folder ``rejected`` with their reason; by default to a
+    fresh one in the session's shared checkpoint folder.
+    """
+    return topic_log.field_history(_e(spark, path).raw("topic_messages"), rejected or scratch_folder(spark, "rejected-messages"))
+
+
 def topic_load_report(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Stream the message log into its tables until caught up and report per topic what was loaded."""
     base = scratch_folder(spark, "topics") if warehouse is None else warehouse

@@ -11,6 +11,7 @@ from opslake.functions.clock import instant, seconds_between, utc_date
 from opslake.operators.merge import (ORDER_COLUMNS, merge_ordered, strip_order, upsert_columns,
                                      upsert_latest, with_order)
 from opslake.schemas import UPDATE_COLUMNS
+from opslake.sources.scratch import stored
 
 # Severity levels 0-5 and their labels; any other value is Unknown.
 SEVERITY_LABELS = ["Not classified", "Information", "Warning", "Average", "High", "Disaster"]
@@ -192,6 +193,39 @@ def host_outages(problems: DataFrame) -> DataFrame:
         (F.unix_seconds("ended_at") - F.unix_seconds("started_at")).alias("duration_seconds"), "problem_count")
 
 
+def trigger_followers(problems: DataFrame, window: int = 600) -> DataFrame:
+    """Which triggers start within ``window`` seconds after another one on the same host, and how often.
+
+    Starts are gathered per trigger and slot of ``window`` seconds. A slot holds each second
+    once, so a flapping trigger can't make one grow, and what follows a start lies in its
+    own slot or is the first start of the next one.
+    """
+    if window < 1:
+        raise ValueError("the window is at least one second")
+    at = F.unix_seconds("clock")
+    seconds = (problems.where("host_id IS NOT NULL AND clock IS NOT NULL")
+               .groupBy("host_id", "trigger_id", at.alias("at")).agg(F.count(F.lit(1)).alias("n")))
+    slots = stored(seconds.groupBy("host_id", "trigger_id", F.floor(F.col("at") / window).alias("slot"))
+                   .agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("starts")))
+    later = (slots.select("host_id", F.col("trigger_id").alias("next_trigger_id"), F.explode(F.array(
+                 F.struct("slot", F.col("starts.at").alias("at")),
+                 F.struct((F.col("slot") - 1).alias("slot"), F.slice("starts.at", 1, 1).alias("at")))).alias("s"))
+             .groupBy("host_id", "next_trigger_id", F.col("s.slot").alias("slot"))
+             .agg(F.flatten(F.collect_list("s.at")).alias("later")))
+    followed = F.expr(f"""filter(transform(starts, s -> struct(s.n AS n,
+        array_min(filter(later, t -> t > s.at AND t <= s.at + {int(window)})) - s.at AS delay)), f -> f.delay IS NOT NULL)""")
+    cases = (slots.join(later, ["host_id", "slot"]).where("trigger_id != next_trigger_id")
+             .select("host_id", "trigger_id", "next_trigger_id", F.inline(followed))
+             .groupBy("host_id", "trigger_id", "next_trigger_id")
+             .agg(F.sum("n").alias("followed_count"), F.sum(F.col("n") * F.col("delay")).alias("delays")))
+    totals = slots.groupBy("host_id", "trigger_id").agg(
+        F.sum(F.aggregate("starts", F.lit(0).cast("bigint"), lambda total, s: total + s.n)).alias("problem_count"))
+    return cases.join(totals, ["host_id", "trigger_id"]).select(
+        "host_id", "trigger_id", "next_trigger_id", "problem_count", "followed_count",
+        (F.col("followed_count") / F.col("problem_count")).alias("followed_share"),
+        (F.col("delays") / F.col("followed_count")).alias("mean_delay_seconds"))
+
+
 def active_problem_counts(problems: DataFrame) -> DataFrame:
     """Open problems per severity, level and host group, split by acknowledgement."""
     return (problems.where(F.col("status") == "PROBLEM")
@@ -352,3 +386,16 @@ SELECT CAST(p.eventid AS BIGINT) AS problem_id, t.hosts[1].name AS host_name, t.
        CAST(to_timestamp(CAST(p.clock AS BIGINT)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS started_at, p.pulled_at AS first_pulled_at
 FROM p LEFT JOIN monitor_triggers t ON t.triggerid = p.objectid WHERE p.place = 1
 """
+
+TRIGGER_FOLLOWERS_SQL = f"""
+WITH p AS (SELECT host_id, trigger_id, epoch(clock) AS started, row_number() OVER () AS problem FROM ({LOAD_PROBLEMS_SQL})
+           WHERE host_id IS NOT NULL AND clock IS NOT NULL),
+followed AS (SELECT p.host_id, p.trigger_id, q.trigger_id AS next_trigger_id, problem, min(q.started) - p.started AS delay
+             FROM p JOIN (SELECT DISTINCT host_id, trigger_id, started FROM p) q
+               ON q.host_id = p.host_id AND q.trigger_id <> p.trigger_id AND q.started > p.started AND q.started <= p.started + 600
+             GROUP BY p.host_id, p.trigger_id, q.trigger_id, problem, p.started)
+SELECT host_id, trigger_id, next_trigger_id, any_value(total) AS problem_count, count(*) AS followed_count,
+       count(*) / any_value(total) AS followed_share, avg(delay) AS mean_delay_seconds
+FROM followed JOIN (SELECT host_id, trigger_id, count(*) AS total FROM p GROUP BY ALL) USING (host_id, trigger_id)
+GROUP BY host_id, trigger_id, next_trigger_id
+"""

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opslake.functions.clock import utc_date
 from opslake.functions.messages import is_json_object
 from opslake.sources.batches import read_batches
+from opslake.sources.scratch import stored
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ FIELDS = {
 }
 REJECTED = "rejected"
 REASONS = ("malformed", "incomplete")
+#: Fields that change with every sign-in and have no history worth keeping.
+UNTRACKED = ["last_logon"]
 
 
 def by_topic(pick) -> Column:
@@ -60,25 +64,29 @@ def by_topic(pick) -> Column:
     return found
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages (seq, topic, key, value) as records; works on a stream as on a table.
-
-    ``table`` names the record's table. It is ``rejected`` for a value that isn't exactly
-    one JSON object (reason ``malformed``), lacks a required field (``incomplete``) or
-    belongs to no known topic (``unknown topic``); such records keep their value.
-    """
+def _judged(messages: DataFrame, *columns: str) -> DataFrame:
+    """Messages with their known fields as ``_f`` and the ``reason`` to set them aside, NULL for good ones."""
     ids = list(dict.fromkeys(f for topic in TOPICS.values() for f in topic.required if f not in FIELDS))
     schema = ", ".join([f"{name} string" for name in FIELDS] + [f"{name} string" for name in ids])
     value = F.col("value")
     fields = F.when(is_json_object(value), F.from_json(value, schema))
     # A one-element explode keeps later filters from parsing the value again.
-    rows = messages.select("seq", "topic", "key", "value", F.explode(F.array(fields)).alias("_f"))
+    rows = messages.select("seq", "topic", "key", "value", *columns, F.explode(F.array(fields)).alias("_f"))
     complete = by_topic(lambda topic: F.coalesce(*[F.when(F.col(f"_f.{f}").isNull(), False) for f in topic.required],
                                                  F.lit(True)))
-    reason = (F.when(F.col("_f").isNull(), REASONS[0]).when(complete.isNull(), "unknown topic")
-              .when(~complete, REASONS[1]))
-    return rows.withColumn("reason", reason).select(
-        "seq", "topic", "key", "reason", F.when(F.col("reason").isNotNull(), value).alias("value"),
+    return rows.withColumn("reason", F.when(F.col("_f").isNull(), REASONS[0]).when(complete.isNull(), "unknown topic")
+                           .when(~complete, REASONS[1]))
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Messages (seq, topic, key, value) as records; works on a stream as on a table.
+
+    ``table`` names the record's table. It is ``rejected`` for a value that isn't exactly
+    one JSON object (reason ``malformed``), lacks a required field (``incomplete``) or
+    belongs to no known topic (``unknown topic``); such records keep their value.
+    """
+    return _judged(messages).select(
+        "seq", "topic", "key", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         *[F.when(F.col("reason").isNull(), F.col(f"_f.{name}")).try_cast(kind).alias(name)
           for name, kind in FIELDS.items()],
         F.when(F.col("reason").isNotNull(), REJECTED).otherwise(by_topic(lambda topic: F.lit(topic.table))).alias("table"))
@@ -123,6 +131,36 @@ def load_report(records: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("reason").isNull(), F.col("key"))).alias("keys"))
 
 
+def _changes(rows: DataFrame, *group: str) -> DataFrame:
+    """The rows whose value differs from the one before in their group, and each group's first."""
+    before = Window.partitionBy(*group).orderBy("sent_at")
+    return (rows.withColumn("_first", F.row_number().over(before) == 1).withColumn("_before", F.lag("value").over(before))
+            .where(F.col("_first") | ~F.col("value").eqNullSafe(F.col("_before"))).drop("_first", "_before"))
+
+
+def field_history(messages: DataFrame, rejected: str) -> DataFrame:
+    """Which value each field of a record held from when to when.
+
+    Messages (seq, topic, sent_at, key, value) are ordered by the time they were sent. Of those
+    sent at once the last counts. Changes are found within a day first, so a key that is sent
+    all the time is spread over tasks and brings only its changes to the second pass.
+    Bad messages are written to the folder ``rejected``: seq, topic, reason.
+    """
+    judged = stored(_judged(messages, "sent_at").withColumn(
+        "fields", F.when(F.col("reason").isNull(), F.from_json("value", "map<string, string>"))).drop("_f", "value"))
+    judged.where("reason IS NOT NULL").select("seq", "topic", "reason").distinct().write.parquet(rejected)
+    states = judged.where("reason IS NULL").groupBy("topic", "key", "sent_at").agg(F.max_by("fields", "seq").alias("fields"))
+    names = (states.select("topic", "key", F.explode(F.map_keys("fields")).alias("field")).distinct()
+             .where(~F.col("field").isin(UNTRACKED)).withColumnsRenamed({"topic": "_topic", "key": "_key"}))
+    values = states.join(names, (F.col("topic") == F.col("_topic")) & F.col("key").eqNullSafe(F.col("_key"))).select(
+        "topic", "key", "field", "sent_at", utc_date(F.col("sent_at")).alias("_day"),
+        F.try_element_at("fields", F.col("field")).alias("value"))
+    record = ("topic", "key", "field")
+    changes = _changes(_changes(values, *record, "_day"), *record)
+    ends = F.lead("sent_at").over(Window.partitionBy(*record).orderBy("sent_at"))
+    return changes.select(*record, "value", F.col("sent_at").alias("valid_from"), ends.alias("valid_to"))
+
+
 def stored_records(spark: SparkSession, path: str) -> DataFrame:
     """The records stored at ``path``; empty before the first landing."""
     found = read_batches(spark, path)
@@ -165,3 +203,16 @@ WITH good AS (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY seq)
 SELECT f.topic, f.key, {', '.join(_current_sql(name, kind) for name, kind in FIELDS.items())}
 FROM good f JOIN good l ON f.topic = l.topic AND f.key IS NOT DISTINCT FROM l.key AND f.up = 1 AND l.down = 1
 """
+FIELD_HISTORY_SQL = f"""
+WITH good AS (SELECT m.topic, m.key, t.sent_at, m.value::JSON AS value
+              FROM ({MESSAGES_SQL}) m JOIN (SELECT DISTINCT seq, sent_at FROM topic_messages) t USING (seq)
+              WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY m.topic, m.key, t.sent_at ORDER BY seq DESC) = 1),
+names AS (SELECT DISTINCT topic, key, unnest(json_keys(value)) AS field FROM good),
+held AS (SELECT topic, key, field, sent_at, value->>field AS value FROM good JOIN names USING (topic, key)
+         WHERE field <> 'last_logon'),
+changes AS (SELECT * FROM held WINDOW w AS (PARTITION BY topic, key, field ORDER BY sent_at)
+            QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w)
+SELECT topic, key, field, value, sent_at AS valid_from,
+       lead(sent_at) OVER (PARTITION BY topic, key, field ORDER BY sent_at) AS valid_to
+FROM changes
+"""

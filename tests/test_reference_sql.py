@@ -8,10 +8,14 @@ import pytest
 
 from compare import diff, duck
 from opslake.plans import (assets, audits, checks, correlation, coverage, crm, directory, endpoints,
-                           identity, jobs, kpis, licenses, membership, monitoring, reports,
-                           threats, tickets, topic_log)
+                           identity, jobs, kpis, licenses, membership, monitoring, people,
+                           reports, threats, tickets, topic_log)
 
 CASES = {
+    "trigger_followers": (jobs.trigger_followers, monitoring.TRIGGER_FOLLOWERS_SQL),
+    "field_history": (jobs.field_history, topic_log.FIELD_HISTORY_SQL),
+    "person_identities": (jobs.person_identities, people.PERSON_IDENTITIES_SQL),
+    "laptop_owners": (jobs.laptop_owners, people.LAPTOP_OWNERS_SQL),
     "ticket_backlog": (jobs.ticket_backlog, tickets.TICKET_BACKLOG_SQL),
     "topic_load_report": (jobs.topic_load_report, topic_log.TOPIC_LOAD_REPORT_SQL),
     "load_history_merge": (jobs.load_history_merge, topic_log.LOAD_HISTORY_MERGE_SQL),
