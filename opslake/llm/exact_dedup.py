@@ -9,8 +9,8 @@ filter that overflows is rebuilt at twice the size from the stored keys.
 Copies are combined within each input batch before digests are dealt out, so a
 text that makes up a third of the corpus sends a few rows to its shard.
 
-Odd input: a null text counts as empty. Rows with the same doc_id and text are
-one document and share its verdict. A null doc_id sorts after every other one.
+Odd input: a null text counts as empty. Of rows with the same doc_id and equal
+texts, one stays. A null doc_id sorts after every other one.
 An empty table gives an empty result. Other columns are ignored.
 """
 
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from opslake.sources.scratch import stored
 
-LIVE_SCHEMA = "digest binary, keep_id bigint, copies bigint"
+LIVE_SCHEMA = "digest binary, keep_id bigint, keep_row bigint, copies bigint"
+#: Digests that one shard indexes, about 90 MB of memory.
+SHARD = 250_000
 
 
 class DigestIndex:
     """Live digests of one shard: a cuckoo filter before bucketed keys.
 
-    A bucket's keys map each digest to ``[smallest doc_id, copies]``. A digest's
+    A bucket's keys map each digest to ``[smallest doc_id, its row, copies]``. A digest's
     home bucket holds its key, while its fingerprint may lie in the home bucket
     or the alternate one.
     """
@@ -73,15 +75,15 @@ class DigestIndex:
             bucket = self._other(bucket, mark)
         return False
 
-    def insert(self, digest: bytes, doc_id: int | None, copies: int) -> None:
-        """Add copies of a text; the smallest doc_id of a digest stands for it."""
+    def insert(self, digest: bytes, doc_id: int | None, row: int, copies: int) -> None:
+        """Add copies of a text; the smallest doc_id of a digest stands for it, and the smallest row of those."""
         entry = self.find(digest)
         if entry is not None:
-            entry[0] = min((x for x in (entry[0], doc_id) if x is not None), default=None)
-            entry[1] += copies
+            entry[:2] = min(entry[:2], [doc_id, row], key=lambda e: (e[0] is None, e[0] or 0, e[1]))
+            entry[2] += copies
             return
         home, mark = self._place(digest)
-        self.keys[home][digest] = [doc_id, copies]
+        self.keys[home][digest] = [doc_id, row, copies]
         if not self._add_print(home, mark):
             self._grow()
 
@@ -101,16 +103,16 @@ class DigestIndex:
         while True:
             buckets *= 2
             self._clear(buckets)
-            for digest, doc_id, copies in live:
+            for digest, *entry in live:
                 home, mark = self._place(digest)
-                self.keys[home][digest] = [doc_id, copies]
+                self.keys[home][digest] = entry
                 if not self._add_print(home, mark):
                     break
             else:
                 return
 
-    def __iter__(self) -> Iterator[tuple[bytes, int | None, int]]:
-        return ((d, e[0], e[1]) for bucket in self.keys for d, e in bucket.items())
+    def __iter__(self) -> Iterator[tuple[bytes, int | None, int, int]]:
+        return ((d, *e) for bucket in self.keys for d, e in bucket.items())
 
 
 def normalised(text: Column) -> Column:
@@ -119,16 +121,19 @@ def normalised(text: Column) -> Column:
 
 
 def text_digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, digest) of every document."""
-    return documents.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"))
+    """(doc_id, row, digest) of every document; ``row`` numbers them and is fixed once the result is stored."""
+    return documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                            F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"))
 
 
 def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per digest of each batch: its smallest doc_id and number of copies."""
+    """One row per digest of each batch: its smallest doc_id, the row of that one and the number of copies."""
     for batch in batches:
-        found = pa.table(batch).group_by("digest").aggregate([("keep_id", "min"), ("copies", "sum")])
-        yield from found.select(["digest", "keep_id_min", "copies_sum"]).rename_columns(
-            ["digest", "keep_id", "copies"]).combine_chunks().to_batches()
+        ordered = pa.table(batch).sort_by([("keep_id", "ascending"), ("keep_row", "ascending")])
+        found = ordered.group_by("digest", use_threads=False).aggregate(
+            [("keep_id", "first"), ("keep_row", "first"), ("copies", "sum")])
+        yield from found.select(["digest", "keep_id_first", "keep_row_first", "copies_sum"]).rename_columns(
+            ["digest", "keep_id", "keep_row", "copies"]).combine_chunks().to_batches()
 
 
 def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,36 +144,40 @@ def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     index, gone = DigestIndex(), []
     for batch in batches:
-        for digest, doc_id, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for digest, doc_id, row, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if copies:
-                index.insert(digest, doc_id, copies)
+                index.insert(digest, doc_id, row, copies)
             else:
                 gone.append(digest)
     for digest in gone:
         index.delete(digest)
     rows = list(index)
     for at in range(0, len(rows), 20_000):
-        digest, keep_id, copies = zip(*rows[at:at + 20_000], strict=True)
-        yield pa.record_batch([pa.array(digest, pa.binary()), pa.array(keep_id, pa.int64()),
-                               pa.array(copies, pa.int64())], names=["digest", "keep_id", "copies"])
+        digest, *numbers = zip(*rows[at:at + 20_000], strict=True)
+        yield pa.record_batch([pa.array(digest, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)],
+                              names=["digest", "keep_id", "keep_row", "copies"])
 
 
 def live_digests(digests: DataFrame, live: DataFrame | None = None,
                  removed: DataFrame | None = None) -> DataFrame:
     """The live digests after adding documents to an index and removing digests from it.
 
-    ``digests``: (doc_id, digest) of arriving documents. ``live``: an earlier result
-    to continue from. ``removed``: digests to forget, so that an equal text counts
-    as new next time. Returns one row per live digest: digest, keep_id, copies.
+    ``digests``: (doc_id, row, digest) of arriving documents, stored. ``live``: an earlier
+    result to continue from. ``removed``: digests to forget, so that an equal text counts
+    as new next time. Returns one row per live digest: digest, keep_id, keep_row, copies;
+    ``keep_row`` is -1 where a document of the earlier result stays.
     """
-    changes = digests.select("digest", F.col("doc_id").cast("bigint").alias("keep_id"),
+    nothing = F.lit(None).cast("bigint")
+    changes = digests.select("digest", F.col("doc_id").cast("bigint").alias("keep_id"), F.col("row").alias("keep_row"),
                              F.lit(1).cast("bigint").alias("copies")).mapInArrow(_combined, LIVE_SCHEMA)
     if live is not None:
-        changes = changes.unionByName(live.select("digest", "keep_id", "copies"))
+        changes = changes.unionByName(live.select(
+            "digest", "keep_id", F.lit(-1).cast("bigint").alias("keep_row"), "copies"))
     if removed is not None:
         changes = changes.unionByName(removed.select(
-            "digest", F.lit(None).cast("bigint").alias("keep_id"), F.lit(0).cast("bigint").alias("copies")))
-    return changes.repartition("digest").mapInArrow(_indexed, LIVE_SCHEMA)
+            "digest", nothing.alias("keep_id"), nothing.alias("keep_row"), F.lit(0).cast("bigint").alias("copies")))
+    shards = 1 + sum(part.count() for part in (digests, live) if part is not None) // SHARD
+    return changes.repartition(shards, "digest").mapInArrow(_indexed, LIVE_SCHEMA)
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -177,7 +186,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     live = stored(live_digests(digests))
     return digests.join(live, "digest").select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 

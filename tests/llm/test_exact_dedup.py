@@ -18,10 +18,10 @@ def test_index_grows_and_deletes():
         if rng.random() < 0.3:
             assert index.delete(digest(i)) == (live.pop(digest(i), None) is not None)
         else:
-            index.insert(digest(i), step, 1)
+            index.insert(digest(i), step, 0, 1)
             first, copies = live.get(digest(i), (step, 0))
             live[digest(i)] = (min(first, step), copies + 1)
-    assert {d: (k, n) for d, k, n in index} == live
+    assert {d: (k, n) for d, k, _, n in index} == live
     assert all(index.find(digest(i)) is None for i in range(900) if digest(i) not in live)
 
 
@@ -38,7 +38,7 @@ def test_matches_plain_grouping(spark):
     want = []
     for text, ids in groups.items():
         keep = min((i for i in ids if i is not None), default=None)
-        want += [(i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids]
+        want += [(i, keep, len(ids), at == ids.index(keep), hashlib.sha256(text.encode()).hexdigest()) for at, i in enumerate(ids)]
     assert sorted(map(tuple, exact_duplicates(docs).collect()), key=str) == sorted(want, key=str)
     assert exact_duplicates(docs.limit(0)).count() == 0
 
