@@ -24,3 +24,20 @@ def test_each_stage_decides(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == left["source mixing"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_dedup_stages_decide_per_row(spark):
+    """Repeated rows, and different texts under one doc_id; the texts are made up."""
+    stages = dict(corpus_pipeline.STAGES)
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(1, "a  b"), (1, "a b"), (1, "a b"), (2, "a b"), (2, text), (3, text + " x"), (3, other), (None, other + " y"), (None, "c"),
+            (None, "c"), (None, None), (4, ""), (3, text + " z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = corpus_pipeline.stored(stages["exact dedup"](spark, docs, ""))
+    kept = [(r.doc_id, " ".join((r.text or "").split())) for r in once.collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, "a b"), (2, text), (3, text + " x"), (3, other), (None, other + " y"), (None, "c"), (4, ""), (3, text + " z")], key=str)
+    last = stages["n-gram Jaccard join"](spark, once, "").collect()
+    assert sorted(((r.doc_id, r.text.replace("  ", " ")) for r in last), key=str) == sorted(
+        [(1, "a b"), (2, text), (3, other), (None, "c"), (4, "")], key=str)
