@@ -5,14 +5,16 @@ until the sums by source, by language and by topic all meet their targets, witho
 taking more of a cell than there is. A cell's rate is then the probability with
 which each of its documents is drawn.
 
-Targets flatten what the corpus has: a category's share is its token count to a power
-below one, so a source that holds a third of the corpus no longer does. Every category
+The caller names target shares, such as 30 % from one source. The other categories share what
+is left, flattened: each gets a part by its token count to a power below one, so a source
+that holds a third of the corpus no longer does. A target may ask for more than there is;
+then all of it is drawn, and a warning names the margin and how far it is off. Every category
 has its own target, however many there are: the table of cells stays in Spark, and each
 round of the fit is a grouped sum and a join per margin. A small table, with all but the
 ``CATEGORIES`` largest categories of each margin merged, is fitted first to start from, so
 that few rounds are left for the full one. Sums cover all documents.
 
-The topic of a text is the sign pattern of its summed word hashes, one of eight: texts
+Unless the caller names a column for it, the topic of a text is the sign pattern of its summed word hashes, one of eight: texts
 that share much of their vocabulary tend to share it.
 
 Odd input: null sources and languages are a category of their own. A null or empty
@@ -23,10 +25,13 @@ draws the same rows. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Mapping
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -70,12 +75,38 @@ def fitted_rates(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np
     return np.where(tokens > 0, drawn / np.maximum(tokens, 1), share)
 
 
-def cell_rates(cells: DataFrame, share: float = SHARE, rounds: int = 200) -> DataFrame:
-    """``cells`` (source, lang, topic, n_tokens) with the ``probability`` to draw each one's documents."""
+def target_weights(sizes: DataFrame, margin: str, wanted: Mapping[str, float]) -> DataFrame:
+    """``sizes`` (the margin, n_tokens) with each category's ``weight`` among the drawn tokens.
+
+    Categories that ``wanted`` names get that share, the others the rest by their flattened sizes.
+    """
+    rest = 1 - sum(wanted.values())
+    if min([rest + 1e-9, *wanted.values()]) < 0:
+        raise ValueError(f"target shares by {margin} lie between 0 and 1 and add up to 1 at most")
+    named = F.col(margin).isin(list(wanted))
+    flat = F.pow("n_tokens", F.lit(POWERS[margin]))
+    whole = sizes.where(~named).agg(F.sum(flat)).head()[0] or 1.0
+    weight = flat * (max(rest, 0.0) / whole)
+    for category, part in wanted.items():
+        weight = F.when(F.col(margin) == category, float(part)).otherwise(weight)
+    return sizes.select(margin, weight.alias("weight"))
+
+
+def cell_rates(cells: DataFrame, share: float = SHARE, rounds: int = 200,
+               targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """``cells`` (source, lang, topic, n_tokens) with the ``probability`` to draw each one's documents.
+
+    ``targets`` gives shares of the drawn tokens by margin and category, as in
+    ``{"source": {"web": 0.3}}``.
+    """
+    targets = targets or {}
+    if unknown := set(targets) - set(POWERS):
+        raise ValueError(f"no such margin: {', '.join(sorted(unknown))}")
     wanted = share * (cells.agg(F.sum("n_tokens")).head()[0] or 0)
     fitted, largest = cells, {}
-    for name, power in POWERS.items():
-        sizes = stored(cells.groupBy(name).agg(F.pow(F.sum("n_tokens"), F.lit(power)).alias("weight")))
+    for name in POWERS:
+        sizes = cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
+        sizes = stored(target_weights(stored(sizes), name, targets.get(name, {})))
         whole = sizes.agg(F.sum("weight")).head()[0] or 1.0
         largest[name] = {r[0]: r[1] / whole for r in sizes.orderBy(F.desc("weight"), name).limit(CATEGORIES).collect()}
         fitted = fitted.join(sizes.select(name, (F.col("weight") * (wanted / whole)).alias(f"{name}_target")), name)
@@ -88,6 +119,10 @@ def cell_rates(cells: DataFrame, share: float = SHARE, rounds: int = 200) -> Dat
             fitted = stored(fitted.join(have, name).withColumn("drawn", raked).drop("have"))
         if (fitted.agg(F.sum(F.abs(F.col("drawn") - F.col("before")))).head()[0] or 0) <= 1e-6 * wanted:
             break
+    for name in POWERS:
+        off = fitted.groupBy(name).agg(F.abs(F.sum("drawn") - F.first(f"{name}_target")).alias("off")).agg(F.max("off")).head()[0] or 0
+        if off > 0.01 * wanted:
+            warnings.warn(f"a target share by {name} is missed by {off / wanted:.1%} of the drawn tokens", stacklevel=2)
     return fitted.select(*POWERS, F.when(F.col("n_tokens") > 0, F.col("drawn") / F.col("n_tokens")).otherwise(share)
                          .alias("probability"))
 
@@ -109,13 +144,21 @@ def _first_fit(cells: DataFrame, largest: dict[str, dict[str, float]], share: fl
             .withColumn("drawn", F.col("n_tokens") * F.col("rate")).drop(*keys, "rate"))
 
 
-def drawn_documents(documents: DataFrame, share: float = SHARE) -> DataFrame:
-    """Every document as ``doc`` (all its columns) with n_tokens, topic, probability and whether it is drawn."""
+def drawn_documents(documents: DataFrame, share: float = SHARE, targets: Mapping[str, Mapping[str, float]] | None = None,
+                    topic: str | None = None) -> DataFrame:
+    """Every document as ``doc`` (all its columns) with n_tokens, topic, probability and whether it is drawn.
+
+    ``targets`` are shares by margin and category, as in ``cell_rates``. ``topic`` names a column
+    that holds the documents' topics.
+    """
     named = documents.select(F.struct("*").alias("doc"), measured("text").alias("m"))
+    if topic:
+        known: Column = F.coalesce(F.col("doc").getField(topic).cast("string"), F.lit("(none)"))
+        named = named.withColumn("m", F.col("m").withField("topic", known))
     margin = {"source": F.coalesce("doc.source", F.lit("(none)")), "lang": F.coalesce("doc.lang", F.lit("(none)")),
               "topic": F.col("m.topic")}
     cells = stored(named.groupBy(*(c.alias(m) for m, c in margin.items())).agg(F.sum("m.n_tokens").alias("n_tokens")))
-    rates = cell_rates(cells, share).withColumnsRenamed({m: f"in_{m}" for m in POWERS})
+    rates = cell_rates(cells, share, targets=targets).withColumnsRenamed({m: f"in_{m}" for m in POWERS})
     placed = named.select("doc", "m", *(c.alias(f"in_{m}") for m, c in margin.items()))
     chance = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "m.n_tokens", "m.topic"), 11) / float(1 << 53)
     return placed.join(rates, ["in_source", "in_lang", "in_topic"]).select(
