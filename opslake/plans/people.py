@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from opslake.functions.cells import strip_text
 from opslake.operators.components import component_labels
@@ -71,13 +72,13 @@ def lookup_keys(name: Column, max_distance: int) -> Column:
     depend on the length of the name.
     """
     length = max(LOOKED_UP, 2 * max_distance + 1)
-    keys = F.array(F.rpad(name, length, PAD))
-    for left in range(length, length - max_distance, -1):
-        shorter = lambda key, left=left: F.transform(
-            F.sequence(F.lit(1), F.lit(left)),
-            lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.lit(left))))
-        keys = F.array_distinct(F.flatten(F.transform(keys, shorter)))
-    return keys
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def keys(names: pd.Series) -> pd.Series:
+        starts = names.str[:length].str.ljust(length, PAD)
+        return starts.map(lambda start: list({"".join(kept) for kept in combinations(start, length - max_distance)}))
+
+    return keys(name)
 
 
 def laptop_owners(laptops: DataFrame, users: DataFrame, max_distance: int = 2) -> DataFrame:

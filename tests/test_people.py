@@ -36,6 +36,13 @@ def test_similar_names_share_a_lookup_key(spark, allowed):
             assert keys[a] & keys[b] or distance(a, b) > allowed
 
 
+def test_unlike_names_share_no_lookup_key(spark):
+    names = ["anne muller", "doe john", "li", "maria de santos silva"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select(people.lookup_keys(F.col("name"), 2).alias("keys")).collect()
+    assert all(len(r["keys"]) > 1 for r in rows)
+    assert len({k for r in rows for k in r["keys"]}) == sum(len(r["keys"]) for r in rows)
+
+
 def test_owner_is_the_one_nearest_name(spark):
     laptops = spark.createDataFrame(
         [("1", "MÜLLER, Änne"), ("2", "anne muler"), ("3", "Jon Doe"), ("4", "?!"), ("5", None), ("6", "Zoe"), ("7", "x" * 5000)],
