@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opslake.plans.monitoring import enrich_problems, normalize_problems
 from opslake.sources.batches import read_batches
@@ -17,7 +13,7 @@ from opslake.streaming.ingest import CHECKPOINT, read_landing_stream
 ALERTS = "alerts"
 DISASTER = 5
 ALERT_SCHEMA = ("problem_id bigint, host_name string, host_group string, problem_name string, "
-                "started_at timestamp, first_pulled_at timestamp, notify boolean")
+                "started_at timestamp, first_pulled_at timestamp, arrived timestamp, notify boolean")
 
 
 def open_disasters(problems: DataFrame, triggers: DataFrame) -> DataFrame:
@@ -29,49 +25,40 @@ def open_disasters(problems: DataFrame, triggers: DataFrame) -> DataFrame:
         F.col("pulled_at").alias("first_pulled_at"))
 
 
-def first_pulls(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A problem's earliest row so far, if this batch brought it.
-
-    ``notify`` is set on the first one only. The state of a problem is its earliest pull
-    time, kept for good, since a problem must never notify twice.
-    """
-    first = min((batch.loc[batch["first_pulled_at"].idxmin()] for batch in batches if len(batch)),
-                key=lambda row: row["first_pulled_at"])
-    known = state.get[0] if state.exists else None
-    if known is None or first["first_pulled_at"].value < known:
-        state.update((first["first_pulled_at"].value,))
-        yield first.to_frame().T.assign(notify=known is None).astype(
-            {"problem_id": "int64", "started_at": "datetime64[ns]", "first_pulled_at": "datetime64[ns]", "notify": "bool"})
-
-
 def stream_alerts(spark: SparkSession, landing: str, warehouse: str, max_files_per_trigger: int | None = None) -> None:
     """Consume every pull not yet processed and write alerts under ``warehouse``.
 
-    Rows with ``notify`` are the notifications to send, one per problem however often it
-    is pulled and in whatever order; the others correct an alert by an earlier pull.
-    Batches replayed after a failure leave their rows once.
+    Every pull that alerts is written, with the time of its batch. One more row per
+    problem, with ``notify``, is the notification to send, however often the problem is
+    pulled and in whatever order. The state holds only the ids of these problems, kept for
+    good, since a problem must never notify twice. Batches replayed after a failure leave
+    their rows once.
     """
     base = warehouse.rstrip("/")
     pulls = read_landing_stream(spark, landing, "monitor_problems", max_files_per_trigger)
-    found = open_disasters(pulls, read_landing(spark, landing, "monitor_triggers"))
-    alerts = found.groupBy("problem_id").applyInPandasWithState(
-        first_pulls, ALERT_SCHEMA, "earliest bigint", "append", GroupStateTimeout.NoTimeout)
+    found = open_disasters(pulls, read_landing(spark, landing, "monitor_triggers")).withColumn("arrived", F.current_timestamp())
+    alerts = found.withColumn("notify", F.lit(False)).union(
+        found.dropDuplicates(["problem_id"]).withColumn("notify", F.lit(True)))
     query = (alerts.writeStream.format("parquet").option("path", f"{base}/{ALERTS}")
              .option("checkpointLocation", f"{base}/{CHECKPOINT}").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def notifications(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The notifications written so far, one per problem."""
+def _earliest(spark: SparkSession, warehouse: str, *keys: str) -> DataFrame:
+    """The earliest pull of each group of written rows, and whether one of them notified."""
     rows = read_batches(spark, f"{warehouse.rstrip('/')}/{ALERTS}")
     rows = spark.createDataFrame([], ALERT_SCHEMA) if rows is None else rows
-    return rows.where("notify").drop("notify")
+    columns = [c for c in rows.columns if c not in ("problem_id", "arrived", "notify")]
+    order = F.struct(F.col("first_pulled_at").isNull(), "first_pulled_at")
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), order).alias("first"), F.max("notify").alias("notify")).select(
+        "problem_id", *[F.col(f"first.{c}") for c in columns], "notify")
+
+
+def notifications(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The notifications written so far, one per problem, as the earliest pull of its batch showed it."""
+    return _earliest(spark, warehouse, "problem_id", "arrived").where("notify").drop("notify")
 
 
 def alert_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row per problem that alerted, as its earliest pull showed it."""
-    rows = read_batches(spark, f"{warehouse.rstrip('/')}/{ALERTS}")
-    rows = spark.createDataFrame([], ALERT_SCHEMA) if rows is None else rows
-    columns = [c for c in rows.columns if c not in ("problem_id", "notify")]
-    return rows.groupBy("problem_id").agg(F.min_by(F.struct(*columns), "first_pulled_at").alias("first")).select(
-        "problem_id", *[F.col(f"first.{c}") for c in columns])
+    return _earliest(spark, warehouse, "problem_id").drop("notify")

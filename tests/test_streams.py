@@ -138,3 +138,16 @@ def test_each_disaster_notifies_once(spark, tmp_path):
     assert sorted(r.problem_id for r in notifications(spark, warehouse).collect()) == [1, 2, 3]
     found = {r.problem_id: (r.host_name, r.problem_name, r.first_pulled_at) for r in alert_table(spark, warehouse).collect()}
     assert found == {1: ("Server", "Disk full", at(4)), 2: (None, "problem 2", at(8)), 3: (None, "problem 3", at(7))}
+
+
+def test_pulls_without_a_time_alert_too(spark, tmp_path):
+    """Made-up pulls, two of them without a pull time."""
+    at = dt.datetime(2025, 11, 5)
+    pull = lambda event, when: (event, "?", f"problem {event}", "5", "1700000000", "0", "0", "0", "0", [], [], when)
+    spark.createDataFrame([], raw_schema("monitor_triggers")).write.parquet(f"{tmp_path}/monitor_triggers.parquet")
+    spark.createDataFrame([pull("1", None), pull("2", None), pull("2", at), pull("2", at + dt.timedelta(1))],
+                          raw_schema("monitor_problems")).write.parquet(f"{tmp_path}/monitor_problems.parquet")
+    stream_alerts(spark, f"{tmp_path}", f"{tmp_path}/warehouse")
+    for found in (alert_table(spark, f"{tmp_path}/warehouse"), notifications(spark, f"{tmp_path}/warehouse")):
+        assert {(r.problem_id, r.problem_name, r.first_pulled_at) for r in found.collect()} == {
+            (1, "problem 1", None), (2, "problem 2", at)}
