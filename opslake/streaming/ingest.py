@@ -64,9 +64,13 @@ def route_batch(batch: DataFrame, routes: Sequence[Route], warehouse: str) -> No
     """Append one micro-batch to the table of every route, and what it can't load to ``_rejected``.
 
     Batches are numbered by the clock, so that later ones win even after a new
-    checkpoint was started on old tables.
+    checkpoint was started on old tables. A batch of few files is spread over all cores,
+    since decoding its rows takes far longer than reading them.
     """
     number = time.time_ns() // 1000
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        batch = batch.repartition(cores)
     rejected = []
     for route in routes:
         rows = batch.where(F.col("landing") == route.landing).select(f"{route.landing}.*")

@@ -10,7 +10,7 @@ import tempfile
 from opslake.plans import tickets, topic_log
 from opslake.schemas import raw_schema
 from opslake.streaming.alerts import alert_table, notifications, stream_alerts
-from opslake.streaming.ingest import CHECKPOINT, rejected_records
+from opslake.streaming.ingest import CHECKPOINT, Route, rejected_records, route_batch
 from opslake.streaming.tickets import stream_tickets
 from opslake.streaming.topics import stream_topics
 
@@ -71,6 +71,15 @@ def test_stream_with_restart_equals_batch(spark):
         (3, "not one JSON object"), (6, "no numeric id")]
 
 
+def test_batch_of_one_file_is_decoded_on_all_cores(spark, tmp_path):
+    tasks = []
+    load = lambda rows, _: tasks.append(rows.rdd.getNumPartitions()) or tickets.load_tickets(rows)
+    spark.createDataFrame(ROWS, DDL).coalesce(1).write.parquet(f"{tmp_path}/one")
+    batch = spark.read.parquet(f"{tmp_path}/one").selectExpr("'ticket_snapshots' AS landing", "struct(*) AS ticket_snapshots")
+    route_batch(batch, [Route("sdp_tickets", "ticket_snapshots", load, tickets.rejected_snapshots)], f"{tmp_path}/warehouse")
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_new_checkpoint_on_old_tables_keeps_loading(spark, tmp_path):
     warehouse = f"{tmp_path}/warehouse"
     for number, part in enumerate((ROWS[:5], ROWS[5:])):
